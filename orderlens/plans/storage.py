@@ -124,16 +124,27 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def write(self, name: str, df: DataFrame, fmt: str = "parquet", info: dict | None = None, **options) -> str:
-        """Write ``df`` as a new version of ``name`` and publish it; returns the version."""
+    def stage(self, name: str, df: DataFrame, fmt: str = "parquet", **options) -> str:
+        """Write ``df`` as a new, not yet published version of ``name``; returns the version."""
         version = new_version()
         writer = df.write.mode("errorifexists").format(fmt)
         for key, value in options.items():
             writer = writer.option(key, value)
         writer.save(self.version_path(name, version))
+        return version
+
+    def write(self, name: str, df: DataFrame, fmt: str = "parquet", info: dict | None = None, **options) -> str:
+        """Write ``df`` as a new version of ``name`` and publish it; returns the version."""
+        version = self.stage(name, df, fmt, **options)
         self.publish(name, version, info)
         return version
 
+    def read_version(self, name: str, version: str, schema=None) -> DataFrame:
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.version_path(name, version))
+
     def read(self, name: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
         version = self.current_version(name)
         if version is None:
