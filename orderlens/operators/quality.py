@@ -154,8 +154,11 @@ def dq_non_positive_unit_price(items: DataFrame) -> DataFrame:
     return _row_check(items, "NON_POSITIVE_UNIT_PRICE")
 
 
-def row_level_item_issues(items: DataFrame) -> DataFrame:
-    """All four row-level item checks in one scan: each row emits an array of its findings."""
+def row_level_item_issues(items: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """All four row-level item checks in one scan: each row emits an array of its findings.
+
+    Columns named in ``carry`` (such as the arrival time) are kept after the issue columns.
+    """
     findings = F.array_compact(
         F.array(
             *[
@@ -171,7 +174,7 @@ def row_level_item_issues(items: DataFrame) -> DataFrame:
             ]
         )
     )
-    exploded = items.select("order_id", "product_id", F.explode(findings).alias("f"))
+    exploded = items.select("order_id", "product_id", *carry, F.explode(findings).alias("f"))
     return exploded.select(
         F.col("f.issue_type").alias("issue_type"),
         F.col("f.severity").alias("severity"),
@@ -180,6 +183,7 @@ def row_level_item_issues(items: DataFrame) -> DataFrame:
         _no_id().alias("customer_id"),
         "product_id",
         F.col("f.issue_detail").alias("issue_detail"),
+        *carry,
     )
 
 
@@ -211,8 +215,17 @@ def dq_return_exceeds_sold(returns: DataFrame, items: DataFrame, key_stats: Data
     """Pairs whose total returned quantity exceeds the total sold; never sold counts as 0."""
     stats = key_stats if key_stats is not None else item_key_stats(items)
     returned = returns.groupBy(*KEY).agg(F.sum("returned_qty").alias("returned_qty"))
+    return return_exceeds_sold_issues(returned.join(stats.select(*KEY, "sold_qty"), KEY, "left"))
+
+
+def return_exceeds_sold_issues(totals: DataFrame) -> DataFrame:
+    """Issue rows from per-pair totals ``(order_id, product_id, returned_qty, sold_qty)``.
+
+    A NULL ``sold_qty`` (never sold) counts as 0; a NULL ``returned_qty`` (no counted return) never
+    raises a finding.
+    """
     sold = F.coalesce(F.col("sold_qty"), F.lit(0).cast("long"))
-    over = returned.join(stats.select(*KEY, "sold_qty"), KEY, "left").where(F.col("returned_qty") > sold)
+    over = totals.where(F.col("returned_qty") > sold)
     return _issues(
         over,
         "RETURN_EXCEEDS_SOLD_QTY",
