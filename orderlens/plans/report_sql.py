@@ -115,6 +115,8 @@ SELECT customer_id, year_month, CAST(gross AS DOUBLE) AS gross_revenue, CAST(ret
 FROM cust_month ORDER BY customer_id, year_month"""
 
 CUSTOMER_COHORT_BY_REVENUE = BASE + "SELECT customer_id, cohort_month FROM rev_cohort"
+# Exact merged units per product over paid in-period lines: the target of the heavy-hitter report.
+PRODUCT_UNITS = BASE + "SELECT product_id, CAST(sum(qty) AS BIGINT) AS units FROM lines GROUP BY product_id"
 CUSTOMER_ACTIVE_MONTHS = BASE + "SELECT customer_id, year_month FROM active_months"
 CUSTOMER_COHORT_BY_ORDER = BASE + "SELECT customer_id, cohort_month FROM order_cohort"
 

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.expressions import DEFAULT_PERIOD, ReportPeriod
-from orderlens.operators import cohorts, customers, revenue
+from orderlens.operators import cohorts, customers, estimates, revenue
 from orderlens.plans.inputs import ReportInputs
 
 
@@ -142,3 +142,24 @@ def customer_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.revenue_reconciliation(ReportInputs.read(spark, base_dir).customer_months)
+
+
+def approx_active_buyers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return estimates.approx_active_buyers_by_month(cohorts.customer_active_months(ReportInputs.read(spark, base_dir).paid))
+
+
+def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return estimates.approx_order_value_quantiles(ReportInputs.read(spark, base_dir).lines)
+
+
+def approx_top_products_by_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    return estimates.top_products_by_units(ReportInputs.read(spark, base_dir).lines)
+
+
+def approx_distinct_products_per_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    return estimates.approx_distinct_products_per_cohort(ReportInputs.read(spark, base_dir).lines)
+
+
+def approx_customer_net_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = ReportInputs.read(spark, base_dir).lines
+    return estimates.approx_customer_net_quantiles(revenue.revenue_totals(lines, "customer_id"))
