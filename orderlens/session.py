@@ -31,9 +31,13 @@ def recommended_conf(shuffle_partitions: int) -> dict[str, str]:
     }
 
 
-def local_session(cores: int = 8, app_name: str = "orderlens", extra: dict[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int = 8, app_name: str = "orderlens", extra: dict[str, str] | None = None, memory: str = "8g"
+) -> SparkSession:
+    """A local session; in local mode all tasks share the driver's heap, sized by ``memory``."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
     conf = recommended_conf(cores)
+    conf["spark.driver.memory"] = memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
