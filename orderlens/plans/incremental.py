@@ -10,6 +10,10 @@ lines, returns) updates it:
 3. only the customer-months those orders belonged to before or after the batch are re-summed
    from the contribution table; every other report row is carried over untouched.
 
+Both stored tables are partitioned by order month, and each month partition is versioned on its
+own: a batch rewrites only the months of the orders it touches (mostly the latest few, plus the
+months of late returns), so its cost follows the batch, not the whole history.
+
 The whole state (applied batch ids, arrived-row folders, contribution and report versions) is one
 commit record published after all writes of a batch, so a batch is applied entirely or not at
 all, and a batch whose id was already applied is ignored. Late rows are never dropped: a return
@@ -67,6 +71,9 @@ def sum_contributions(contributions: DataFrame) -> DataFrame:
     )
 
 
+MONTH_PARTITION = "order_month"
+
+
 class CustomerMonthRevenue:
     """The stored customer-month revenue report under ``root``, updated batch by batch."""
 
@@ -81,7 +88,7 @@ class CustomerMonthRevenue:
         commits = self.store.commits(self.STATE)
         if commits:
             return commits[-1]
-        return {"batches": [], "arrived": {name: [] for name in ARRIVED}, "contributions": None, "report": None}
+        return {"batches": [], "arrived": {name: [] for name in ARRIVED}, "contributions": {}, "report": {}}
 
     def applied(self, batch_id: str) -> bool:
         return batch_id in self.state()["batches"]
@@ -92,10 +99,28 @@ class CustomerMonthRevenue:
             return self.spark.createDataFrame([], ARRIVED[name])
         return self.spark.read.schema(ARRIVED[name]).parquet(*paths)
 
-    def _table(self, name: str, version: str | None, schema: T.StructType) -> DataFrame:
-        if version is None:
+    def _months(self, name: str, versions: dict[str, str], schema: T.StructType, months=None) -> DataFrame:
+        """The stored month partitions of ``name`` (all, or those in ``months``)."""
+        paths = [
+            f"{self.store.version_path(name, v)}/{MONTH_PARTITION}={m}"
+            for m, v in sorted(versions.items())
+            if months is None or m in months
+        ]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.store.read_version(name, version, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _stage_months(self, name: str, df: DataFrame, versions: dict[str, str], months: list[str]) -> dict[str, str]:
+        """Write new versions of the ``months`` partitions of ``name`` from ``df`` (which holds all
+        their rows); returns the month-to-version map after the write. A month left without rows
+        is dropped from the map."""
+        version = self.store.stage(name, df.withColumn(MONTH_PARTITION, F.col("year_month")), partition_by=MONTH_PARTITION)
+        written = {
+            r[0] for r in self.store.read_version(name, version).select(MONTH_PARTITION).distinct().collect()
+        }
+        updated = {m: v for m, v in versions.items() if m not in months}
+        updated.update({m: version for m in months if m in written})
+        return updated
 
     def apply(self, batch_id: str, headers: DataFrame, lines: DataFrame, returns: DataFrame) -> bool:
         """Apply one batch of arriving rows; returns False when ``batch_id`` was already applied."""
@@ -118,31 +143,37 @@ class CustomerMonthRevenue:
         def touched_rows(name: str) -> DataFrame:
             return self._arrived(new_state, name).join(touched, "order_id", "left_semi")
 
-        old_contrib = self._table("contributions", state["contributions"], CONTRIBUTIONS)
+        old_contrib = self._months("contributions", state["contributions"], CONTRIBUTIONS)
         fresh = order_contributions(
             touched_rows("order_headers"), touched_rows("order_lines"), touched_rows("return_lines"), self.period
         )
-        contributions = old_contrib.join(touched, "order_id", "left_anti").unionByName(fresh)
-        new_state["contributions"] = self.store.stage("contributions", contributions)
-        contributions = self.store.read_version("contributions", new_state["contributions"], CONTRIBUTIONS)
-
+        fresh_version = self.store.stage("fresh_contributions", fresh)
+        fresh = self.store.read_version("fresh_contributions", fresh_version, CONTRIBUTIONS)
         keys = ["customer_id", "year_month"]
         affected = (
             old_contrib.join(touched, "order_id", "left_semi").select(*keys)
-            .unionByName(contributions.join(touched, "order_id", "left_semi").select(*keys))
+            .unionByName(fresh.select(*keys))
             .distinct()
         )
-        old_report = self._table("report", state["report"], REPORT)
+        # The months a batch touches: a handful of rows, bounded by the calendar.
+        months = sorted(r[0] for r in affected.select("year_month").distinct().collect())
+
+        old_month_contrib = self._months("contributions", state["contributions"], CONTRIBUTIONS, months)
+        contributions = old_month_contrib.join(touched, "order_id", "left_anti").unionByName(fresh)
+        new_state["contributions"] = self._stage_months("contributions", contributions, state["contributions"], months)
+        contributions = self._months("contributions", new_state["contributions"], CONTRIBUTIONS, months)
+
+        old_report = self._months("report", state["report"], REPORT, months)
         report = old_report.join(affected, keys, "left_anti").unionByName(
             sum_contributions(contributions.join(affected, keys, "left_semi"))
         )
-        new_state["report"] = self.store.stage("report", report)
+        new_state["report"] = self._stage_months("report", report, state["report"], months)
         self.store.publish(self.STATE, new_version(), new_state)
         return True
 
     def report(self) -> DataFrame:
         """The current report with the columns of the customer-month revenue report."""
-        stored = self._table("report", self.state()["report"], REPORT)
+        stored = self._months("report", self.state()["report"], REPORT)
         return (
             stored.withColumn("net", F.col("gross") - F.col("returned"))
             .orderBy("customer_id", "year_month")

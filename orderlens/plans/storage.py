@@ -124,10 +124,12 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def stage(self, name: str, df: DataFrame, fmt: str = "parquet", **options) -> str:
+    def stage(self, name: str, df: DataFrame, fmt: str = "parquet", partition_by: str | None = None, **options) -> str:
         """Write ``df`` as a new, not yet published version of ``name``; returns the version."""
         version = new_version()
         writer = df.write.mode("errorifexists").format(fmt)
+        if partition_by is not None:
+            writer = writer.partitionBy(partition_by)
         for key, value in options.items():
             writer = writer.option(key, value)
         writer.save(self.version_path(name, version))
