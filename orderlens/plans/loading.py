@@ -19,6 +19,7 @@ from orderlens.functions.expressions import DEFAULT_PERIOD, ReportPeriod
 from orderlens.operators import cohorts, constraints, quality, revenue
 from orderlens.operators.base_tables import BaseTables
 from orderlens.plans.storage import TableStore, dataset_namespace, new_version, work_root
+from orderlens.sources.csv_files import read_csv_folder
 from orderlens.sources.csv_lines import classify_csv_lines, good_order_lines, rejected_order_lines
 from orderlens.sources.raw import RawTables, read_table
 
@@ -216,15 +217,24 @@ def _runs_root(spark: SparkSession, base_dir: str) -> str:
     return f"{work_root(spark)}/orderlens/{dataset_namespace(base_dir)}"
 
 
-def run_reports(spark: SparkSession, base_dir: str, stop_after: int | None = None) -> RunResult:
+def run_reports(
+    spark: SparkSession,
+    base_dir: str,
+    stop_after: int | None = None,
+    output_root: str | None = None,
+    raw: RawTables | None = None,
+) -> RunResult:
     """Raw tables to stored base tables, constraint findings, issue log and four CSV reports.
 
     Everything is written under a fresh run folder and published by one commit at the end, so a
     run stopped at any point (``stop_after`` simulates that, for restart drills) leaves nothing
     that readers see. Constraint findings are stored with the run and reported, never fatal.
+
+    Runs go under ``output_root`` when given, else under the shared work folder. ``raw`` replaces
+    the Parquet tables of ``base_dir`` as input, for example tables read from CSV files.
     """
     run_id = new_version()
-    root = _runs_root(spark, base_dir)
+    root = output_root.rstrip("/") if output_root else _runs_root(spark, base_dir)
     run = TableStore(spark, f"{root}/runs/{run_id}")
     steps = 0
 
@@ -234,7 +244,7 @@ def run_reports(spark: SparkSession, base_dir: str, stop_after: int | None = Non
         if stop_after is not None and steps >= stop_after:
             raise RunInterrupted(f"stopped after {steps} steps")
 
-    raw = RawTables.read(spark, base_dir)
+    raw = raw if raw is not None else RawTables.read(spark, base_dir)
     for name, df in _base_frames(BaseTables.from_raw(raw)).items():
         run.write(f"base/{name}", df)
         step()
@@ -269,20 +279,35 @@ def run_reports(spark: SparkSession, base_dir: str, stop_after: int | None = Non
     return RunResult(run_id, manifest)
 
 
-def current_run(spark: SparkSession, base_dir: str) -> dict | None:
+def current_run(spark: SparkSession, base_dir: str, output_root: str | None = None) -> dict | None:
     """The commit record of the latest complete run, or None."""
-    commits = TableStore(spark, _runs_root(spark, base_dir)).commits("runs")
+    root = output_root.rstrip("/") if output_root else _runs_root(spark, base_dir)
+    commits = TableStore(spark, root).commits("runs")
     return commits[-1] if commits else None
 
 
-def read_run_report(spark: SparkSession, base_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    record = current_run(spark, base_dir)
+def read_run_report(
+    spark: SparkSession, base_dir: str, name: str, schema: T.StructType, output_root: str | None = None
+) -> DataFrame:
+    record = current_run(spark, base_dir, output_root)
     if record is None:
         raise FileNotFoundError("no complete report run")
-    run = TableStore(spark, f"{_runs_root(spark, base_dir)}/runs/{record['version']}")
+    root = output_root.rstrip("/") if output_root else _runs_root(spark, base_dir)
+    run = TableStore(spark, f"{root}/runs/{record['version']}")
     return run.read(f"reports/{name}", fmt="csv", schema=schema, header="true")
 
 
+def run_reports_from_csv(spark: SparkSession, csv_folder: str, output_root: str) -> RunResult:
+    """The whole job from a folder of four CSV files to ``output_root``.
+
+    Malformed CSV rows are stored with the run (``rejected_csv_rows``) instead of being loaded.
+    """
+    raw, rejects = read_csv_folder(spark, csv_folder)
+    result = run_reports(spark, csv_folder, output_root=output_root, raw=raw)
+    TableStore(spark, f"{output_root.rstrip('/')}/runs/{result.run_id}").write("rejected_csv_rows", rejects)
+    return result
+
+
 def full_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole job and return its manifest: rows written per report."""
     return spark.createDataFrame(run_reports(spark, base_dir).manifest, MANIFEST)

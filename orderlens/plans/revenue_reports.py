@@ -117,10 +117,13 @@ def cohort_definition_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def report_preview(spark: SparkSession, base_dir: str, rows: int = 10) -> DataFrame:
-    """The first rows of the cohort revenue report in cohort and month order (a top-k)."""
-    report = cohort_monthly_revenue(spark, base_dir)
-    return report.orderBy("cohort_month", "year_month").limit(rows)
+def report_preview(
+    spark: SparkSession, base_dir: str, rows: int = 10, report: str = "cohort_monthly_revenue"
+) -> DataFrame:
+    """The first rows of a cohort report (``cohort_monthly_revenue`` or ``cohort_retention_proxy``)
+    in cohort and month order, as a distributed top-k."""
+    reports = {"cohort_monthly_revenue": cohort_monthly_revenue, "cohort_retention_proxy": cohort_retention_proxy}
+    return reports[report](spark, base_dir).orderBy("cohort_month", "year_month").limit(rows)
 
 
 def top_customers_by_net_revenue(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -63,3 +63,43 @@ def test_malformed_rows_are_set_aside_with_their_text(spark):
     items = {r.product_id: r for r in tables.order_lines.collect()}
     assert set(items) == {5, 6} and items[6].qty is None and items[6].unit_price is None
     assert tables.order_headers.count() == 1 and tables.return_lines.count() == 1
+
+
+def test_whole_run_from_csv_files_to_an_output_folder(spark):
+    from orderlens.plans import loading
+    from orderlens.plans.inputs import ReportInputs
+
+    base = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="orderlens-csv-run-")
+    folder = os.path.join(root, "drop")
+    write_csv_folder(RawTables.read(spark, base), folder)
+    out = os.path.join(root, "out")
+    result = loading.run_reports_from_csv(spark, folder, out)
+    written = dict(result.manifest)
+    assert set(written) == set(loading.REPORTS) and all(n > 0 for n in written.values())
+    assert loading.current_run(spark, folder, out)["version"] == result.run_id
+    # CSV files carry no arrival times and read empty text as NULL; the same tables with those two
+    # changes must give exactly the same report.
+    raw = RawTables.read(spark, base)
+    no_times = RawTables(
+        shoppers=raw.shoppers,
+        order_headers=raw.order_headers.withColumn("loaded_at", F.lit(None).cast("timestamp")).withColumn(
+            "status", F.when(F.col("status") != "", F.col("status"))
+        ),
+        order_lines=raw.order_lines.withColumn("loaded_at", F.lit(None).cast("timestamp")),
+        return_lines=raw.return_lines.withColumn("loaded_at", F.lit(None).cast("timestamp")),
+    )
+    expected = revenue.revenue_monthly_by_customer(ReportInputs(no_times).lines)
+    monthly = loading.read_run_report(spark, folder, "revenue_monthly_by_customer", expected.schema, out)
+    assert_rows_equal(spark_rows(monthly), spark_rows(expected), "revenue from CSV")
+
+
+def test_preview_of_either_cohort_report(spark):
+    from orderlens.plans import revenue_reports
+
+    base = data_dir("sf0.001")
+    for report in ("cohort_monthly_revenue", "cohort_retention_proxy"):
+        rows = revenue_reports.report_preview(spark, base, report=report).collect()
+        assert 0 < len(rows) <= 10
+        keys = [(r.cohort_month, r.year_month) for r in rows]
+        assert keys == sorted(keys)
