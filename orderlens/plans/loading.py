@@ -105,6 +105,27 @@ def base_table_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return _load_summary(spark, raw, stored)
 
 
+def _path_part(location: str) -> str:
+    """A location without its ``scheme:`` prefix, for comparing paths."""
+    return location.split(":", 1)[1] if ":" in location.split("/", 1)[0] else location
+
+
+def _release_registration(spark: SparkSession, table: str, owned_dir: str) -> None:
+    """Remove the catalog entry ``table`` before it is registered again.
+
+    Only an external table whose files lie under ``owned_dir`` (an earlier version of this layout)
+    is released; dropping an external table removes the catalog entry and leaves its files. Any
+    other table of that name is left alone and the layout stops.
+    """
+    if not spark.catalog.tableExists(table):
+        return
+    info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    location = _path_part(info.get("Location") or "").rstrip("/")
+    if info.get("Type") != "EXTERNAL" or not location.startswith(_path_part(owned_dir).rstrip("/") + "/"):
+        raise RuntimeError(f"table {table} exists and does not belong to this layout; not replacing it")
+    spark.sql(f"DROP TABLE {table}")
+
+
 def clustered_layout(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
     """Store orders, items and returns bucketed and sorted by order id (items and returns also by
     product id), so joins on order id between them read co-located buckets without a shuffle.
@@ -124,7 +145,7 @@ def clustered_layout(spark: SparkSession, base_dir: str, buckets: int | None = N
     for name, (df, sort_keys) in layout.items():
         version = new_version()
         table = f"{name}_by_order"
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        _release_registration(spark, table, store.table_dir(name))
         (
             df.write.mode("errorifexists")
             .format("parquet")

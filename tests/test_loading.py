@@ -75,3 +75,21 @@ def test_stopped_run_is_never_published_and_rerun_is_complete(spark):
     assert restarted == clean
     report = loading.read_run_report(spark, base, "revenue_by_customer", revenue_reports.revenue_by_customer(spark, base).schema)
     assert_rows_equal(spark_rows(report), spark_rows(revenue_reports.revenue_by_customer(spark, base)), "run")
+
+
+def test_clustered_layout_replaces_only_its_own_tables(spark):
+    base = data_dir("sf0.001")
+    loading.clustered_layout(spark, base)
+    loading.clustered_layout(spark, base)
+    spark.sql("DROP TABLE IF EXISTS returns_by_order")
+    spark.sql("CREATE TABLE returns_by_order (x INT) USING parquet")
+    try:
+        try:
+            loading.clustered_layout(spark, base)
+            raise AssertionError("a table of another owner was replaced")
+        except RuntimeError as error:
+            assert "does not belong" in str(error)
+        assert spark.table("returns_by_order").columns == ["x"]
+    finally:
+        spark.sql("DROP TABLE returns_by_order")
+        loading.clustered_layout(spark, base)
