@@ -129,10 +129,12 @@ def first_arrivals(order_headers: DataFrame) -> DataFrame:
     ) -> Iterator[pd.DataFrame]:
         if state.exists:
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        first = rows.sort_values(arrival_order, kind="stable").head(1)
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(arrival_order, kind="stable")
         state.update((True,))
-        yield first[columns]
+        yield rows.head(1)[columns]
 
     return (
         valid_order_rows(order_headers)
