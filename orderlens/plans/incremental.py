@@ -85,9 +85,9 @@ class CustomerMonthRevenue:
         self.period = period
 
     def state(self) -> dict:
-        commits = self.store.commits(self.STATE)
-        if commits:
-            return commits[-1]
+        latest = self.store.latest_commit(self.STATE)
+        if latest is not None:
+            return latest
         return {"batches": [], "arrived": {name: [] for name in ARRIVED}, "contributions": {}, "report": {}}
 
     def applied(self, batch_id: str) -> bool:

@@ -303,8 +303,7 @@ def run_reports(
 def current_run(spark: SparkSession, base_dir: str, output_root: str | None = None) -> dict | None:
     """The commit record of the latest complete run, or None."""
     root = output_root.rstrip("/") if output_root else _runs_root(spark, base_dir)
-    commits = TableStore(spark, root).commits("runs")
-    return commits[-1] if commits else None
+    return TableStore(spark, root).latest_commit("runs")
 
 
 def read_run_report(

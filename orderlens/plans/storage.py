@@ -98,35 +98,55 @@ class TableStore:
         finally:
             out.close()
 
-    def commits(self, name: str) -> list[dict]:
+    def committed_versions(self, name: str) -> list[str]:
+        """Published versions of ``name``, oldest first, from the marker file names alone."""
         path, fs = self._fs(self._commit_dir(name))
         if not fs.exists(path):
             return []
-        records = []
-        for status in fs.listStatus(path):
-            file_path = status.getPath()
-            if not file_path.getName().endswith(".json"):
-                continue
-            stream = fs.open(file_path)
-            try:
-                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream)
-                )
-                records.append(json.loads(reader.readLine()))
-            finally:
-                stream.close()
-        return sorted(records, key=lambda r: r["version"])
+        names = [status.getPath().getName() for status in fs.listStatus(path)]
+        return sorted(n[: -len(".json")] for n in names if n.endswith(".json"))
+
+    def commit_record(self, name: str, version: str) -> dict:
+        path, fs = self._fs(f"{self._commit_dir(name)}/{version}.json")
+        stream = fs.open(path)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
+            return json.loads(reader.readLine())
+        finally:
+            stream.close()
+
+    def commits(self, name: str) -> list[dict]:
+        """Every commit record of ``name``, oldest first (reads one small file per commit)."""
+        return [self.commit_record(name, v) for v in self.committed_versions(name)]
+
+    def latest_commit(self, name: str) -> dict | None:
+        """The newest commit record of ``name``, reading only that one file."""
+        versions = self.committed_versions(name)
+        return self.commit_record(name, versions[-1]) if versions else None
 
     def current_version(self, name: str) -> str | None:
-        found = self.commits(name)
-        return found[-1]["version"] if found else None
+        versions = self.committed_versions(name)
+        return versions[-1] if versions else None
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def stage(self, name: str, df: DataFrame, fmt: str = "parquet", partition_by: str | None = None, **options) -> str:
-        """Write ``df`` as a new, not yet published version of ``name``; returns the version."""
-        version = new_version()
+    def stage(
+        self,
+        name: str,
+        df: DataFrame,
+        fmt: str = "parquet",
+        partition_by: str | None = None,
+        version: str | None = None,
+        **options,
+    ) -> str:
+        """Write ``df`` as a new, not yet published version of ``name``; returns the version.
+
+        ``version`` names the version (it must sort after earlier ones and be new); by default it
+        is a fresh time-ordered name.
+        """
+        version = version or new_version()
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by is not None:
             writer = writer.partitionBy(partition_by)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.plans.storage import TableStore
+from orderlens.plans.storage import TableStore, new_version
 
 BATCH_ID = "batch_id"
 
@@ -28,10 +28,11 @@ class MicroBatchLog:
         self.schema = schema
 
     def _committed(self) -> dict[int, str]:
-        """Batch id to version; the first marker of a batch id is the one that counts."""
+        """Batch id to version, from the marker names alone (a version starts with its batch id);
+        the first marker of a batch id is the one that counts."""
         found: dict[int, str] = {}
-        for record in self.store.commits(self.name):
-            found.setdefault(int(record[BATCH_ID]), record["version"])
+        for version in self.store.committed_versions(self.name):
+            found.setdefault(int(version.split("-", 1)[0][1:]), version)
         return found
 
     def has(self, batch_id: int) -> bool:
@@ -42,7 +43,7 @@ class MicroBatchLog:
         if self.has(batch_id):
             return False
         rows = df.select(*self.schema.fieldNames()).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-        version = self.store.stage(self.name, rows)
+        version = self.store.stage(self.name, rows, version=f"b{batch_id:012d}-{new_version()}")
         self.store.publish(self.name, version, {BATCH_ID: batch_id})
         return True
 
