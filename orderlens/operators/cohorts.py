@@ -163,3 +163,62 @@ def cohort_definition_mismatch(revenue_cohorts: DataFrame, order_cohorts: DataFr
         .where(~F.col("revenue_cohort").eqNullSafe(F.col("order_cohort")))
         .orderBy("customer_id")
     )
+
+
+def customer_reactivation(active_months: DataFrame, min_idle_months: int = 3) -> DataFrame:
+    """Per month: buyers, and buyers who return after at least ``min_idle_months`` without a purchase.
+
+    A customer is reactivated in a month when their previous active month inside the period lies
+    more than ``min_idle_months`` months earlier. Purchases before the period are not seen, so
+    the period's first ``min_idle_months + 1`` months report no reactivations. The lag runs per customer over at most one row
+    per month, so the shared guest account costs no more than any other customer; the monthly
+    counts then combine map-side before their shuffle.
+    """
+    previous = F.lag("year_month").over(Window.partitionBy("customer_id").orderBy("year_month"))
+    idle = month_index(F.col("year_month")) - month_index(previous) - 1
+    return (
+        active_months.withColumn("idle_months", idle)
+        .groupBy("year_month")
+        .agg(
+            F.count("*").alias("active_customers"),
+            F.count(F.when(F.col("idle_months") >= min_idle_months, True)).alias("reactivated_customers"),
+        )
+        .orderBy("year_month")
+        .select(
+            "year_month",
+            "active_customers",
+            "reactivated_customers",
+            ratio_half_away(F.col("reactivated_customers"), F.col("active_customers")).alias("reactivated_share"),
+        )
+    )
+
+
+def cohort_revenue_by_signup_month(customer_months: DataFrame, customers: DataFrame) -> DataFrame:
+    """Cohort revenue report keyed by each customer's signup month instead of first paid month.
+
+    ``customers_signed_up`` counts the stored customers of each signup month, buyers or not.
+    Revenue of customers without a stored record falls in a cohort with a NULL month (and NULL
+    size) rather than being dropped, so the cohort totals still add up to the revenue report. The
+    month sizes are one row per signup month; the running total runs over one row per cohort and
+    month.
+    """
+    signup = customers.select("customer_id", year_month(F.col("signup_date")).alias("cohort_month"))
+    sizes = signup.groupBy("cohort_month").agg(F.count("*").alias("customers_signed_up"))
+    activity = (
+        customer_months.join(signup, "customer_id", "left")
+        .groupBy("cohort_month", "year_month")
+        .agg(F.count("*").alias("active_customers_in_month"), F.sum("net").alias("net"))
+    )
+    return (
+        activity.join(sizes, "cohort_month", "left")
+        .withColumn("cum_net", F.sum("net").over(_cohort_running()))
+        .orderBy(F.col("cohort_month").asc_nulls_last(), "year_month")
+        .select(
+            "cohort_month",
+            "year_month",
+            "customers_signed_up",
+            "active_customers_in_month",
+            as_double(F.col("net")).alias("cohort_net_revenue"),
+            as_double(F.col("cum_net")).alias("cohort_cum_net_revenue"),
+        )
+    )

@@ -259,3 +259,33 @@ ORDERS_BY_STATUS = BASE + "SELECT status, count(*) AS cnt FROM st_orders GROUP B
 ORDERS_IN_PERIOD = BASE + """
 SELECT count(*) AS total_orders FROM st_orders WHERE order_date >= DATE '2024-01-01' AND order_date < DATE '2025-01-01'"""
 ORDERS_PER_DAY = BASE + "SELECT order_date, count(*) AS cnt FROM st_orders GROUP BY order_date ORDER BY order_date LIMIT 5"
+
+CUSTOMER_REACTIVATION = BASE + f"""
+, flagged AS (
+  SELECT a.customer_id, a.year_month,
+         EXISTS (SELECT 1 FROM active_months b
+                 WHERE b.customer_id = a.customer_id AND b.year_month < a.year_month)
+         AND NOT EXISTS (SELECT 1 FROM active_months b
+                         WHERE b.customer_id = a.customer_id AND b.year_month < a.year_month
+                           AND b.year_month >= strftime(CAST(a.year_month || '-01' AS DATE) - INTERVAL 3 MONTH, '%Y-%m'))
+           AS reactivated
+  FROM active_months a
+)
+SELECT year_month, count(*) AS active_customers, count(*) FILTER (WHERE reactivated) AS reactivated_customers,
+       {_rate('count(*) FILTER (WHERE reactivated)', 'count(*)').replace('* 100 AS HUGEINT', ' AS HUGEINT')}
+         AS reactivated_share
+FROM flagged GROUP BY year_month ORDER BY year_month"""
+
+COHORT_REVENUE_BY_SIGNUP_MONTH = BASE + """
+, signup AS (SELECT customer_id, strftime(signup_date, '%Y-%m') AS cohort_month FROM st_customers),
+signup_sizes AS (SELECT cohort_month, count(*) AS n FROM signup GROUP BY cohort_month),
+signup_activity AS (
+  SELECT s.cohort_month, m.year_month, count(*) AS active, sum(m.net) AS net
+  FROM cust_month m LEFT JOIN signup s ON s.customer_id = m.customer_id
+  GROUP BY s.cohort_month, m.year_month
+)
+SELECT a.cohort_month, a.year_month, z.n AS customers_signed_up, a.active AS active_customers_in_month,
+       CAST(a.net AS DOUBLE) AS cohort_net_revenue,
+       CAST(sum(a.net) OVER (PARTITION BY a.cohort_month ORDER BY a.year_month
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS cohort_cum_net_revenue
+FROM signup_activity a LEFT JOIN signup_sizes z ON z.cohort_month = a.cohort_month"""

@@ -117,6 +117,15 @@ def cohort_definition_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def customer_reactivation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.customer_reactivation(cohorts.customer_active_months(ReportInputs.read(spark, base_dir).paid))
+
+
+def cohort_revenue_by_signup_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = ReportInputs.read(spark, base_dir)
+    return cohorts.cohort_revenue_by_signup_month(inputs.customer_months, inputs.base.customers)
+
+
 def report_preview(
     spark: SparkSession, base_dir: str, rows: int = 10, report: str = "cohort_monthly_revenue"
 ) -> DataFrame:

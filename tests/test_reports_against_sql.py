@@ -34,6 +34,8 @@ CASES = [
     ("customer_rfm_segments", revenue_reports.customer_rfm_segments, report_sql.CUSTOMER_RFM_SEGMENTS),
     ("revenue_by_customer_year", revenue_reports.revenue_by_customer_year, report_sql.REVENUE_BY_CUSTOMER_YEAR),
     ("revenue_as_of_load_time", revenue_reports.revenue_as_of_load_time, report_sql.REVENUE_AS_OF_LOAD_TIME),
+    ("customer_reactivation", revenue_reports.customer_reactivation, report_sql.CUSTOMER_REACTIVATION),
+    ("cohort_revenue_by_signup_month", revenue_reports.cohort_revenue_by_signup_month, report_sql.COHORT_REVENUE_BY_SIGNUP_MONTH),
     ("table_row_counts", profiles.table_row_counts, report_sql.TABLE_ROW_COUNTS),
     ("orders_by_status", profiles.orders_by_status, report_sql.ORDERS_BY_STATUS),
     ("orders_in_period", profiles.orders_in_period, report_sql.ORDERS_IN_PERIOD),
