@@ -141,6 +141,9 @@ class CustomerMonthRevenue:
         )
 
         def touched_rows(name: str) -> DataFrame:
+            # With no earlier arrivals, every arrived row is this batch's and its order is touched.
+            if not state["arrived"][name]:
+                return staged[name]
             return self._arrived(new_state, name).join(touched, "order_id", "left_semi")
 
         old_contrib = self._months("contributions", state["contributions"], CONTRIBUTIONS)
