@@ -260,7 +260,9 @@ ORDERS_IN_PERIOD = BASE + """
 SELECT count(*) AS total_orders FROM st_orders WHERE order_date >= DATE '2024-01-01' AND order_date < DATE '2025-01-01'"""
 ORDERS_PER_DAY = BASE + "SELECT order_date, count(*) AS cnt FROM st_orders GROUP BY order_date ORDER BY order_date LIMIT 5"
 
-CUSTOMER_REACTIVATION = BASE + f"""
+def customer_reactivation_sql(start: str = "2024-01-01", end: str = "2025-01-01") -> str:
+    """Win-back counts over the period ``[start, end)``."""
+    return _base(start, end) + f"""
 , flagged AS (
   SELECT a.customer_id, a.year_month,
          EXISTS (SELECT 1 FROM active_months b
@@ -276,6 +278,9 @@ SELECT year_month, count(*) AS active_customers, count(*) FILTER (WHERE reactiva
          AS reactivated_share
 FROM flagged GROUP BY year_month ORDER BY year_month"""
 
+
+CUSTOMER_REACTIVATION = customer_reactivation_sql()
+
 COHORT_REVENUE_BY_SIGNUP_MONTH = BASE + """
 , signup AS (SELECT customer_id, strftime(signup_date, '%Y-%m') AS cohort_month FROM st_customers),
 signup_sizes AS (SELECT cohort_month, count(*) AS n FROM signup GROUP BY cohort_month),

@@ -117,12 +117,17 @@ def cohort_definition_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def customer_reactivation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.customer_reactivation(cohorts.customer_active_months(ReportInputs.read(spark, base_dir).paid))
+def customer_reactivation(
+    spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD, min_idle_months: int = 3
+) -> DataFrame:
+    paid = ReportInputs.read(spark, base_dir, period).paid
+    return cohorts.customer_reactivation(cohorts.customer_active_months(paid), min_idle_months)
 
 
-def cohort_revenue_by_signup_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    inputs = ReportInputs.read(spark, base_dir)
+def cohort_revenue_by_signup_month(
+    spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    inputs = ReportInputs.read(spark, base_dir, period)
     return cohorts.cohort_revenue_by_signup_month(inputs.customer_months, inputs.base.customers)
 
 

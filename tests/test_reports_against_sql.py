@@ -51,3 +51,17 @@ def test_job_matches_reference_sql(spark, name, job, sql, scale):
     base = data_dir(scale)
     rows = assert_matches_sql(job(spark, base), base, sql, context=f"{name}@{scale}")
     assert rows > 0, f"{name} returned no rows at {scale}"
+
+
+def test_reactivation_over_a_period_spanning_years(spark):
+    """Idle gaps that cross year ends are counted in months, over a 30-month period."""
+    import datetime as dt
+
+    from orderlens.functions.expressions import ReportPeriod
+    from tests.support import data_dir
+
+    base = data_dir("sf0.01")
+    period = ReportPeriod(dt.date(2023, 1, 1), dt.date(2025, 7, 1))
+    job = revenue_reports.customer_reactivation(spark, base, period)
+    rows = assert_matches_sql(job, base, report_sql.customer_reactivation_sql("2023-01-01", "2025-07-01"), "wide")
+    assert rows == 30
