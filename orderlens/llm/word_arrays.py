@@ -1,7 +1,7 @@
 """The words of many texts as numpy arrays: where they lie, their document, and a 64-bit hash each.
 
-Words are runs of bytes other than ASCII white space (``[^\\x20\\x09-\\x0D]+``). Texts are taken
-whole, straight from Arrow's buffers, a few megabytes at a time.
+Words are runs of bytes other than ASCII white space (``[^\\x20\\x09-\\x0D]+``), unless other separators
+are named. Texts are taken whole, straight from Arrow's buffers, about a megabyte at a time.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -22,8 +23,8 @@ _powers: dict[int, np.ndarray] = {}
 
 def powers(base: int, n: int) -> np.ndarray:
     """base ** 0, 1, ... modulo 2 ** 64."""
-    if len(_powers.get(base, ())) < n:
-        factors = np.full(2 * n, base, np.uint64)
+    if len(_powers.get(base, ())) <= n:
+        factors = np.full(2 * n + 1, base, np.uint64)
         factors[0] = 1
         _powers[base] = np.multiply.accumulate(factors)
     return _powers[base][:n]
@@ -47,7 +48,7 @@ class Words:
     hash: np.ndarray
 
 
-def word_blocks(texts: pa.Array, block_bytes: int = 1 << 20, fold_case: bool = False) -> Iterator[Words]:
+def word_blocks(texts: pa.Array, block_bytes: int = 1 << 20, fold_case: bool = False, separators: np.ndarray = SPACE) -> Iterator[Words]:
     """Blocks of whole texts, of about ``block_bytes`` each; null texts have no words."""
     texts = pc.fill_null(texts, "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64 if pa.types.is_large_string(texts.type) else np.int32)
@@ -60,13 +61,13 @@ def word_blocks(texts: pa.Array, block_bytes: int = 1 << 20, fold_case: bool = F
         part = data[offsets[first] : offsets[last]]
         if fold_case:
             part = np.where((part >= 65) & (part <= 90), part + 32, part).astype(np.uint8)
-        yield _words(first, last - first, part, cuts)
+        yield _words(first, last - first, part, cuts, separators)
         first = last
 
 
-def _words(first: int, rows: int, data: np.ndarray, cuts: np.ndarray) -> Words:
+def _words(first: int, rows: int, data: np.ndarray, cuts: np.ndarray, separators: np.ndarray) -> Words:
     n = len(data)
-    inside = ~SPACE[data]
+    inside = ~separators[data]
     edge = np.zeros(n + 1, bool)
     edge[cuts] = True
     before, after = np.ones(n, bool), np.ones(n, bool)
