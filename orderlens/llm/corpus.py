@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.plans.storage import work_root
 
@@ -35,3 +36,14 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     Rows equal in id and text share a key; every step that uses the key treats such rows alike.
     """
     return F.xxhash64(F.col(doc_id), F.col(text))
+
+
+def packed(docs: DataFrame, added: list[str]) -> DataFrame:
+    """``_row``, all columns of ``docs`` but those named in ``added``, and ``_text``."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in added]
+    return docs.select(F.struct(*rest).alias("_row"), F.col("text").alias("_text"))
+
+
+def with_columns(df: DataFrame, ddl: str) -> StructType:
+    """The schema of ``_row`` followed by the columns of ``ddl``."""
+    return StructType([df.schema["_row"], *StructType.fromDDL(ddl).fields])

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.corpus import read_table
+from orderlens.llm.corpus import packed, read_table, with_columns
 from orderlens.llm.word_arrays import PUNCTUATION, Words, word_blocks
 
 FEATURES = 1 << 16
@@ -162,7 +162,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     replace columns of the same name.
     """
     added = ["lang_pred", "score", "lang_spans"]
-    packed = docs.select(F.struct(*[c for c in docs.columns if c not in added]).alias("_row"), F.col("text").alias("_text"))
+    rows = packed(docs, added)
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.scripts))
     span_type = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("words", pa.int64())]))
 
@@ -185,21 +185,21 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 if not len(words.start):
                     continue
                 scores = known.word_scores(words)
-                rows, first = np.unique(words.row, return_index=True)
-                row = np.searchsorted(rows, words.row)
+                present, first = np.unique(words.row, return_index=True)
+                row = np.searchsorted(present, words.row)
                 best = np.add.reduceat(scores, first).argmax(axis=1)
                 mixed = _needs_path(scores, first, row, best)
                 lettered = np.maximum.reduceat(word_scripts(words), first) > 0
                 for i, (start, end) in enumerate(zip(first, np.append(first[1:], len(row)))):
-                    at = words.first_row + int(rows[i])
+                    at = words.first_row + int(present[i])
                     if lettered[i] or any(map(str.isalpha, texts[at].as_py())):
                         own = scores[start:end]
                         out[at] = labelled_text(own, best_path(own, SWITCH_COST) if mixed[i] else [(0, int(best[i]))], known.languages)
             names, chances, spans = zip(*out) if out else ((), (), ())
             yield pa.record_batch([batch.column(0), pa.array(names, pa.string()), pa.array(chances, pa.float64()), pa.array(spans, span_type)], names=["_row", *added])
 
-    schema = f"_row {packed.schema['_row'].dataType.simpleString()}, lang_pred string, score double, lang_spans array<struct<lang:string,start:bigint,words:bigint>>"
-    return packed.mapInArrow(label, schema).select("_row.*", *added)
+    schema = with_columns(rows, "lang_pred string, score double, lang_spans array<struct<lang:string,start:bigint,words:bigint>>")
+    return rows.mapInArrow(label, schema).select("_row.*", *added)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Benchmark items are queries against every passage of every document:
 
-* Passages are overlapping runs of words, weighted by TF-IDF over the terms of the benchmark; other terms
-  cannot make a passage look like an item.
+* Passages are overlapping runs of words, weighted by TF-IDF over the telling terms of the benchmark; other
+  words cannot make a passage look like an item. Texts are read once for the weights and once for these
+  terms; all later steps work on the terms and their places.
 * A randomised SVD finds the directions in which all passages vary most. It is distributed: each task
   multiplies its own passages, and only sums of a fixed size come together.
 * A passage whose direction is near an item's is a candidate. It is aligned with the item by longest common
@@ -26,13 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.corpus import read_table, stored
+from orderlens.llm.corpus import read_table, stored, with_columns
 from orderlens.llm.lcs import common_positions
 from orderlens.llm.word_arrays import PUNCTUATION, Words, word_blocks
 
-PASSAGE, STRIDE = 64, 32
-RANK, SHARDS = 96, 16
-NEAR, SURE, LIKELY = 0.5, 0.75, 0.5
+PASSAGE, STRIDE = 32, 16
+RANK, SHARDS = 192, 16
+NEAR, SURE, LIKELY = 0.4, 0.75, 0.5
+RARE, ENOUGH = 1e-3, 10
 
 
 @dataclass
@@ -72,23 +74,26 @@ def item_blocks(benchmark: DataFrame, size: int) -> Iterator[Items]:
             yield items
 
 
-def passage_terms(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Passage, term and count for every benchmark term in a passage; passages by (row, first word / STRIDE)."""
-    first = np.searchsorted(words.row, np.arange(words.rows))
-    found = np.flatnonzero(places >= 0)
-    slot = (found - first[words.row[found]]) // STRIDE
-    last_slot = np.maximum(np.bincount(words.row, minlength=words.rows) - PASSAGE + STRIDE - 1, 0) // STRIDE  # of each row
+def passage_terms(row: np.ndarray, at: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Passage, term and count of every term in a passage, in that order.
+
+    The words at STRIDE * i up to STRIDE * i + PASSAGE of a row are its passage ``row << 32 | i``.
+    """
     pairs = []
     for back in range(PASSAGE // STRIDE):
-        own = slot - back
-        keep = (own >= 0) & (own <= last_slot[words.row[found]])
-        pairs.append(np.stack([words.row[found][keep] * (1 << 32) + own[keep], places[found][keep]]))
+        slot = at // STRIDE - back
+        pairs.append(np.stack([row << 32 | slot, term])[:, slot >= 0])
     passage, term = np.concatenate(pairs, axis=1)
     order = np.lexsort((term, passage))
-    passage, term = passage[order], term[order]
-    new = np.append(True, (passage[1:] != passage[:-1]) | (term[1:] != term[:-1])) if len(term) else np.zeros(0, bool)
-    begin = np.flatnonzero(new)
-    return passage[begin], term[begin], np.diff(np.append(begin, len(term)))
+    begin = _changes(passage[order], term[order])
+    return passage[order][begin], term[order][begin], np.diff(np.append(begin, len(term)))
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a new combination of values begins."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(new)
 
 
 def _summed(df: DataFrame, cells: int) -> np.ndarray:
@@ -115,123 +120,155 @@ def _sharded(total: np.ndarray) -> pa.RecordBatch:
 
 
 def term_weights(docs: DataFrame, items: Items) -> np.ndarray:
-    """Inverse document frequency over all passages, for each term."""
+    """How telling each term is: the logarithm of its rarity among all words of the corpus."""
     known = items
 
     def count(batches):
-        seen = np.zeros(len(known.terms) + 1)  # the last is the number of passages
+        seen = np.zeros(len(known.terms) + 2)  # then the words not in terms, and all words
         for batch in batches:
             for words in word_blocks(batch.column(0), fold_case=True, separators=PUNCTUATION):
-                passage, term, _ = passage_terms(words, known.places(words.hash))
-                seen[:-1] += np.bincount(term, minlength=len(seen) - 1)
-                seen[-1] += len(words.start) // STRIDE + words.rows
+                seen[:-1] += np.bincount(known.places(words.hash) % (len(seen) - 1), minlength=len(seen) - 1)
+                seen[-1] += len(words.start)
         yield _sharded(seen)
 
-    seen = _summed(docs.select("text").mapInArrow(count, "shard long, part binary"), len(items.terms) + 1)
-    return np.log((seen[-1] + 1) / (seen[:-1] + 1)).clip(min=0)
+    seen = _summed(docs.select("text").mapInArrow(count, "shard long, part binary"), len(items.terms) + 2)
+    return np.log((seen[-1] + 1) / (seen[:-2] + 1)).clip(min=1e-3)
 
 
-def latent_directions(passages: DataFrame, weights: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
-    """The ``rank`` main directions of the TF-IDF passages, as terms x rank, by randomised subspace iteration.
+def telling_terms(items: Items, weights: np.ndarray) -> np.ndarray:
+    """Terms rarer than ``RARE``, and each item's ``ENOUGH`` rarest, so that no item goes without."""
+    telling = weights > np.log(1 / RARE)
+    for words in items.words:
+        own = np.unique(words)
+        telling[own[np.argsort(-weights[own], kind="stable")[:ENOUGH]]] = True
+    return telling
 
-    ``passages`` has ``terms`` and ``counts``, arrays of one length.
+
+def latent_directions(rows: DataFrame, weights: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
+    """The ``rank`` main directions of all TF-IDF passages, as terms x rank, by randomised subspace iteration.
+
+    ``rows`` has ``at`` and ``term``: where in a document its telling terms are.
     """
     rank = min(rank, len(weights))
     basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(weights), rank)))[0]
     for _ in range(rounds):
-        shared = passages.sparkSession.sparkContext.broadcast((weights, basis))
+        shared = rows.sparkSession.sparkContext.broadcast((weights, basis.astype(np.float32)))
 
         def multiply(batches):
             weight, directions = shared.value
             total = np.zeros(directions.shape)
             for batch in batches:
-                for first in range(0, batch.num_rows, 2000):
-                    terms, counts = (batch.column(i).slice(first, 2000) for i in (0, 1))
-                    row = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy(zero_copy_only=False))
-                    term = terms.flatten().to_numpy(zero_copy_only=False)
-                    value = np.log1p(counts.flatten().to_numpy(zero_copy_only=False)) * weight[term]
-                    used, column = np.unique(term, return_inverse=True)
-                    block = np.zeros((len(terms), len(used)), np.float32)
-                    block[row, column] = value
-                    norm = np.linalg.norm(block, axis=1, keepdims=True)
-                    block /= np.where(norm > 0, norm, 1)
-                    total[used] += block.T @ (block @ directions[used].astype(np.float32))
+                for first in range(0, batch.num_rows, 200):
+                    passage, term, count = passage_terms(*_flat(batch.column(0).slice(first, 200), batch.column(1).slice(first, 200)))
+                    if not len(passage):
+                        continue
+                    begin = _changes(passage)
+                    size = np.diff(np.append(begin, len(passage)))
+                    value = (np.log1p(count) * weight[term]).astype(np.float32)
+                    value /= np.repeat(np.sqrt(np.add.reduceat(value**2, begin)), size)
+                    latent = np.add.reduceat(value[:, None] * directions[term], begin, axis=0)
+                    order = np.argsort(term, kind="stable")
+                    groups = _changes(term[order])
+                    back = value[order, None] * latent[np.repeat(np.arange(len(begin)), size)[order]]
+                    total[term[order][groups]] += np.add.reduceat(back, groups, axis=0)
             yield _sharded(total)
 
-        moved = _summed(passages.select("terms", "counts").mapInArrow(multiply, "shard long, part binary"), basis.size)
+        moved = _summed(rows.select("at", "term").mapInArrow(multiply, "shard long, part binary"), basis.size)
         basis = np.linalg.qr(moved.reshape(basis.shape) + 1e-9 * basis)[0]
     return basis
 
 
+def _flat(at: pa.ListArray, term: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    row = np.repeat(np.arange(len(at)), at.value_lengths().to_numpy(zero_copy_only=False))
+    return row, *(x.flatten().to_numpy(zero_copy_only=False).astype(np.int64) for x in (at, term))
+
+
 def _leaks_of_block(docs: DataFrame, items: Items, rank: int) -> DataFrame:
     weights = term_weights(docs, items)
-    telling = weights > np.log(100)  # in under a hundredth of the passages
-    known = items
+    telling, known = telling_terms(items, weights), items
 
-    def informative(batches):
+    def located(batches):
         for batch in batches:
-            for words in word_blocks(batch.column(0), fold_case=True, separators=PUNCTUATION):
+            for words in word_blocks(batch.column(1), fold_case=True, separators=PUNCTUATION):
                 places = known.places(words.hash)
-                passage, term, count = passage_terms(words, np.where((places >= 0) & telling[places], places, -1))
-                begin = np.flatnonzero(np.append(True, passage[1:] != passage[:-1])) if len(passage) else np.zeros(0, np.int64)
-                ends = np.append(begin, len(passage)).astype(np.int32)
-                yield pa.record_batch([pa.ListArray.from_arrays(ends, term), pa.ListArray.from_arrays(ends, count)], names=["terms", "counts"])
-
-    passages = stored(docs.select("text").mapInArrow(informative, "terms array<long>, counts array<long>"), "passage-terms")
-    basis = latent_directions(passages, weights, rank)
-    queries = np.zeros((len(items.ids), basis.shape[1]))
-    for i, words in enumerate(items.words):
+                found = np.flatnonzero((places >= 0) & telling[places])
+                row = words.row[found]
+                at = found - np.searchsorted(words.row, np.arange(words.rows))[row]
+                begin = _changes(row)
+                ends = pa.array(np.append(begin, len(row)).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (at, places[found])]
+                yield pa.record_batch([batch.column(0).take(pa.array(words.first_row + row[begin])), *lists], names=["_row", "at", "term"])
+
+    rows = stored(docs.select("_row", "text").mapInArrow(located, with_columns(docs, "at array<int>, term array<int>")), "telling-terms")
+    basis = latent_directions(rows, weights, rank).astype(np.float32)
+    wanted = [words[telling[words]] for words in items.words]
+    queries = np.zeros((len(wanted), basis.shape[1]), np.float32)
+    for i, words in enumerate(wanted):
         term, count = np.unique(words, return_counts=True)
-        queries[i] = (np.log1p(count) * weights[term] * telling[term]) @ basis[term]
-        if not telling[term].any():  # an item of common words alone
-            queries[i] = (np.log1p(count) * weights[term]) @ basis[term]
+        queries[i] = (np.log1p(count) * weights[term]) @ basis[term]
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-12)
-    shared = docs.sparkSession.sparkContext.broadcast((weights, telling, basis, queries))
+    answers = [int(np.count_nonzero(telling[words[:answer]])) for words, answer in zip(items.words, items.answer)]
+    lengths = [len(words) for words in items.words]
+    shared = docs.sparkSession.sparkContext.broadcast((weights, basis, queries, wanted, answers, lengths, items.ids))
 
     def search(batches):
-        weight, useful, directions, wanted = shared.value
+        weight, directions, asked, terms_of, answer_of, length_of, ids = shared.value
+        member = np.zeros((len(ids), len(weight)), bool)
+        for item, terms in enumerate(terms_of):
+            member[item, terms] = True
+        # The part of an item's weight that a passage in its midst must hold for the whole to be a leak.
+        needed = LIKELY / 2 * (member @ weight) * np.minimum(1, PASSAGE / np.maximum(length_of, 1))
         for batch in batches:
-            found = []
-            for words in word_blocks(batch.column(1), fold_case=True, separators=PUNCTUATION):
-                places = known.places(words.hash)
-                passage, term, count = passage_terms(words, np.where((places >= 0) & useful[places], places, -1))
-                if not len(passage):
-                    continue
-                begin = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
-                value = np.log1p(count) * weight[term]
-                latent = np.add.reduceat(value[:, None] * directions[term], begin, axis=0)
-                near = latent @ wanted.T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
+            for first in range(0, batch.num_rows, 200):
+                row, at, term = _flat(batch.column(1).slice(first, 200), batch.column(2).slice(first, 200))
+                passage, own, count = passage_terms(row, at, term)
+                begin = _changes(passage)
+                size = np.diff(np.append(begin, len(passage)))
+                latent = np.add.reduceat((np.log1p(count) * weight[own]).astype(np.float32)[:, None] * directions[own], begin, axis=0)
+                near = latent @ asked.T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
+                places, items_near = np.nonzero(near >= NEAR)
+                ends = np.cumsum(size[places])
+                inner = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin[places] - ends + size[places], size[places])
+                held = weight[own[inner]] * member[np.repeat(items_near, size[places]), own[inner]]
+                enough = np.add.reduceat(held, ends - size[places]) >= needed[items_near] if len(ends) else slice(0)
                 best: dict[tuple[int, int], tuple] = {}
-                for at, item in zip(*np.nonzero(near >= NEAR)):
-                    row, slot = divmod(int(passage[begin[at]]), 1 << 32)
-                    leak = _aligned(known, item, words, places, weight, row, slot)
-                    if leak and leak > best.get((row, item), (0.0,)):
-                        best[row, item] = (*leak, float(near[at, item]))
-                found += [(words.first_row + row, known.ids[item], *leak) for (row, item), leak in best.items()]
-            rows, ids, share, answer, cosine = zip(*found) if found else ((),) * 5
-            columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(ids, pa.int64()), *(pa.array(x, pa.float64()) for x in (share, answer, cosine))]
-            yield pa.record_batch(columns, names=["_row", "item_id", "matched", "answer_matched", "cosine"])
-
-    schema = f"_row {docs.schema['_row'].dataType.simpleString()}, item_id long, matched double, answer_matched double, cosine double"
-    return docs.select("_row", "text").mapInArrow(search, schema)
-
-
-def _aligned(items: Items, item: int, words: Words, places: np.ndarray, weight: np.ndarray, row: int, slot: int) -> tuple[float, float] | None:
-    """The item's share, by weight, found in order around a passage, and its answer's share, if it is a leak."""
-    wanted = items.words[item]
-    first, end = np.searchsorted(words.row, (row, row + 1))
-    start = first + slot * STRIDE
-    around = places[max(first, start - len(wanted)) : min(end, start + PASSAGE + len(wanted))]
-    own = weight[wanted] + 1e-3
+                for place, item in zip(places[enough], items_near[enough]):
+                    doc, slot = divmod(int(passage[begin[place]]), 1 << 32)
+                    low, high = np.searchsorted(row, (doc, doc + 1))
+                    start, length = slot * STRIDE, length_of[item]
+                    low, high = low + np.searchsorted(at[low:high], (start - length, start + PASSAGE + length))
+                    leak = matched_part(terms_of[item], answer_of[item], length, term[low:high], at[low:high], weight)
+                    if leak and leak > best.get((doc, item), (0.0,)):
+                        best[doc, item] = (*leak, float(near[place, item]))
+                found = [(first + doc, ids[item], *leak) for (doc, item), leak in best.items()]
+                rows, items_found, *measures = zip(*found) if found else ((),) * 5
+                columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(items_found, pa.int64()), *(pa.array(x, pa.float64()) for x in measures)]
+                yield pa.record_batch(columns, names=["_row", "item_id", "matched", "answer_matched", "cosine"])
+
+    return rows.mapInArrow(search, with_columns(docs, "item_id long, matched double, answer_matched double, cosine double"))
+
+
+def matched_part(
+    wanted: np.ndarray, answer: int, size: int, found: np.ndarray, at: np.ndarray, weight: np.ndarray
+) -> tuple[float, float] | None:
+    """The share of an item's terms, by weight, found in order, and that of its answer; None if it is no leak.
+
+    ``wanted`` are the item's terms, from ``answer`` on those of its last sentence; ``found`` the terms near the
+    passage and ``at`` their places. Matches must lie within twice the item's ``size`` in words.
+    """
+    own = weight[wanted]
+    if own[np.isin(wanted, found)].sum() < LIKELY * own.sum():  # no order of these words is enough
+        return None
+    pairs = common_positions(wanted.tolist(), found.tolist())
+    middle = at[pairs[len(pairs) // 2][1]]
     hit = np.zeros(len(wanted), bool)
-    hit[[i for i, _ in common_positions(wanted.tolist(), around[around >= 0].tolist())]] = True
+    hit[[i for i, j in pairs if abs(at[j] - middle) <= size]] = True
     share = float(own[hit].sum() / own.sum())
-    answer = slice(items.answer[item], None)
-    answered = float(own[answer][hit[answer]].sum() / own[answer].sum())
+    answered = float(own[answer:][hit[answer:]].sum() / max(own[answer:].sum(), 1e-12))
     return (share, answered) if share >= SURE or share >= LIKELY and answered >= SURE else None
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], rank: int = RANK, block_items: int = 2000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], rank: int = RANK, block_items: int = 1000) -> DataFrame:
     """A row per document row and benchmark item that it holds: the columns ``keep``, ``item_id``, ``matched``,
     ``answer_matched`` and ``cosine``.
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.corpus import read_table, row_key, stored
+from orderlens.llm.corpus import packed, read_table, row_key, stored, with_columns
 from orderlens.llm.word_arrays import mixed, window_hashes, window_minima, word_blocks
 
 ANCHOR = 8
@@ -156,8 +156,7 @@ def without_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
     columns of the same name.
     """
     added = ["n_words", "n_removed", "kept_text"]
-    rest = [c for c in docs.columns if c not in added]
-    keyed = docs.select(row_key().alias("_key"), F.struct(*rest).alias("_row"), F.col("text").alias("_text"))
+    keyed = packed(docs.withColumn("_key", row_key()), added).withColumn("_key", F.col("_row._key"))
     spans = repeated_spans(keyed.select(F.col("_key").alias("key"), F.col("_text").alias("text")), width)
     matched = keyed.join(spans.withColumnRenamed("key", "_key"), "_key", "left").select("_row", "_text", "spans")
 
@@ -181,8 +180,8 @@ def without_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
                 names=["_row", *added],
             )
 
-    schema = f"_row {matched.schema['_row'].dataType.simpleString()}, n_words long, n_removed long, kept_text string"
-    return matched.mapInArrow(cut, schema).select("_row.*", *added)
+    schema = with_columns(matched, "n_words long, n_removed long, kept_text string")
+    return matched.mapInArrow(cut, schema).select("_row.*", *added).drop("_key")
 
 
 def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:

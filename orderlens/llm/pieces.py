@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.corpus import read_table
+from orderlens.llm.corpus import packed, read_table, with_columns
 from orderlens.llm.segmenter import Remembered, Segmenter
 
 MARK = "▁"  # stands for a space, and opens a word
@@ -68,7 +68,7 @@ def with_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     replace columns of the same name.
     """
     added = ["piece_ids", "decoded"]
-    packed = docs.select(F.struct(*[c for c in docs.columns if c not in added]).alias("_row"), F.col("text").alias("_text"))
+    rows = packed(docs, added)
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -82,7 +82,7 @@ def with_pieces(docs: DataFrame, model_file: str) -> DataFrame:
                 lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
                 yield pa.record_batch([part.column(0), lists, pa.array(map(codec.decode, ids), pa.string())], names=["_row", *added])
 
-    return packed.mapInArrow(encode, f"_row {packed.schema['_row'].dataType.simpleString()}, piece_ids array<int>, decoded string").select("_row.*", *added)
+    return rows.mapInArrow(encode, with_columns(rows, "piece_ids array<int>, decoded string")).select("_row.*", *added)
 
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:

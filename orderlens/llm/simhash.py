@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.corpus import read_table, stored
+from orderlens.llm.corpus import read_table, row_key, stored, with_columns
 from orderlens.llm.graph import components
 
 BITS = 64
@@ -46,15 +46,16 @@ def fingerprint(text: bytes, shingle_words: int, seed: int = 42, block: int = 1
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id``, ``fp`` (the 64 bits as a signed LONG) for every row; a null text has no words."""
+    """``doc_id``, ``key`` and ``fp`` (the 64 bits as a signed LONG) for every row; a null text has no words."""
 
     def run(batches):
         for batch in batches:
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             values = np.array([fingerprint(t or b"", shingle_words) for t in texts], np.uint64).view(np.int64)
-            yield pa.record_batch([batch.column(0), pa.array(values)], names=["doc_id", "fp"])
+            yield pa.record_batch([batch.column(0), pa.array(values)], names=["_row", "fp"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fp long")
+    rows = docs.select(F.struct("doc_id", row_key().alias("key")).alias("_row"), "text")
+    return rows.mapInArrow(run, with_columns(rows, "fp long")).select("_row.*", "fp")
 
 
 def correlated_partitions(together: np.ndarray, rows: int, parts: int) -> list[list[int]]:
@@ -221,22 +222,22 @@ def similar_fingerprints(distinct: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """``doc_id``, ``fp``, ``component_id`` for every row of ``docs``.
+    """``doc_id``, ``key``, ``fp``, ``component_id`` and ``component_key`` for every row of ``docs``.
 
     Documents link when their fingerprints differ in at most ``distance`` bits; ``component_id`` is
-    the smallest id reachable over links, the document's own included. Null and blank texts share
-    the fingerprint 0 and link like any others. A null id never becomes a component id unless the
-    whole group has none. Repeated rows give repeated results; an empty table gives none.
+    the smallest id reachable over links, the document's own included, and ``component_key`` that
+    document's ``corpus.row_key``. Null and blank texts share the fingerprint 0 and link like any others.
+    A null id names a group only if all ids in it are null. Repeated rows give repeated results; an empty
+    table gives none.
     """
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
-    smallest = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = components(similar_fingerprints(smallest, distance))
-    placed = smallest.join(roots, smallest["fp"] == roots["node"], "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root")
-    )
-    named = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    per_fp = stored(placed.join(named, "root").select("fp", "component_id"), "fingerprint-components")
-    return marked.join(per_fp, "fp").select("doc_id", "fp", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
+    distinct = stored(marked.groupBy("fp").agg(first), "distinct-fingerprints")
+    roots = components(similar_fingerprints(distinct, distance))
+    placed = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    named = placed.groupBy("root").agg(F.min("first").alias("of"))
+    per_fp = stored(placed.join(named, "root").select("fp", F.col("of.doc_id").alias("component_id"), F.col("of.key").alias("component_key")), "fingerprint-groups")
+    return marked.join(per_fp, "fp").select("doc_id", "key", "fp", "component_id", "component_key")
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

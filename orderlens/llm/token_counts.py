@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.corpus import read_table
+from orderlens.llm.corpus import packed, read_table, with_columns
 from orderlens.llm.segmenter import Remembered, Segmenter
 
 # The words of byte-level BPE: endings after an apostrophe, then letters, digits or signs with the space before them.
@@ -113,7 +113,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, budget: int) -> Data
     the same name.
     """
     added = ["n_tokens", "cut_chars"]
-    packed = docs.select(F.struct(*[c for c in docs.columns if c not in added]).alias("_row"), F.col("text").alias("_text"))
+    rows = packed(docs, added)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -127,7 +127,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, budget: int) -> Data
                 cuts.append(table.cut(budget))
             yield pa.record_batch([batch.column(0), pa.array(totals, pa.int64()), pa.array(cuts, pa.int64())], names=["_row", *added])
 
-    return packed.mapInArrow(count, f"_row {packed.schema['_row'].dataType.simpleString()}, n_tokens long, cut_chars long").select("_row.*", *added)
+    return rows.mapInArrow(count, with_columns(rows, "n_tokens long, cut_chars long")).select("_row.*", *added)
 
 
 def document_token_counts(spark: SparkSession, base_dir: str, limit: int = 512) -> DataFrame:
