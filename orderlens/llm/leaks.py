@@ -32,9 +32,9 @@ from orderlens.llm.lcs import common_positions
 from orderlens.llm.word_arrays import PUNCTUATION, Words, word_blocks
 
 PASSAGE, STRIDE = 32, 16
-RANK, SHARDS = 192, 16
+RANK, SHARDS = 128, 16
 NEAR, SURE, LIKELY = 0.4, 0.75, 0.5
-RARE, ENOUGH = 1e-3, 10
+RARE, ENOUGH = 1e-4, 8
 
 
 @dataclass
@@ -144,10 +144,22 @@ def telling_terms(items: Items, weights: np.ndarray) -> np.ndarray:
     return telling
 
 
-def latent_directions(rows: DataFrame, weights: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
-    """The ``rank`` main directions of all TF-IDF passages, as terms x rank, by randomised subspace iteration.
+def heavy_passages(
+    passage: np.ndarray, term: np.ndarray, count: np.ndarray, weight: np.ndarray, least: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Only the passages whose terms weigh ``least`` together; lighter ones cannot hold a part of any item."""
+    if not len(passage):
+        return passage, term, count
+    begin = _changes(passage)
+    keep = np.repeat(np.add.reduceat(weight[term], begin) >= least, np.diff(np.append(begin, len(passage))))
+    return passage[keep], term[keep], count[keep]
 
-    ``rows`` has ``at`` and ``term``: where in a document its telling terms are.
+
+def latent_directions(rows: DataFrame, weights: np.ndarray, least: float, rank: int, rounds: int = 2) -> np.ndarray:
+    """The ``rank`` main directions of the TF-IDF passages, as terms x rank, by randomised subspace iteration.
+
+    ``rows`` has ``at`` and ``term``: where in a document its telling terms are. For ``least`` see
+    ``heavy_passages``.
     """
     rank = min(rank, len(weights))
     basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(weights), rank)))[0]
@@ -159,7 +171,8 @@ def latent_directions(rows: DataFrame, weights: np.ndarray, rank: int, rounds: i
             total = np.zeros(directions.shape)
             for batch in batches:
                 for first in range(0, batch.num_rows, 200):
-                    passage, term, count = passage_terms(*_flat(batch.column(0).slice(first, 200), batch.column(1).slice(first, 200)))
+                    found = passage_terms(*_flat(batch.column(0).slice(first, 200), batch.column(1).slice(first, 200)))
+                    passage, term, count = heavy_passages(*found, weight, least)
                     if not len(passage):
                         continue
                     begin = _changes(passage)
@@ -200,15 +213,18 @@ def _leaks_of_block(docs: DataFrame, items: Items, rank: int) -> DataFrame:
                 yield pa.record_batch([batch.column(0).take(pa.array(words.first_row + row[begin])), *lists], names=["_row", "at", "term"])
 
     rows = stored(docs.select("_row", "text").mapInArrow(located, with_columns(docs, "at array<int>, term array<int>")), "telling-terms")
-    basis = latent_directions(rows, weights, rank).astype(np.float32)
     wanted = [words[telling[words]] for words in items.words]
+    lengths = [len(words) for words in items.words]
+    # The weight that a passage in an item's midst must hold of it for the whole to be a leak.
+    needed = np.array([LIKELY / 2 * weights[np.unique(words)].sum() * min(1, PASSAGE / max(size, 1)) for words, size in zip(wanted, lengths)])
+    least = float(needed[needed > 0].min())
+    basis = latent_directions(rows, weights, least, rank).astype(np.float32)
     queries = np.zeros((len(wanted), basis.shape[1]), np.float32)
     for i, words in enumerate(wanted):
         term, count = np.unique(words, return_counts=True)
         queries[i] = (np.log1p(count) * weights[term]) @ basis[term]
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-12)
     answers = [int(np.count_nonzero(telling[words[:answer]])) for words, answer in zip(items.words, items.answer)]
-    lengths = [len(words) for words in items.words]
     shared = docs.sparkSession.sparkContext.broadcast((weights, basis, queries, wanted, answers, lengths, items.ids))
 
     def search(batches):
@@ -216,12 +232,12 @@ def _leaks_of_block(docs: DataFrame, items: Items, rank: int) -> DataFrame:
         member = np.zeros((len(ids), len(weight)), bool)
         for item, terms in enumerate(terms_of):
             member[item, terms] = True
-        # The part of an item's weight that a passage in its midst must hold for the whole to be a leak.
-        needed = LIKELY / 2 * (member @ weight) * np.minimum(1, PASSAGE / np.maximum(length_of, 1))
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
                 row, at, term = _flat(batch.column(1).slice(first, 200), batch.column(2).slice(first, 200))
-                passage, own, count = passage_terms(row, at, term)
+                passage, own, count = heavy_passages(*passage_terms(row, at, term), weight, least)
+                if not len(passage):
+                    continue
                 begin = _changes(passage)
                 size = np.diff(np.append(begin, len(passage)))
                 latent = np.add.reduceat((np.log1p(count) * weight[own]).astype(np.float32)[:, None] * directions[own], begin, axis=0)

@@ -21,7 +21,7 @@ from orderlens.llm.segmenter import Remembered, Segmenter
 MARK = "▁"  # stands for a space, and opens a word
 
 
-class PieceCodec:
+class PieceCodec(Remembered):
     """Encodes and decodes with a BPE model with byte fallback, given as the bytes of its file."""
 
     def __init__(self, model: bytes):
@@ -40,9 +40,8 @@ class PieceCodec:
         spelled |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.spelled = [spelled[i] for i in range(len(names))]
         self.words = regex.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-        self.known = Remembered(self._encode_word)
 
-    def _encode_word(self, word: str) -> bytes:
+    def find(self, word: str) -> bytes:
         ids: list[int] = []
         for piece in self.segmenter.pieces(word):
             own = self.ids.get(piece)
@@ -51,7 +50,7 @@ class PieceCodec:
 
     def encode(self, text: str) -> np.ndarray:
         words = self.words.findall(self.model.normalize(text)) if text else []
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, without the space put before the first word."""

@@ -78,13 +78,15 @@ class Segmenter:
 
 
 class Remembered(dict):
-    """Results by argument, found on first use; forgets all when ``limit`` are held."""
+    """Results of ``find`` by argument, found on first use; forgets all when ``LIMIT`` are held."""
 
-    def __init__(self, find: Callable, limit: int = 400_000):
-        self.find, self.limit = find, limit
+    LIMIT = 400_000
+
+    def find(self, key):
+        raise NotImplementedError
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        if len(self) >= self.LIMIT:
             self.clear()
         value = self[key] = self.find(key)
         return value

@@ -33,8 +33,8 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
-class TokenCounter:
-    """Counts tokens as the tokenizer file (tokenizers' JSON, byte-level BPE) defines them."""
+class TokenCounter(Remembered):
+    """The tokens of words, as a tokenizer file (tokenizers' JSON, byte-level BPE) defines them."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -47,21 +47,23 @@ class TokenCounter:
         special = [regex.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = regex.compile("(" + "|".join(special) + ")") if special else None
         self.words = regex.compile(WORDS)
-        self.counts = Remembered(lambda word: self._prefixes(word)[-1])
 
-    def _prefixes(self, word: str) -> list[int]:
+    def find(self, word: str) -> int:
+        return self.prefixes(word)[-1]
+
+    def prefixes(self, word: str) -> list[int]:
         return self.segmenter.prefix_counts("".join([self.signs[b] for b in word.encode()]))
 
     def split(self, text: str) -> tuple[list[str], list[int]]:
         """The words and special strings of ``text``, and the tokens of each."""
         if self.special is None or not self.special.search(text):
             words = self.words.findall(text)
-            return words, [*map(self.counts.__getitem__, words)]
+            return words, [*map(self.__getitem__, words)]
         words, counts = [], []
         for at, part in enumerate(self.special.split(text)):
             found = [part] if at % 2 else self.words.findall(part)
             words += found
-            counts += [1] if at % 2 else map(self.counts.__getitem__, found)
+            counts += [1] if at % 2 else map(self.__getitem__, found)
         return words, counts
 
 
@@ -83,7 +85,7 @@ class PrefixTable:
         blank = BLANK_END.search(self.text[self.ends[max(at - 2, 0)] : end])
         if blank:  # white space at the end of a text is one word
             start = end - len(blank[0])
-            return (self.count(start) if start else 0) + self.counter.counts[blank[0]]
+            return (self.count(start) if start else 0) + self.counter[blank[0]]
         if self.ends[at] == end:
             return self.tokens[at]
         word, cut = self.words[at], end - self.ends[at]
@@ -92,7 +94,7 @@ class PrefixTable:
         if self.counter.special is not None and self.counter.special.fullmatch(word):
             start = max(at - 1, 0)  # a cut special string is ordinary text and may join the word before it
             return self.tokens[start] + sum(self.counter.split(self.text[self.ends[start] : end])[1])
-        return self.tokens[at] + self.counter._prefixes(word)[len(word[:cut].encode())]
+        return self.tokens[at] + self.counter.prefixes(word)[len(word[:cut].encode())]
 
     def cut(self, budget: int) -> int:
         """The length of the longest prefix of at most ``budget`` tokens."""

@@ -14,17 +14,22 @@ bytes are the line separator.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from array import array
 from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.corpus import fresh_folder, read_table, row_key
 from orderlens.llm.segmenter import Remembered
+from orderlens.llm.token_counts import byte_characters
 
 
 class TokenFile:
@@ -49,22 +54,46 @@ class TokenFile:
         return self.ids[self.ends[at - 1] if at else 0 : self.ends[at]]
 
 
-class WordEncoder:
-    """Token ids of white-space separated words, each distinct word encoded once.
+class SplitEncoder(Remembered):
+    """The ids of a word's parts (letters, digits, signs), as bytes, from the tokenizer's merging model."""
 
-    For tokenizers that drop white space, so that the ids of a text are those of its words.
+    def __init__(self, tokenizer, id_type: np.dtype):
+        self.model, self.id_type, self.signs = tokenizer.model, id_type, byte_characters()
+
+    def find(self, part: str) -> bytes:
+        spelled = part if part.isascii() and part.isprintable() else "".join([self.signs[b] for b in part.encode()])
+        return array(self.id_type.char, [t.id for t in self.model.tokenize(spelled)]).tobytes()
+
+
+class WordEncoder(Remembered):
+    """The token ids of white-space separated words, as bytes; each distinct word is encoded once.
+
+    For byte-level BPE tokenizers that lower the case and split by a pattern that drops white space, so
+    that the ids of a text are those of its words, and the ids of a word those of its parts.
     """
 
     def __init__(self, definition: str, id_type: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.id_type = Tokenizer.from_str(definition), id_type
-        if len(self.tokenizer.encode("a \n a", add_special_tokens=False).ids) != 2 * len(self.tokenizer.encode("a", add_special_tokens=False).ids):
-            raise ValueError("this tokenizer gives white space ids of its own")
-        self.known = Remembered(lambda word: np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, id_type).tobytes())
+        self.tokenizer, self.id_type = Tokenizer.from_str(definition), np.dtype(id_type)
+        split, *after = json.loads(definition)["pre_tokenizer"].get("pretokenizers", [{}])
+        if split.get("behavior") != "Removed" or not split["invert"] or [x["type"] for x in after] != ["ByteLevel"] or after[0]["use_regex"]:
+            raise ValueError("a tokenizer that splits by a pattern and drops white space is needed")
+        self.normalizer = self.tokenizer.normalizer
+        self.pattern = regex.compile(split["pattern"]["Regex"])
+        self.parts = SplitEncoder(self.tokenizer, self.id_type)
+        special = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(special) or b"(?!)")
+
+    def find(self, word: bytes) -> bytes:
+        if self.special.search(word):
+            return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.id_type).tobytes()
+        plain = word.decode()
+        plain = plain.lower() if plain.isascii() else self.normalizer.normalize_str(plain)
+        return b"".join(map(self.parts.__getitem__, self.pattern.findall(plain)))
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.known.__getitem__, text.split()))
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 def id_type_for(vocabulary: int) -> str:

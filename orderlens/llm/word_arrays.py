@@ -18,16 +18,13 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-_powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
     """base ** 0, 1, ... modulo 2 ** 64."""
-    if len(_powers.get(base, ())) <= n:
-        factors = np.full(2 * n + 1, base, np.uint64)
-        factors[0] = 1
-        _powers[base] = np.multiply.accumulate(factors)
-    return _powers[base][:n]
+    factors = np.full(n + 1, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)[:n]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
