@@ -85,9 +85,8 @@ def float_text(price_col: Column) -> Column:
     """Text of a 2-decimal amount written as a floating-point number.
 
     Gives the shortest decimal text that reads back as the same double, with at least one digit
-    after the point: ``0.0``, ``-1.5``, ``-24.99``. For up to 15 significant digits that text is the
-    decimal with trailing zeros removed; beyond that the double's own text is used.
+    after the point and never an exponent: ``0.0``, ``-1.5``, ``-24.99``, ``-12345678901234.5``.
     """
-    plain = F.regexp_replace(price_col.cast("string"), "0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    return F.when(F.abs(price_col) < F.lit(10**13), plain).otherwise(price_col.cast("double").cast("string"))
+    shortest = price_col.cast("double").cast("string").cast("decimal(38,2)").cast("string")
+    plain = F.regexp_replace(shortest, "0+$", "")
+    return F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)

@@ -165,19 +165,19 @@ def cohort_definition_mismatch(revenue_cohorts: DataFrame, order_cohorts: DataFr
     )
 
 
-def customer_reactivation(active_months: DataFrame, min_idle_months: int = 3) -> DataFrame:
+def customer_reactivation(active_months: DataFrame, min_idle_months: int = 3, first_month: str = "") -> DataFrame:
     """Per month: buyers, and buyers who return after at least ``min_idle_months`` without a purchase.
 
-    A customer is reactivated in a month when their previous active month inside the period lies
-    more than ``min_idle_months`` months earlier. Purchases before the period are not seen, so
-    the period's first ``min_idle_months + 1`` months report no reactivations. The lag runs per customer over at most one row
-    per month, so the shared guest account costs no more than any other customer; the monthly
+    A customer is reactivated in a month when their previous active month lies more than
+    ``min_idle_months`` months earlier. Months before ``first_month`` (``yyyy-MM``) count as history and
+    are not reported. The lag runs per customer over at most one row per month, so the shared guest account costs no more than any other customer; the monthly
     counts then combine map-side before their shuffle.
     """
     previous = F.lag("year_month").over(Window.partitionBy("customer_id").orderBy("year_month"))
     idle = month_index(F.col("year_month")) - month_index(previous) - 1
     return (
         active_months.withColumn("idle_months", idle)
+        .where(F.col("year_month") >= first_month)
         .groupBy("year_month")
         .agg(
             F.count("*").alias("active_customers"),

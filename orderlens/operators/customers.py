@@ -100,20 +100,21 @@ def customer_rfm_segments(lines: DataFrame, reference_day: dt.date = dt.date(202
     )
 
 
-def revenue_reconciliation(customer_months: DataFrame) -> DataFrame:
-    """Row counts and total net of the customer, customer-month and cohort reports.
+def revenue_reconciliation(by_customer: DataFrame, by_customer_month: DataFrame, by_cohort_month: DataFrame) -> DataFrame:
+    """Row counts and total net revenue of the customer, customer-month and cohort reports.
 
-    All three are rebuilt from the same exact customer-month table, so their totals must agree.
+    Each total is added up from the report as it is published, in exact cents, so a report that loses or
+    repeats revenue shows.
     """
-    customers = customer_months.groupBy("customer_id").agg(F.sum("net").alias("net"))
 
-    def summary(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count("*").alias("report_rows"), F.sum("net").alias("net")).select(
+    def summary(report: DataFrame, name: str, net: str) -> DataFrame:
+        total = F.sum(F.round(F.col(net), 2).cast("decimal(38,2)"))
+        return report.agg(F.count("*").alias("report_rows"), total.alias("net")).select(
             F.lit(name).alias("report_name"), "report_rows", as_double(F.col("net")).alias("total_net")
         )
 
     return (
-        summary(customers, "revenue_by_customer")
-        .unionByName(summary(customer_months, "revenue_monthly_by_customer"))
-        .unionByName(summary(cohort_activity_exact(customer_months), "cohort_monthly_revenue"))
+        summary(by_customer, "revenue_by_customer", "net_revenue")
+        .unionByName(summary(by_customer_month, "revenue_monthly_by_customer", "net_revenue"))
+        .unionByName(summary(by_cohort_month, "cohort_monthly_revenue", "cohort_net_revenue"))
     )

@@ -114,10 +114,12 @@ class CustomerMonthRevenue:
         """Write new versions of the ``months`` partitions of ``name`` from ``df`` (which holds all
         their rows); returns the month-to-version map after the write. A month left without rows
         is dropped from the map."""
-        version = self.store.stage(name, df.withColumn(MONTH_PARTITION, F.col("year_month")), partition_by=MONTH_PARTITION)
-        written = {
-            r[0] for r in self.store.read_version(name, version).select(MONTH_PARTITION).distinct().collect()
-        }
+        if not months:
+            return versions
+        monthly = df.withColumn(MONTH_PARTITION, F.col("year_month"))
+        version = self.store.stage(name, monthly, partition_by=MONTH_PARTITION)
+        stored = self.store.read_version(name, version, monthly.schema)
+        written = {r[0] for r in stored.select(MONTH_PARTITION).distinct().collect()}
         updated = {m: v for m, v in versions.items() if m not in months}
         updated.update({m: version for m in months if m in written})
         return updated

@@ -126,12 +126,17 @@ def _release_registration(spark: SparkSession, table: str, owned_dir: str) -> No
     spark.sql(f"DROP TABLE {table}")
 
 
+def clustered_table(base_dir: str, name: str) -> str:
+    """The catalog name of a clustered table (``orders``, ``order_items`` or ``returns``) of one dataset."""
+    return f"{name}_by_order_{dataset_namespace(base_dir)}"
+
+
 def clustered_layout(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
     """Store orders, items and returns bucketed and sorted by order id (items and returns also by
     product id), so joins on order id between them read co-located buckets without a shuffle.
 
-    The tables are registered in the session catalog as ``<table>_by_order`` over their stored
-    files; ``buckets`` defaults to the session's shuffle partition count.
+    The tables are registered in the session catalog under the names that ``clustered_table`` gives, over
+    their stored files, one per bucket; ``buckets`` defaults to the session's shuffle partition count.
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     store = TableStore.for_dataset(spark, base_dir, "clustered")
@@ -144,10 +149,11 @@ def clustered_layout(spark: SparkSession, base_dir: str, buckets: int | None = N
     rows = []
     for name, (df, sort_keys) in layout.items():
         version = new_version()
-        table = f"{name}_by_order"
+        table = clustered_table(base_dir, name)
         _release_registration(spark, table, store.table_dir(name))
         (
-            df.write.mode("errorifexists")
+            df.repartition(buckets, "order_id")
+            .write.mode("errorifexists")
             .format("parquet")
             .bucketBy(buckets, "order_id")
             .sortBy(*sort_keys)
@@ -244,6 +250,7 @@ def run_reports(
     stop_after: int | None = None,
     output_root: str | None = None,
     raw: RawTables | None = None,
+    period: ReportPeriod = DEFAULT_PERIOD,
 ) -> RunResult:
     """Raw tables to stored base tables, constraint findings, issue log and four CSV reports.
 
@@ -286,8 +293,9 @@ def run_reports(
         run.write(f"constraints/{name}", df)
         finding_counts[name] = run.read(f"constraints/{name}").count()
         step()
-    reports = report_frames(stored)
+    reports = report_frames(stored, period)
     run.write("issue_log", reports["dq_issues"])
+    reports["dq_issues"] = run.read("issue_log")
     step()
     manifest = []
     for name, df in reports.items():
@@ -317,20 +325,20 @@ def read_run_report(
     return run.read(f"reports/{name}", fmt="csv", schema=schema, header="true")
 
 
-def run_reports_from_csv(spark: SparkSession, csv_folder: str, output_root: str) -> RunResult:
+def run_reports_from_csv(spark: SparkSession, csv_folder: str, output_root: str, period: ReportPeriod = DEFAULT_PERIOD) -> RunResult:
     """The whole job from a folder of four CSV files to ``output_root``.
 
     Malformed CSV rows are stored with the run (``rejected_csv_rows``) instead of being loaded.
     """
     raw, rejects = read_csv_folder(spark, csv_folder)
-    result = run_reports(spark, csv_folder, output_root=output_root, raw=raw)
+    result = run_reports(spark, csv_folder, output_root=output_root, raw=raw, period=period)
     TableStore(spark, f"{output_root.rstrip('/')}/runs/{result.run_id}").write("rejected_csv_rows", rejects)
     return result
 
 
-def full_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
+def full_report_run(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Run the whole job and return its manifest: rows written per report."""
-    return spark.createDataFrame(run_reports(spark, base_dir).manifest, MANIFEST)
+    return spark.createDataFrame(run_reports(spark, base_dir, period=period).manifest, MANIFEST)
 
 
 def report_run_restart(spark: SparkSession, base_dir: str, stop_after: int = 6) -> DataFrame:

@@ -7,6 +7,8 @@ a lost executor then only costs re-reading Parquet.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,6 @@ from orderlens.operators import propensity
 from orderlens.plans.inputs import ReportInputs
 from orderlens.plans.storage import TableStore, new_version
 
-# The whole span of the feed: history for the purchase model.
-FULL_HISTORY = ReportPeriod(propensity.PURCHASE_SPLIT.train_start, propensity.PURCHASE_SPLIT.test_end.replace(day=1, month=7))
-
 
 def _stored(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:
     store = TableStore.for_dataset(spark, base_dir, f"models/{name}/{new_version()}")
@@ -25,30 +24,38 @@ def _stored(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> Dat
     return store.read("features")
 
 
-def return_propensity_features(spark: SparkSession, base_dir: str) -> DataFrame:
+def return_propensity_features(
+    spark: SparkSession, base_dir: str, split: propensity.TimeSplit = propensity.RETURN_SPLIT
+) -> DataFrame:
     base = ReportInputs.read(spark, base_dir).base
-    lines = propensity.return_line_features(base.orders, base.items, base.returns)
+    lines = propensity.return_line_features(base.orders, base.items, base.returns, split)
     return _stored(spark, base_dir, "return_propensity", propensity.with_return_encodings(lines))
 
 
-def return_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
+def return_propensity_model(
+    spark: SparkSession, base_dir: str, split: propensity.TimeSplit = propensity.RETURN_SPLIT
+) -> DataFrame:
     """Held-out order lines (second half of 2024) with whether they were returned and the model's
     return probability, trained on earlier sales."""
-    features = return_propensity_features(spark, base_dir)
+    features = return_propensity_features(spark, base_dir, split)
     model = propensity.fit_logistic(features.where(F.col("role") == "train"), propensity.RETURN_FEATURES, "returned")
     keep = ["order_id", "product_id", "customer_id", "order_date"]
     return propensity.score(model, features.where(F.col("role") == "test"), keep, "returned", "return_probability")
 
 
-def next_month_purchase_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = ReportInputs.read(spark, base_dir, FULL_HISTORY).lines
-    return _stored(spark, base_dir, "next_month_purchase", propensity.customer_month_features(lines))
+def next_month_purchase_features(
+    spark: SparkSession, base_dir: str, split: propensity.TimeSplit = propensity.PURCHASE_SPLIT
+) -> DataFrame:
+    lines = ReportInputs.read(spark, base_dir, ReportPeriod(split.train_start, (split.test_end + dt.timedelta(days=31)).replace(day=1))).lines
+    return _stored(spark, base_dir, "next_month_purchase", propensity.customer_month_features(lines, split))
 
 
-def next_month_purchase_model(spark: SparkSession, base_dir: str) -> DataFrame:
+def next_month_purchase_model(
+    spark: SparkSession, base_dir: str, split: propensity.TimeSplit = propensity.PURCHASE_SPLIT
+) -> DataFrame:
     """Held-out customer-months (mid-2024 to May 2025) with whether the customer bought in the
     next month and the model's probability, trained on earlier months."""
-    features = next_month_purchase_features(spark, base_dir)
+    features = next_month_purchase_features(spark, base_dir, split)
     model = propensity.fit_logistic(
         features.where(F.col("role") == "train"), propensity.PURCHASE_FEATURES, "bought_next_month"
     )

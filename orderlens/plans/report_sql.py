@@ -261,8 +261,8 @@ SELECT count(*) AS total_orders FROM st_orders WHERE order_date >= DATE '2024-01
 ORDERS_PER_DAY = BASE + "SELECT order_date, count(*) AS cnt FROM st_orders GROUP BY order_date ORDER BY order_date LIMIT 5"
 
 def customer_reactivation_sql(start: str = "2024-01-01", end: str = "2025-01-01") -> str:
-    """Win-back counts over the period ``[start, end)``."""
-    return _base(start, end) + f"""
+    """Win-back counts over the period ``[start, end)``, with all earlier purchases as history."""
+    return _base("0001-01-01", end) + f"""
 , flagged AS (
   SELECT a.customer_id, a.year_month,
          EXISTS (SELECT 1 FROM active_months b
@@ -276,7 +276,7 @@ def customer_reactivation_sql(start: str = "2024-01-01", end: str = "2025-01-01"
 SELECT year_month, count(*) AS active_customers, count(*) FILTER (WHERE reactivated) AS reactivated_customers,
        {_rate('count(*) FILTER (WHERE reactivated)', 'count(*)').replace('* 100 AS HUGEINT', ' AS HUGEINT')}
          AS reactivated_share
-FROM flagged GROUP BY year_month ORDER BY year_month"""
+FROM flagged WHERE year_month >= '{start[:7]}' GROUP BY year_month ORDER BY year_month"""
 
 
 CUSTOMER_REACTIVATION = customer_reactivation_sql()

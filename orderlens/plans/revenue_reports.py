@@ -73,44 +73,44 @@ def product_monthly_revenue(spark: SparkSession, base_dir: str, period: ReportPe
     return revenue.product_monthly_revenue(ReportInputs.read(spark, base_dir, period).lines)
 
 
-def customer_cohort_by_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.customer_cohort_by_revenue(ReportInputs.read(spark, base_dir).customer_months)
+def customer_cohort_by_revenue(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return cohorts.customer_cohort_by_revenue(ReportInputs.read(spark, base_dir, period).customer_months)
 
 
-def customer_active_months(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.customer_active_months(ReportInputs.read(spark, base_dir).paid)
+def customer_active_months(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return cohorts.customer_active_months(ReportInputs.read(spark, base_dir, period).paid)
 
 
-def customer_cohort_by_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.customer_cohort_by_order(ReportInputs.read(spark, base_dir).paid)
+def customer_cohort_by_order(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return cohorts.customer_cohort_by_order(ReportInputs.read(spark, base_dir, period).paid)
 
 
-def cohort_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
-    inputs = ReportInputs.read(spark, base_dir)
+def cohort_sizes(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    inputs = ReportInputs.read(spark, base_dir, period)
     return cohorts.cohort_sizes(
         cohorts.customer_cohort_by_revenue(inputs.customer_months),
         cohorts.customer_cohort_by_order(inputs.paid),
     )
 
 
-def cohort_monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.cohort_monthly_activity(ReportInputs.read(spark, base_dir).customer_months)
+def cohort_monthly_activity(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return cohorts.cohort_monthly_activity(ReportInputs.read(spark, base_dir, period).customer_months)
 
 
-def cohort_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.cohort_monthly_revenue(ReportInputs.read(spark, base_dir).customer_months)
+def cohort_monthly_revenue(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return cohorts.cohort_monthly_revenue(ReportInputs.read(spark, base_dir, period).customer_months)
 
 
-def cohort_retention_proxy(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.cohort_retention_proxy(cohorts.customer_active_months(ReportInputs.read(spark, base_dir).paid))
+def cohort_retention_proxy(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return cohorts.cohort_retention_proxy(cohorts.customer_active_months(ReportInputs.read(spark, base_dir, period).paid))
 
 
-def cohort_retention_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.cohort_retention_matrix(cohort_retention_proxy(spark, base_dir))
+def cohort_retention_matrix(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return cohorts.cohort_retention_matrix(cohort_retention_proxy(spark, base_dir, period))
 
 
-def cohort_definition_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
-    inputs = ReportInputs.read(spark, base_dir)
+def cohort_definition_mismatch(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    inputs = ReportInputs.read(spark, base_dir, period)
     return cohorts.cohort_definition_mismatch(
         cohorts.customer_cohort_by_revenue(inputs.customer_months),
         cohorts.customer_cohort_by_order(inputs.paid),
@@ -120,8 +120,9 @@ def cohort_definition_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_reactivation(
     spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD, min_idle_months: int = 3
 ) -> DataFrame:
-    paid = ReportInputs.read(spark, base_dir, period).paid
-    return cohorts.customer_reactivation(cohorts.customer_active_months(paid), min_idle_months)
+    """Win-back counts per month of the period; all earlier purchases count as history."""
+    paid = ReportInputs.read(spark, base_dir, ReportPeriod(dt.date(1000, 1, 1), period.end)).paid
+    return cohorts.customer_reactivation(cohorts.customer_active_months(paid), min_idle_months, f"{period.start:%Y-%m}")
 
 
 def cohort_revenue_by_signup_month(
@@ -132,51 +133,61 @@ def cohort_revenue_by_signup_month(
 
 
 def report_preview(
-    spark: SparkSession, base_dir: str, rows: int = 10, report: str = "cohort_monthly_revenue"
+    spark: SparkSession,
+    base_dir: str,
+    rows: int = 10,
+    report: str = "cohort_monthly_revenue",
+    period: ReportPeriod = DEFAULT_PERIOD,
 ) -> DataFrame:
     """The first rows of a cohort report (``cohort_monthly_revenue`` or ``cohort_retention_proxy``)
     in cohort and month order, as a distributed top-k."""
     reports = {"cohort_monthly_revenue": cohort_monthly_revenue, "cohort_retention_proxy": cohort_retention_proxy}
-    return reports[report](spark, base_dir).orderBy("cohort_month", "year_month").limit(rows)
+    return reports[report](spark, base_dir, period).orderBy("cohort_month", "year_month").limit(rows)
 
 
-def top_customers_by_net_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customers.top_customers_by_net_revenue(ReportInputs.read(spark, base_dir).lines)
+def top_customers_by_net_revenue(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return customers.top_customers_by_net_revenue(ReportInputs.read(spark, base_dir, period).lines)
 
 
-def customer_month_over_month_net(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customers.customer_month_over_month_net(ReportInputs.read(spark, base_dir).customer_months)
+def customer_month_over_month_net(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return customers.customer_month_over_month_net(ReportInputs.read(spark, base_dir, period).customer_months)
 
 
-def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    inputs = ReportInputs.read(spark, base_dir)
+def customer_lifetime_summary(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    inputs = ReportInputs.read(spark, base_dir, period)
     return customers.customer_lifetime_summary(inputs.lines, inputs.customer_months)
 
 
-def customer_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customers.customer_rfm_segments(ReportInputs.read(spark, base_dir).lines)
+def customer_rfm_segments(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return customers.customer_rfm_segments(
+        ReportInputs.read(spark, base_dir, period).lines, reference_day=period.end - dt.timedelta(days=1)
+    )
 
 
-def revenue_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customers.revenue_reconciliation(ReportInputs.read(spark, base_dir).customer_months)
+def revenue_reconciliation(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return customers.revenue_reconciliation(
+        revenue_by_customer(spark, base_dir, period),
+        revenue_monthly_by_customer(spark, base_dir, period),
+        cohort_monthly_revenue(spark, base_dir, period),
+    )
 
 
-def approx_active_buyers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return estimates.approx_active_buyers_by_month(cohorts.customer_active_months(ReportInputs.read(spark, base_dir).paid))
+def approx_active_buyers_by_month(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return estimates.approx_active_buyers_by_month(cohorts.customer_active_months(ReportInputs.read(spark, base_dir, period).paid))
 
 
-def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return estimates.approx_order_value_quantiles(ReportInputs.read(spark, base_dir).lines)
+def approx_order_value_quantiles(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return estimates.approx_order_value_quantiles(ReportInputs.read(spark, base_dir, period).lines)
 
 
-def approx_top_products_by_units(spark: SparkSession, base_dir: str) -> DataFrame:
-    return estimates.top_products_by_units(ReportInputs.read(spark, base_dir).lines)
+def approx_top_products_by_units(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return estimates.top_products_by_units(ReportInputs.read(spark, base_dir, period).lines)
 
 
-def approx_distinct_products_per_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
-    return estimates.approx_distinct_products_per_cohort(ReportInputs.read(spark, base_dir).lines)
+def approx_distinct_products_per_cohort(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return estimates.approx_distinct_products_per_cohort(ReportInputs.read(spark, base_dir, period).lines)
 
 
-def approx_customer_net_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = ReportInputs.read(spark, base_dir).lines
+def approx_customer_net_quantiles(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    lines = ReportInputs.read(spark, base_dir, period).lines
     return estimates.approx_customer_net_quantiles(revenue.revenue_totals(lines, "customer_id"))

@@ -30,7 +30,9 @@ def test_clustered_tables_join_without_shuffle(spark):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = spark.table("orders_by_order").join(spark.table("order_items_by_order"), "order_id")
+        joined = spark.table(loading.clustered_table(base, "orders")).join(
+            spark.table(loading.clustered_table(base, "order_items")), "order_id"
+        )
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan
         assert "Exchange" not in plan
@@ -79,17 +81,26 @@ def test_stopped_run_is_never_published_and_rerun_is_complete(spark):
 
 def test_clustered_layout_replaces_only_its_own_tables(spark):
     base = data_dir("sf0.001")
+    taken = loading.clustered_table(base, "returns")
     loading.clustered_layout(spark, base)
     loading.clustered_layout(spark, base)
-    spark.sql("DROP TABLE IF EXISTS returns_by_order")
-    spark.sql("CREATE TABLE returns_by_order (x INT) USING parquet")
+    spark.sql(f"DROP TABLE IF EXISTS {taken}")
+    spark.sql(f"CREATE TABLE {taken} (x INT) USING parquet")
     try:
         try:
             loading.clustered_layout(spark, base)
             raise AssertionError("a table of another owner was replaced")
         except RuntimeError as error:
             assert "does not belong" in str(error)
-        assert spark.table("returns_by_order").columns == ["x"]
+        assert spark.table(taken).columns == ["x"]
     finally:
-        spark.sql("DROP TABLE returns_by_order")
+        spark.sql(f"DROP TABLE {taken}")
         loading.clustered_layout(spark, base)
+
+
+def test_two_datasets_have_their_own_clustered_tables_with_one_file_per_bucket(spark):
+    for name in ("sf0.001", "odd"):
+        base = data_dir(name)
+        rows = {r.table_name: r.rows_stored for r in loading.clustered_layout(spark, base, buckets=4).collect()}
+        assert rows["orders"] == revenue_reports.stored_orders(spark, base).count()
+        assert len(spark.table(loading.clustered_table(base, "order_items")).inputFiles()) <= 4
