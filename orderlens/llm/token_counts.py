@@ -34,7 +34,10 @@ def byte_characters() -> list[str]:
 
 
 class TokenCounter(Remembered):
-    """The tokens of words, as a tokenizer file (tokenizers' JSON, byte-level BPE) defines them."""
+    """The tokens of words, as a tokenizer file (tokenizers' JSON, byte-level BPE) defines them.
+
+    Characters newer than the tokenizer library's Unicode tables may be split from their neighbours.
+    """
 
     def __init__(self, definition: str):
         spec = json.loads(definition)

@@ -19,6 +19,7 @@ import os
 import re
 import zlib
 from array import array
+from unicodedata import category
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -33,10 +34,15 @@ from orderlens.llm.token_counts import byte_characters
 
 
 class TokenFile:
-    """One file, over any buffer; ``TokenFile.map(path)`` reads only the parts that are used."""
+    """One file, over any buffer; ``TokenFile.map(path)`` reads only the parts that are used.
+
+    An empty table leaves an empty file, which reads as one without documents.
+    """
 
     def __init__(self, data, id_type: str):
-        self.data, self.id_type = data, np.dtype(id_type)
+        self.id_type = np.dtype(id_type)
+        self.data = data if len(data) else bytes(8 + self.id_type.itemsize)
+        data = self.data
         tail = len(data) - self.id_type.itemsize
         self.documents = int(self._longs(tail - 8, 1)[0])
         index = tail - 8 - 16 * self.documents
@@ -45,7 +51,7 @@ class TokenFile:
 
     @classmethod
     def map(cls, path: str, id_type: str) -> TokenFile:
-        return cls(np.memmap(path, np.uint8, "r"), id_type)
+        return cls(np.memmap(path, np.uint8, "r") if os.path.getsize(path) else b"", id_type)
 
     def _longs(self, start: int, count: int) -> np.ndarray:
         return np.frombuffer(self.data, "<i8", count, start)
@@ -86,9 +92,10 @@ class WordEncoder(Remembered):
         self.special = re.compile(b"|".join(special) or b"(?!)")
 
     def find(self, word: bytes) -> bytes:
-        if self.special.search(word):
-            return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.id_type).tobytes()
         plain = word.decode()
+        # Characters that this Unicode version doesn't know may be letters to one pattern engine only.
+        if self.special.search(word) or not plain.isascii() and any(category(c) == "Cn" for c in plain):
+            return np.array(self.tokenizer.encode(plain, add_special_tokens=False).ids, self.id_type).tobytes()
         plain = plain.lower() if plain.isascii() else self.normalizer.normalize_str(plain)
         return b"".join(map(self.parts.__getitem__, self.pattern.findall(plain)))
 
