@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.corpus import packed, read_table, with_columns
-from orderlens.llm.segmenter import Remembered, Segmenter
+from orderlens.llm.segmenter import NEVER, Remembered, Segmenter
 
 MARK = "▁"  # stands for a space, and opens a word
 
@@ -34,7 +34,7 @@ class PieceCodec(Remembered):
             raise ValueError("pieces that span words are not supported")
         self.ids = {names[i]: i for i in plain}
         cost = {names[i]: -self.model.get_score(i) for i in plain}
-        self.segmenter = Segmenter(self.ids, lambda a, b: cost.get(a + b))
+        self.segmenter = Segmenter(self.ids, lambda a, b: cost.get(a + b, NEVER))
         self.byte_ids = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         spelled = dict.fromkeys(range(len(names)), b"") | {i: names[i].replace(MARK, " ").encode() for i in plain}
         spelled |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}

@@ -13,14 +13,16 @@ from collections.abc import Callable, Iterable
 
 import ahocorasick
 
+NEVER = float("inf")
+
 
 class Segmenter:
-    """``rank(a, b)``: how early two neighbours merge, the lower the earlier; None if never.
+    """``rank(a, b)``: how early two neighbours merge, the lower the earlier; ``NEVER`` if they do not.
 
     A character in no piece stands alone.
     """
 
-    def __init__(self, pieces: Iterable[str], rank: Callable[[str, str], float | None]):
+    def __init__(self, pieces: Iterable[str], rank: Callable[[str, str], float]):
         self.rank, self.apart = rank, {}
         self.automaton = ahocorasick.Automaton()
         for piece in pieces:
@@ -29,37 +31,38 @@ class Segmenter:
 
     def merge(self, text: str) -> list[str]:
         """Pair by pair; used on at most two pieces at a time."""
-        parts = list(text)
-        while len(parts) > 1:
-            ranks = [r if (r := self.rank(a, b)) is not None else float("inf") for a, b in zip(parts, parts[1:])]
-            at = min(range(len(ranks)), key=ranks.__getitem__)
-            if ranks[at] == float("inf"):
-                break
+        parts, rank = list(text), self.rank
+        ranks = [rank(a, b) for a, b in zip(parts, parts[1:])]
+        while ranks and (first := min(ranks)) < NEVER:
+            at = ranks.index(first)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank(parts[at - 1], parts[at])
+            if at < len(ranks):
+                ranks[at] = rank(parts[at], parts[at + 1])
         return parts
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging their joined text gives these two pieces; ``left`` is empty at the start."""
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) > 500_000:
-                self.apart.clear()
-            known = self.apart[left, right] = self.merge(left + right) == [piece for piece in (left, right) if piece]
+        if len(self.apart) > 500_000:
+            self.apart.clear()
+        known = self.apart[left, right] = self.merge(left + right) == [piece for piece in (left, right) if piece]
         return known
 
     def last_pieces(self, word: str) -> list[str]:
         """For every prefix of ``word``, from one character on, the last of its pieces."""
         last: list[str | None] = [None] * (len(word) + 1)
-        done = 0
+        last[0], apart = "", self.apart
         for end, piece in self.automaton.iter(word):
-            end += 1
-            while done < end - 1:
-                done += 1
-                last[done] = last[done] or word[done - 1]
-            if last[end] is None:
-                before = end - len(piece)
-                if self._stay_apart(last[before] or "", piece):
-                    last[end] = piece
+            if last[end + 1] is None:
+                before = end + 1 - len(piece)
+                left = last[before]
+                if left is None:  # a character in no piece
+                    left = last[before] = word[before - 1]
+                known = apart.get((left, piece))
+                if known or known is None and self._stay_apart(left, piece):
+                    last[end + 1] = piece
         return [piece or word[i] for i, piece in enumerate(last[1:])]
 
     def pieces(self, word: str) -> list[str]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.corpus import packed, read_table, with_columns
-from orderlens.llm.segmenter import Remembered, Segmenter
+from orderlens.llm.segmenter import NEVER, Remembered, Segmenter
 
 # The words of byte-level BPE: endings after an apostrophe, then letters, digits or signs with the space before them.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -45,7 +45,7 @@ class TokenCounter(Remembered):
             raise ValueError("a byte-level BPE tokenizer without normalizer is needed")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
         order = {pair: at for at, pair in enumerate(merges)}
-        self.segmenter = Segmenter(spec["model"]["vocab"], lambda a, b: order.get((a, b)))
+        self.segmenter = Segmenter(spec["model"]["vocab"], lambda a, b: order.get((a, b), NEVER))
         self.signs = byte_characters()
         special = [regex.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = regex.compile("(" + "|".join(special) + ")") if special else None
