@@ -1,9 +1,8 @@
-"""Exact global rank counts without a global window.
+"""Exact quantile cuts of whole columns without a global sort or window.
 
-A window with no partition moves every row into one task. Here the distinct values are range
-partitioned into slices, each slice is ranked by its own window, and a per-slice offset (one row
-per slice) is added. Ties collapse before any window, so a value shared by a third of all rows is a
-single row of the distinct-value table and cannot unbalance a slice.
+Approximate quantiles with a known rank error bracket each cut; only the few values inside a bracket are
+ranked exactly. Equal values are counted together first, so a value shared by a third of all rows is
+one row there.
 """
 
 from __future__ import annotations
@@ -11,38 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+SKETCH_ACCURACY = 10_000
 
-def add_rank_counts(df: DataFrame, value: str, prefix: str, slices: int | None = None) -> DataFrame:
-    """Add ``{prefix}_below`` and ``{prefix}_above``, the rows of ``df`` with a strictly smaller,
-    respectively strictly greater, ``value``, and ``{prefix}_total``, the rows with any non-NULL
-    value. NULL values get NULL counts.
 
-    ``value`` is compared exactly in its own type (decimals stay decimals).
+def quantile_cuts(df: DataFrame, values: list[str], parts: int) -> dict[str, list]:
+    """Per column the ``parts - 1`` values that split its rows into equal parts.
+
+    The k-th cut is the ``ceil(k * n / parts)``-th smallest value, so a value lies above it exactly when
+    at least ``k / parts`` of all rows are strictly smaller. Columns must be numeric and free of NULL;
+    an empty table has no cuts. ``df`` is read three times and should be a stored table.
     """
-    spark = df.sparkSession
-    if slices is None:
-        slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_rows"))
-    sliced = counts.repartitionByRange(slices, value).withColumn("_slice", F.spark_partition_id())
-    slice_rows = sliced.groupBy("_slice").agg(F.sum("_rows").alias("_slice_rows"))
-    # One row per slice: a single-partition window over a table bounded by ``slices`` rows.
-    slice_offsets = slice_rows.select(
-        "_slice",
-        F.coalesce(
-            F.sum("_slice_rows").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast("long"),
-        ).alias("_offset"),
-        F.sum("_slice_rows").over(Window.partitionBy(F.lit(1))).alias("_total"),
-    )
-    in_slice = Window.partitionBy("_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (
-        sliced.withColumn("_before", F.coalesce(F.sum("_rows").over(in_slice), F.lit(0).cast("long")))
-        .join(F.broadcast(slice_offsets), "_slice")
-        .select(
-            value,
-            (F.col("_offset") + F.col("_before")).alias(f"{prefix}_below"),
-            (F.col("_total") - F.col("_offset") - F.col("_before") - F.col("_rows")).alias(f"{prefix}_above"),
-            F.col("_total").alias(f"{prefix}_total"),
+    steps = range(1, parts)
+    margin = 2 / SKETCH_ACCURACY
+    probes = [min(max(k / parts + side, 0.0), 1.0) for k in steps for side in (-margin, margin)]
+    sketches = [F.percentile_approx(F.col(v).cast("double"), probes, SKETCH_ACCURACY).alias(v) for v in values]
+    found = df.agg(F.count("*").alias("_rows"), *sketches).first()
+    if not found["_rows"]:
+        return {v: [] for v in values}
+
+    brackets = [(v, k, *found[v][2 * k - 2 : 2 * k]) for v in values for k in steps]
+    below = df.agg(*[F.count_if(F.col(v).cast("double") < low).alias(f"b{i}") for i, (v, _, low, _) in enumerate(brackets)]).first()
+    wanted = [-(-k * found["_rows"] // parts) - below[i] for i, (_, k, _, _) in enumerate(brackets)]
+
+    inside = [
+        F.when(
+            F.col(v).cast("double").between(low, high),
+            F.struct(F.lit(i).alias("cut"), F.lit(wanted[i]).alias("wanted"), F.col(v).cast("decimal(38,2)").alias("value")),
         )
-    )
-    return df.join(ranked, value, "left")
+        for i, (v, _, low, high) in enumerate(brackets)
+    ]
+    counted = df.select(F.explode(F.array_compact(F.array(*inside))).alias("c")).groupBy("c.cut", "c.wanted", "c.value").count()
+    up_to = F.sum("count").over(Window.partitionBy("cut").orderBy("value"))
+    cuts = counted.withColumn("up_to", up_to).where("up_to >= wanted").groupBy("cut").agg(F.min("value").alias("value"))
+    exact = {r.cut: r.value for r in cuts.collect()}
+    return {v: [exact[i] for i, b in enumerate(brackets) if b[0] == v] for v in values}

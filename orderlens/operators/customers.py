@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import as_double
-from orderlens.functions.ranking import add_rank_counts
+from orderlens.functions.ranking import quantile_cuts
 from orderlens.operators.cohorts import cohort_activity_exact
 from orderlens.operators.revenue import money_columns, revenue_totals
 
@@ -69,34 +69,38 @@ def customer_lifetime_summary(lines: DataFrame, customer_months: DataFrame) -> D
     )
 
 
-def customer_rfm_segments(lines: DataFrame, reference_day: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+def customer_rfm_measures(lines: DataFrame, reference_day: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Recency, frequency and exact monetary value of each revenue customer."""
+    return lines.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.datediff(F.lit(reference_day), F.max("order_date")).cast("int").alias("recency_days"),
+        F.count_distinct("order_id").alias("frequency"),
+        (F.sum("line_gross_amount") - F.sum("line_returned_amount")).cast("decimal(38,2)").alias("monetary_exact"),
+    )
+
+
+def customer_rfm_segments(measures: DataFrame) -> DataFrame:
     """Recency, frequency and monetary quintile scores (5 best) of each revenue customer.
 
     A score is ``1 + floor(5 * m / n)`` where ``m`` counts customers that are strictly worse on that
-    measure, so equal values always score alike. The counts come from exact distributed ranks, and
-    monetary value is compared as an exact decimal.
+    measure, so equal values always score alike. That is one more than the number of quintile cuts a
+    value exceeds. ``measures`` is read several times and should be a stored table.
     """
-    per_customer = lines.groupBy("customer_id").agg(
-        F.max("order_date").alias("last_order_date"),
-        F.count_distinct("order_id").alias("frequency"),
-        (F.sum("line_gross_amount") - F.sum("line_returned_amount")).alias("monetary_exact"),
-    ).withColumn("recency_days", F.datediff(F.lit(reference_day), F.col("last_order_date")).cast("int"))
-    ranked = add_rank_counts(per_customer, "recency_days", "r")
-    ranked = add_rank_counts(ranked, "frequency", "f")
-    ranked = add_rank_counts(ranked, "monetary_exact", "m")
+    better = measures.withColumn("recent", -F.col("recency_days"))
+    cuts = quantile_cuts(better, ["recent", "frequency", "monetary_exact"], 5)
 
-    def score(worse: str) -> F.Column:
-        return (F.lit(1) + F.floor(F.lit(5) * F.col(worse) / F.col("m_total"))).cast("int")
+    def score(value: str) -> F.Column:
+        return sum((F.when(F.col(value) > F.lit(cut), 1).otherwise(0) for cut in cuts[value]), F.lit(1)).cast("int")
 
-    return ranked.orderBy("customer_id").select(
+    return better.orderBy("customer_id").select(
         "customer_id",
         "last_order_date",
         "recency_days",
         "frequency",
         as_double(F.col("monetary_exact")).alias("monetary"),
-        score("r_above").alias("r_score"),
-        score("f_below").alias("f_score"),
-        score("m_below").alias("m_score"),
+        score("recent").alias("r_score"),
+        score("frequency").alias("f_score"),
+        score("monetary_exact").alias("m_score"),
     )
 
 

@@ -37,18 +37,27 @@ def returns_agg(returns: DataFrame) -> DataFrame:
 
 
 def value_merged_lines(paid: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
-    """Join paid orders to their merged lines and matched returns and value each line exactly.
+    """Merge the lines and returns of paid orders per order and product and value each pair exactly.
 
-    Returns of a pair the order never held find no merged line and are ignored; a NULL price values
-    the line at 0. Keeps the merged quantity, price and matched returned quantity for product
-    reports, and every column of ``paid``.
+    ``paid`` holds one row per order; all its columns are kept, as are the merged quantity, price and
+    returned quantity for product reports. Returns of a pair the order never held are ignored; a NULL
+    price values the line at 0.
+
+    Lines and returns go through the join with the orders together. The join already places all rows of
+    an order side by side, so merging them afterwards needs no further shuffle of the lines.
     """
+    sold = items.select(*KEY, F.coalesce("qty", F.lit(0).cast("long")).alias("qty"), "unit_price")
+    recorded = sold.unionByName(returns.select(*KEY, "returned_qty"), allowMissingColumns=True)
     price = F.coalesce(F.col("unit_price"), F.lit(0).cast(MONEY))
-    returned = F.coalesce(F.col("returned_qty"), F.lit(0).cast("long"))
     return (
-        paid.join(order_items_agg(items), "order_id")
-        .join(returns_agg(returns), KEY, "left")
-        .withColumn("returned_qty", returned)
+        recorded.join(paid, "order_id")
+        .groupBy(*paid.columns, "product_id")
+        .agg(
+            F.sum("qty").alias("qty"),
+            F.max("unit_price").alias("unit_price"),
+            F.coalesce(F.sum("returned_qty"), F.lit(0).cast("long")).alias("returned_qty"),
+        )
+        .where(F.col("qty").isNotNull())  # only returns have no quantity sold
         .withColumn("line_gross_amount", F.col("qty") * price)
         .withColumn("line_returned_amount", F.col("returned_qty") * price)
     )

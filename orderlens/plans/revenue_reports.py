@@ -1,7 +1,7 @@
 """Revenue and cohort report jobs over the raw feed in ``base_dir``.
 
 Each function takes ``(spark, base_dir)`` and returns a lazy DataFrame; nothing runs until the
-caller acts on it.
+caller acts on it, except that the customer scores store their measures first.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.functions.expressions import DEFAULT_PERIOD, ReportPeriod
 from orderlens.operators import cohorts, customers, estimates, revenue
 from orderlens.plans.inputs import ReportInputs
+from orderlens.plans.storage import TableStore, new_version
 
 
 def stored_customers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,9 +160,11 @@ def customer_lifetime_summary(spark: SparkSession, base_dir: str, period: Report
 
 
 def customer_rfm_segments(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    return customers.customer_rfm_segments(
-        ReportInputs.read(spark, base_dir, period).lines, reference_day=period.end - dt.timedelta(days=1)
-    )
+    """Stores the customers' measures first, since finding the score cuts reads them several times."""
+    lines = ReportInputs.read(spark, base_dir, period).lines
+    store = TableStore.for_dataset(spark, base_dir, f"rfm/{new_version()}")
+    store.write("measures", customers.customer_rfm_measures(lines, period.end - dt.timedelta(days=1)))
+    return customers.customer_rfm_segments(store.read("measures"))
 
 
 def revenue_reconciliation(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:

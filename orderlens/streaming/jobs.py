@@ -164,9 +164,10 @@ def late_order_arrivals(
 def streaming_order_first_arrival(
     spark: SparkSession, base_dir: str, max_files: int | None = None, sources: dict[str, FeedSource] | None = None
 ) -> DataFrame:
-    """The stored orders table built while order rows stream in: each order id appended once."""
+    """The stored orders table built while order rows stream in: each order id is appended once, and
+    again only if a file read later holds an earlier arrival of it, which then counts."""
     headers = _stream(spark, sources or snapshot_sources(base_dir), "order_headers", max_files)
-    first = _file_sink_job(spark, base_dir, "first_arrival", monitors.first_arrivals(headers))
+    first = _aggregate_job(spark, base_dir, "first_arrival", monitors.first_arrivals(headers), ["order_id"])
     return first.select("order_id", "customer_id", "order_date", "status").orderBy("order_id")
 
 

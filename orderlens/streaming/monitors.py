@@ -3,20 +3,14 @@
 Each function is an ordinary DataFrame function: inside a streaming query it runs on a streaming
 DataFrame (aggregations keep their running state in Spark's state store), and on a static
 DataFrame it gives the same answer in one pass, which is how the tests recount a whole table.
-All aggregations are built-in, so they run inside whole-stage code generation with partial
-aggregation before the shuffle; only :func:`first_arrivals` calls Python, once per order id and
-micro-batch, with Arrow batches.
+All aggregations are built-in, so they run inside the JVM with partial aggregation before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlens.functions.expressions import MICROS_PER_DAY, utc_date, utc_midnight_micros
 from orderlens.operators.base_tables import valid_order_rows
@@ -102,51 +96,22 @@ def sale_and_return_totals(order_lines: DataFrame, return_lines: DataFrame) -> D
     )
 
 
-FIRST_ARRIVAL = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("order_date", T.DateType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
-_ARRIVAL_ORDER = ["loaded_at", "customer_id", "order_date", "status"]
-
-
 def first_arrivals(order_headers: DataFrame) -> DataFrame:
-    """Streaming: the first valid arrival of each order id, emitted once, in append mode.
+    """The first valid arrival of each order id: the earliest ``loaded_at``, ties going to the lowest
+    customer id, then order date, then status.
 
-    The state store keeps one flag per order id that has been emitted. Within a micro-batch the
-    earliest ``loaded_at`` wins, ties going to the lowest customer id, then order date, then status.
+    In a streaming query a micro-batch emits only the orders whose first arrival is new or has changed.
+    The state keeps, with each winner, the time of the micro-batch that brought it; later copies of the
+    same row lose to it and emit nothing.
     """
-    columns = FIRST_ARRIVAL.fieldNames()
-    arrival_order = list(_ARRIVAL_ORDER)
-
-    # Defined here so that Spark ships the function itself to the Python workers, which need not
-    # have this package installed.
-    def emit_first_arrival(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        parts = list(batches)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(arrival_order, kind="stable")
-        state.update((True,))
-        yield rows.head(1)[columns]
-
+    winner = F.min(F.struct("loaded_at", "customer_id", "order_date", "status", "seen_at"))
     return (
         valid_order_rows(order_headers)
-        .select(*columns, "loaded_at")
+        .withColumn("seen_at", F.current_timestamp())
         .groupBy("order_id")
-        .applyInPandasWithState(
-            emit_first_arrival,
-            outputStructType=FIRST_ARRIVAL,
-            stateStructType="emitted boolean",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+        .agg(winner.alias("w"))
+        .where(F.col("w.seen_at") == F.current_timestamp())
+        .select("order_id", "w.customer_id", "w.order_date", "w.status")
     )
 
 

@@ -1,6 +1,7 @@
 """Physical plans stay JVM-side and pushed down; results keep their invariants."""
 
 import math
+from bisect import bisect_left
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,32 @@ def test_paid_orders_push_the_period_into_the_scan(spark):
     assert "PushedFilters" in scan and "order_date" in scan.split("PushedFilters:")[1]
 
 
+def test_valuing_lines_shuffles_them_once(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = _plan(revenue_reports.line_amounts(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set(setting, before)
+    # One exchange for the order records, one for lines and returns together.
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_customer_scores_equal_direct_counts(spark, reuse):
+    setting = "spark.sql.exchange.reuse"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, reuse)
+    try:
+        rows = revenue_reports.customer_rfm_segments(spark, data_dir("sf0.01")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    for value, score, sign in (("recency_days", "r_score", -1), ("frequency", "f_score", 1), ("monetary", "m_score", 1)):
+        ordered = sorted(sign * r[value] for r in rows)
+        assert all(r[score] == 1 + 5 * bisect_left(ordered, sign * r[value]) // len(rows) for r in rows), score
+
+
 @pytest.fixture(scope="module")
 def sf001_inputs(spark):
     return ReportInputs.read(spark, data_dir("sf0.01"))

@@ -1,6 +1,7 @@
 """Streaming jobs: once every row is read, each equals its batch definition over the whole tables,
 however the rows are split into files and micro-batches, and across stops and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from orderlens.plans import loading_sql
 from orderlens.plans.storage import new_version, work_root
 from orderlens.sources.raw import read_table
-from orderlens.streaming import jobs, monitor_sql
+from orderlens.streaming import jobs, monitor_sql, monitors
+from orderlens.streaming.feeds import feed_stream
 from orderlens.streaming.jobs import CsvIngest, StreamingRevenue, drop_folder_sources
 from tests.support import assert_matches_sql, data_dir, duck_rows
 
@@ -67,6 +69,29 @@ def test_multi_batch_feeds_match_sql(spark):
         assert_matches_sql(job(spark, base, max_files=1, sources=sources), base, sql, f"{job.__name__} in batches")
 
 
+def test_first_arrival_wins_in_any_file_order_and_repeats_add_no_row(spark):
+    # Made-up arrivals: the later file holds earlier arrivals, a tie and a repeat of a row read before.
+    def at(day, customer, status="paid", order=1):
+        return order, customer, dt.date(2024, 1, 1), status, dt.datetime(2024, 1, day)
+
+    drops = [
+        [at(5, 7), at(2, 9, order=2), at(1, 1, "lost", order=2)],
+        [at(3, 8), at(3, 6), at(2, 9, order=2)],
+        [at(3, 6), at(9, 1), at(4, 4, order=3)],
+    ]
+    folder = tempfile.mkdtemp(prefix="orderlens-arrivals-")
+    schema = "order_id long, customer_id long, order_date date, status string, loaded_at timestamp"
+    headers = feed_stream(spark, folder, "order_headers", "*.parquet", 1)
+    first = monitors.first_arrivals(headers)
+    table = jobs.UpdatedAggregate(spark, f"{work_root(spark)}/test-arrivals/{new_version()}", ["order_id"], first.schema)
+    for rows in drops:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        table.run(first)
+    assert sorted((r.order_id, r.customer_id) for r in table.read().collect()) == [(1, 6), (2, 9), (3, 4)]
+    appended = [(r.batch_id, r.order_id, r.customer_id) for r in table.log.read().collect()]
+    assert sorted(appended) == [(0, 1, 7), (0, 2, 9), (1, 1, 6), (2, 3, 4)]
+
+
 def test_revenue_stream_survives_stops_in_any_batch(spark):
     base = data_dir("odd")
     sources = drop_folder_sources(_drop_folders(spark, base, 4))
