@@ -4,46 +4,73 @@ Every check returns rows of the issue-log schema (``orderlens.schemas.ISSUES``).
 filters the data it reports on and never fixes it; one defect can raise several issues, and
 identical issue rows are all kept.
 
-Scale notes. Checks D1, D3 and D10 (duplicate keys, inconsistent prices, returns above sales) read
-one shared per-(order, product) aggregate, and the four row-level checks run as one scan that emits
-an array of findings per row; inside the issue-log plan Spark therefore reuses one exchange instead
-of repeating it. Anti-joins pre-aggregate the side whose rows are not reported (distinct order or
-customer ids), which also absorbs hot keys such as a shared guest account map-side.
+Each check can run alone. The issue log does not repeat them: it looks up the order of every line and
+return with one shuffle by order id, and judges the rows where they then lie. Only the search for paid
+orders without lines reads the order lines again, and of those only the order ids.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import float_text
 from orderlens.schemas import ISSUE_COLUMNS, KEY
 
 
-
 def _no_id() -> Column:
     return F.lit(None).cast("long")
 
 
-def _issues(
-    df: DataFrame,
-    issue_type: str,
-    severity: str,
-    table_name: str,
-    detail: Column,
-    order_id: Column | None = None,
-    customer_id: Column | None = None,
-    product_id: Column | None = None,
-) -> DataFrame:
+def _text(*parts: str | Column) -> Column:
+    return F.concat(*[F.lit(part) if isinstance(part, str) else part.cast("string") for part in parts])
+
+
+def _kinds() -> dict[str, tuple[str, str, Column]]:
+    """Severity, table and text of each type of issue; texts read the columns that the checks count."""
+    sold = F.coalesce(F.col("sold_qty"), F.lit(0).cast("long"))
+    return {
+        "DUPLICATE_ORDER_ITEM_KEY": (
+            "HIGH",
+            "order_items",
+            _text("Duplicate (order_id, product_id) rows in order_items. cnt=", F.col("item_rows")),
+        ),
+        "EXACT_DUPLICATE_ORDER_ITEM_ROW": ("MEDIUM", "order_items", _text("Exact duplicate rows. cnt=", F.col("n"))),
+        "INCONSISTENT_UNIT_PRICE": (
+            "HIGH",
+            "order_items",
+            _text("Different unit_price values for same key. distinct_prices=", F.col("distinct_prices")),
+        ),
+        "NULL_QTY": ("HIGH", "order_items", _text("qty is NULL")),
+        "NULL_UNIT_PRICE": ("HIGH", "order_items", _text("unit_price is NULL")),
+        "NON_POSITIVE_QTY": ("MEDIUM", "order_items", _text("qty <= 0. qty=", F.col("qty"))),
+        "NON_POSITIVE_UNIT_PRICE": (
+            "MEDIUM",
+            "order_items",
+            _text("unit_price <= 0. unit_price=", float_text(F.col("unit_price"))),
+        ),
+        "ORPHAN_ORDER_ITEMS_ORDER": ("HIGH", "order_items", _text("order_items.order_id not found in orders")),
+        "ORPHAN_RETURNS_ORDER": ("HIGH", "returns", _text("returns.order_id not found in orders")),
+        "RETURN_EXCEEDS_SOLD_QTY": (
+            "HIGH",
+            "returns",
+            _text("returned_qty=", F.col("returned_qty"), " > sold_qty=", sold),
+        ),
+        "PAID_ORDER_WITHOUT_ITEMS": ("MEDIUM", "orders", _text("Paid order has no order_items rows")),
+        "CUSTOMER_WITHOUT_ORDERS": ("LOW", "customers", _text("Customer has no orders")),
+    }
+
+
+def _issues(df: DataFrame, issue_type: str, *ids: str) -> DataFrame:
+    """An issue for every row of ``df``, with those of its id columns that ``ids`` names."""
+    severity, table_name, detail = _kinds()[issue_type]
     return df.select(
         F.lit(issue_type).alias("issue_type"),
         F.lit(severity).alias("severity"),
         F.lit(table_name).alias("table_name"),
-        (order_id if order_id is not None else _no_id()).cast("long").alias("order_id"),
-        (customer_id if customer_id is not None else _no_id()).cast("long").alias("customer_id"),
-        (product_id if product_id is not None else _no_id()).cast("long").alias("product_id"),
+        *[(F.col(name) if name in ids else _no_id()).alias(name) for name in ("order_id", "customer_id", "product_id")],
         detail.alias("issue_detail"),
     )
 
@@ -57,85 +84,32 @@ def item_key_stats(items: DataFrame) -> DataFrame:
     )
 
 
-def dq_duplicate_item_key(items: DataFrame, key_stats: DataFrame | None = None) -> DataFrame:
-    stats = key_stats if key_stats is not None else item_key_stats(items)
-    dup = stats.where(F.col("item_rows") > 1)
-    return _issues(
-        dup,
-        "DUPLICATE_ORDER_ITEM_KEY",
-        "HIGH",
-        "order_items",
-        F.concat(F.lit("Duplicate (order_id, product_id) rows in order_items. cnt="), F.col("item_rows").cast("string")),
-        order_id=F.col("order_id"),
-        product_id=F.col("product_id"),
-    )
+def dq_duplicate_item_key(items: DataFrame) -> DataFrame:
+    return _issues(item_key_stats(items).where("item_rows > 1"), "DUPLICATE_ORDER_ITEM_KEY", *KEY)
 
 
 def dq_exact_duplicate_item(items: DataFrame) -> DataFrame:
     """Groups of rows equal in order, product, quantity and price (NULL equal to NULL)."""
-    groups = items.groupBy(*KEY, "qty", "unit_price").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    return _issues(
-        groups,
-        "EXACT_DUPLICATE_ORDER_ITEM_ROW",
-        "MEDIUM",
-        "order_items",
-        F.concat(F.lit("Exact duplicate rows. cnt="), F.col("n").cast("string")),
-        order_id=F.col("order_id"),
-        product_id=F.col("product_id"),
-    )
+    groups = items.groupBy(*KEY, "qty", "unit_price").agg(F.count("*").alias("n"))
+    return _issues(groups.where("n > 1"), "EXACT_DUPLICATE_ORDER_ITEM_ROW", *KEY)
 
 
-def dq_inconsistent_unit_price(items: DataFrame, key_stats: DataFrame | None = None) -> DataFrame:
-    stats = key_stats if key_stats is not None else item_key_stats(items)
-    bad = stats.where(F.col("distinct_prices") > 1)
-    return _issues(
-        bad,
-        "INCONSISTENT_UNIT_PRICE",
-        "HIGH",
-        "order_items",
-        F.concat(
-            F.lit("Different unit_price values for same key. distinct_prices="),
-            F.col("distinct_prices").cast("string"),
-        ),
-        order_id=F.col("order_id"),
-        product_id=F.col("product_id"),
-    )
+def dq_inconsistent_unit_price(items: DataFrame) -> DataFrame:
+    return _issues(item_key_stats(items).where("distinct_prices > 1"), "INCONSISTENT_UNIT_PRICE", *KEY)
 
 
-# Row-level checks on order items: (issue_type, severity, condition, detail).
-def _row_checks() -> list[tuple[str, str, Column, Column]]:
-    qty, price = F.col("qty"), F.col("unit_price")
-    return [
-        ("NULL_QTY", "HIGH", qty.isNull(), F.lit("qty is NULL")),
-        ("NULL_UNIT_PRICE", "HIGH", price.isNull(), F.lit("unit_price is NULL")),
-        (
-            "NON_POSITIVE_QTY",
-            "MEDIUM",
-            qty.isNotNull() & (qty <= 0),
-            F.concat(F.lit("qty <= 0. qty="), qty.cast("string")),
-        ),
-        (
-            "NON_POSITIVE_UNIT_PRICE",
-            "MEDIUM",
-            price.isNotNull() & (price <= 0),
-            F.concat(F.lit("unit_price <= 0. unit_price="), float_text(price)),
-        ),
-    ]
+def _row_checks() -> dict[str, Column]:
+    """The issues that a single order item can have by itself."""
+    return {
+        "NULL_QTY": F.col("qty").isNull(),
+        "NULL_UNIT_PRICE": F.col("unit_price").isNull(),
+        "NON_POSITIVE_QTY": F.col("qty") <= 0,
+        "NON_POSITIVE_UNIT_PRICE": F.col("unit_price") <= 0,
+    }
 
 
 def _row_check(items: DataFrame, issue_type: str) -> DataFrame:
-    for kind, severity, condition, detail in _row_checks():
-        if kind == issue_type:
-            return _issues(
-                items.where(condition),
-                kind,
-                severity,
-                "order_items",
-                detail,
-                order_id=F.col("order_id"),
-                product_id=F.col("product_id"),
-            )
-    raise ValueError(issue_type)
+    return _issues(items.where(_row_checks()[issue_type]), issue_type, *KEY)
 
 
 def dq_null_qty(items: DataFrame) -> DataFrame:
@@ -154,68 +128,45 @@ def dq_non_positive_unit_price(items: DataFrame) -> DataFrame:
     return _row_check(items, "NON_POSITIVE_UNIT_PRICE")
 
 
+def _findings(checks: dict[str, Column], **more: dict[str, Column]) -> Column:
+    """One element for each check that holds on a row; ``more`` adds fields, given by type of issue."""
+    kinds = _kinds()
+    found = []
+    for issue_type, condition in checks.items():
+        severity, table_name, detail = kinds[issue_type]
+        fields = {"issue_type": F.lit(issue_type), "severity": F.lit(severity), "table_name": F.lit(table_name), "issue_detail": detail}
+        fields |= {name: values[issue_type] for name, values in more.items()}
+        found.append(F.when(condition, F.struct(*[value.alias(name) for name, value in fields.items()])))
+    return F.explode(F.array_compact(F.array(*found)))
+
+
 def row_level_item_issues(items: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """All four row-level item checks in one scan: each row emits an array of its findings.
 
     Columns named in ``carry`` (such as the arrival time) are kept after the issue columns.
     """
-    findings = F.array_compact(
-        F.array(
-            *[
-                F.when(
-                    condition,
-                    F.struct(
-                        F.lit(kind).alias("issue_type"),
-                        F.lit(severity).alias("severity"),
-                        detail.alias("issue_detail"),
-                    ),
-                )
-                for kind, severity, condition, detail in _row_checks()
-            ]
-        )
-    )
-    exploded = items.select("order_id", "product_id", *carry, F.explode(findings).alias("f"))
-    return exploded.select(
-        F.col("f.issue_type").alias("issue_type"),
-        F.col("f.severity").alias("severity"),
-        F.lit("order_items").alias("table_name"),
-        "order_id",
-        _no_id().alias("customer_id"),
-        "product_id",
-        F.col("f.issue_detail").alias("issue_detail"),
-        *carry,
-    )
+    found = items.select(*KEY, *carry, _findings(_row_checks()).alias("f"))
+    return found.select("f.*", *KEY, _no_id().alias("customer_id"), *carry).select(*ISSUE_COLUMNS, *carry)
 
 
 def dq_orphan_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     orphans = items.select("order_id").join(orders.select("order_id"), "order_id", "left_anti")
-    return _issues(
-        orphans,
-        "ORPHAN_ORDER_ITEMS_ORDER",
-        "HIGH",
-        "order_items",
-        F.lit("order_items.order_id not found in orders"),
-        order_id=F.col("order_id"),
-    )
+    return _issues(orphans, "ORPHAN_ORDER_ITEMS_ORDER", "order_id")
 
 
 def dq_orphan_returns(returns: DataFrame, orders: DataFrame) -> DataFrame:
     orphans = returns.select("order_id").join(orders.select("order_id"), "order_id", "left_anti")
-    return _issues(
-        orphans,
-        "ORPHAN_RETURNS_ORDER",
-        "HIGH",
-        "returns",
-        F.lit("returns.order_id not found in orders"),
-        order_id=F.col("order_id"),
-    )
+    return _issues(orphans, "ORPHAN_RETURNS_ORDER", "order_id")
 
 
-def dq_return_exceeds_sold(returns: DataFrame, items: DataFrame, key_stats: DataFrame | None = None) -> DataFrame:
+def dq_return_exceeds_sold(returns: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs whose total returned quantity exceeds the total sold; never sold counts as 0."""
-    stats = key_stats if key_stats is not None else item_key_stats(items)
     returned = returns.groupBy(*KEY).agg(F.sum("returned_qty").alias("returned_qty"))
-    return return_exceeds_sold_issues(returned.join(stats.select(*KEY, "sold_qty"), KEY, "left"))
+    return return_exceeds_sold_issues(returned.join(item_key_stats(items).select(*KEY, "sold_qty"), KEY, "left"))
+
+
+def _over_returned() -> Column:
+    return F.col("returned_qty") > F.coalesce(F.col("sold_qty"), F.lit(0))
 
 
 def return_exceeds_sold_issues(totals: DataFrame) -> DataFrame:
@@ -224,62 +175,71 @@ def return_exceeds_sold_issues(totals: DataFrame) -> DataFrame:
     A NULL ``sold_qty`` (never sold) counts as 0; a NULL ``returned_qty`` (no counted return) never
     raises a finding.
     """
-    sold = F.coalesce(F.col("sold_qty"), F.lit(0).cast("long"))
-    over = totals.where(F.col("returned_qty") > sold)
-    return _issues(
-        over,
-        "RETURN_EXCEEDS_SOLD_QTY",
-        "HIGH",
-        "returns",
-        F.concat(
-            F.lit("returned_qty="),
-            F.col("returned_qty").cast("string"),
-            F.lit(" > sold_qty="),
-            sold.cast("string"),
-        ),
-        order_id=F.col("order_id"),
-        product_id=F.col("product_id"),
-    )
+    return _issues(totals.where(_over_returned()), "RETURN_EXCEEDS_SOLD_QTY", *KEY)
 
 
 def dq_paid_order_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     ordered = items.select("order_id").distinct()
     lonely = orders.where(F.col("status") == "paid").join(ordered, "order_id", "left_anti")
-    return _issues(
-        lonely,
-        "PAID_ORDER_WITHOUT_ITEMS",
-        "MEDIUM",
-        "orders",
-        F.lit("Paid order has no order_items rows"),
-        order_id=F.col("order_id"),
-        customer_id=F.col("customer_id"),
-    )
+    return _issues(lonely, "PAID_ORDER_WITHOUT_ITEMS", "order_id", "customer_id")
 
 
 def dq_customer_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     buyers = orders.select("customer_id").distinct()
     idle = customers.join(buyers, "customer_id", "left_anti")
-    return _issues(
-        idle,
-        "CUSTOMER_WITHOUT_ORDERS",
-        "LOW",
-        "customers",
-        F.lit("Customer has no orders"),
-        customer_id=F.col("customer_id"),
+    return _issues(idle, "CUSTOMER_WITHOUT_ORDERS", "customer_id")
+
+
+def line_and_return_issues(orders: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
+    """The issues of all ten checks on order items and returns, from one shuffle by order id.
+
+    Equal rows are counted together after the shuffle. Windows over an order's product add up its rows;
+    the product's first row reports what concerns the product as a whole.
+    """
+    rows = items.select(*KEY, "qty", "unit_price", F.lit(None).cast("long").alias("back"), F.lit(True).alias("is_item"))
+    rows = rows.unionByName(
+        returns.select(*KEY, F.col("returned_qty").alias("back"), F.lit(False).alias("is_item")), allowMissingColumns=True
+    )
+    placed = rows.join(orders.select("order_id", F.lit(True).alias("placed")), "order_id", "left")
+    values = placed.groupBy(*KEY, "is_item", "qty", "unit_price", "placed").agg(F.count("*").alias("n"), F.sum("back").alias("back"))
+    product = Window.partitionBy(*KEY)
+    in_order = product.orderBy("is_item", "unit_price", "qty")
+    price = F.col("unit_price")
+    totals = values.select(
+        "*",
+        (F.row_number().over(in_order) == 1).alias("is_first"),
+        (price.isNotNull() & ~price.eqNullSafe(F.lag(price).over(in_order))).cast("long").alias("new_price"),
+    ).select(
+        "*",
+        F.sum(F.when(F.col("is_item"), F.col("n"))).over(product).alias("item_rows"),
+        F.sum(F.coalesce(F.col("qty"), F.lit(0)) * F.col("n")).over(product).alias("sold_qty"),
+        F.sum("back").over(product).alias("returned_qty"),
+        F.sum("new_price").over(product).alias("distinct_prices"),
     )
+    orphan = F.col("placed").isNull()
+    each_row = {name: F.col("is_item") & check for name, check in _row_checks().items()}
+    each_order_row = {"ORPHAN_ORDER_ITEMS_ORDER": F.col("is_item") & orphan, "ORPHAN_RETURNS_ORDER": ~F.col("is_item") & orphan}
+    once = {
+        "EXACT_DUPLICATE_ORDER_ITEM_ROW": F.col("is_item") & (F.col("n") > 1),
+        "DUPLICATE_ORDER_ITEM_KEY": F.col("is_first") & (F.col("item_rows") > 1),
+        "INCONSISTENT_UNIT_PRICE": F.col("is_first") & (F.col("distinct_prices") > 1),
+        "RETURN_EXCEEDS_SOLD_QTY": F.col("is_first") & _over_returned(),
+    }
+    copies = dict.fromkeys(each_row | each_order_row, F.col("n")) | dict.fromkeys(once, F.lit(1).cast("long"))
+    product_id = dict.fromkeys(each_row | once, F.col("product_id")) | dict.fromkeys(each_order_row, _no_id())
+    checks = each_row | each_order_row | once
+    # Few rows have an issue, so texts are only put together for those.
+    bad = totals.where(reduce(Column.__or__, [F.coalesce(check, F.lit(False)) for check in checks.values()]))
+    found = bad.select("order_id", _findings(checks, copies=copies, product_id=product_id).alias("f"))
+    return found.select(
+        "order_id", _no_id().alias("customer_id"), "f.*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("f.copies")))
+    ).select(*ISSUE_COLUMNS)
 
 
 def dq_issues(customers: DataFrame, orders: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
     """The whole issue log: the bag union of all twelve checks."""
-    stats = item_key_stats(items)
     parts = [
-        dq_duplicate_item_key(items, stats),
-        dq_exact_duplicate_item(items),
-        dq_inconsistent_unit_price(items, stats),
-        row_level_item_issues(items),
-        dq_orphan_items(items, orders),
-        dq_orphan_returns(returns, orders),
-        dq_return_exceeds_sold(returns, items, stats),
+        line_and_return_issues(orders, items, returns),
         dq_paid_order_without_items(orders, items),
         dq_customer_without_orders(customers, orders),
     ]

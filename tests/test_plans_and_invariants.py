@@ -138,3 +138,14 @@ def test_repartitioned_input_changes_nothing(spark):
         spark_rows(cohorts.cohort_monthly_revenue(ReportInputs(raw).customer_months)),
         "cohorts",
     )
+
+
+def test_issue_log_shuffles_order_lines_once(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = audit.issue_log(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("order_lines.parquet") <= 2
+    assert plan.count("Exchange hashpartitioning") <= 7
