@@ -6,6 +6,8 @@ in :mod:`orderlens.plans.history_jobs`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,16 +91,21 @@ def month_close_micros(date_col: Column) -> Column:
     return utc_midnight_micros(close_day)
 
 
-def net_at_month_close(raw: RawTables, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """Net revenue per order month as it stood at that month's close, in one pass.
+def month_end_micros(date_col: Column) -> Column:
+    """00:00 UTC on the first day of the month after the date's month, in epoch microseconds."""
+    return utc_midnight_micros(F.add_months(F.trunc(date_col, "month"), 1))
+
+
+def lines_known_by(raw: RawTables, cut: Callable[[Column], Column], period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Valued lines of paid orders as they stood at a time that depends on the order's month, in one pass.
 
-    The snapshot at a close keeps the rows that arrived before it. The stored order of a snapshot
+    ``cut`` turns the order date into that time; the snapshot keeps the rows that arrived before it. The stored order of a snapshot
     is the overall first valid arrival if that arrived before the cut, else the order is absent;
     and every order belongs to exactly one month. So each order, its lines and its returns are cut
-    at the close of the order's own month, and all months come out of a single join and
+    at the time for the order's own month, and all months come out of a single join and
     aggregation instead of one full recomputation per month.
     """
-    orders = first_valid_orders(raw.order_headers).withColumn("_close", month_close_micros(F.col("order_date")))
+    orders = first_valid_orders(raw.order_headers).withColumn("_close", cut(F.col("order_date")))
     paid = orders.where(
         (F.col("status") == "paid")
         & period.contains(F.col("order_date"))
@@ -109,11 +116,16 @@ def net_at_month_close(raw: RawTables, period: ReportPeriod = DEFAULT_PERIOD) ->
     def before_close(df: DataFrame) -> DataFrame:
         return df.join(cuts, "order_id").where(F.unix_micros("loaded_at") < F.col("_close")).drop("_close")
 
-    lines = value_merged_lines(
+    return value_merged_lines(
         paid.drop("_close"),
         order_items(before_close(raw.order_lines)),
         stored_returns(before_close(raw.return_lines)),
     ).withColumn("year_month", year_month(F.col("order_date")))
+
+
+def net_at_month_close(raw: RawTables, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Net revenue per order month as it stood at that month's close."""
+    lines = lines_known_by(raw, month_close_micros, period)
     return customer_month_totals(lines).groupBy("year_month").agg(F.sum("net").alias("net"))
 
 

@@ -132,10 +132,17 @@ def with_return_encodings(lines: DataFrame, weight: float = 20.0) -> DataFrame:
     return out
 
 
-def customer_month_features(paid_lines: DataFrame, split: TimeSplit = PURCHASE_SPLIT) -> DataFrame:
+def customer_month_features(known_lines: DataFrame, paid_lines: DataFrame, split: TimeSplit = PURCHASE_SPLIT) -> DataFrame:
     """One row per customer and month with a paid order that has lines, with label
-    ``bought_next_month`` and features from that customer's history up to the month."""
-    months = paid_lines.groupBy("customer_id", "year_month").agg(
+    ``bought_next_month`` and features from that customer's history up to the month.
+
+    Features read ``known_lines``, each month's lines as they stood when the month ended, so a model
+    never learns from what arrives after the prediction is due. The label reads all ``paid_lines``.
+    """
+    next_month = paid_lines.select(
+        "customer_id", (month_index(F.col("year_month")) - 1).alias("m"), F.lit(1.0).alias("bought_next_month")
+    ).distinct()
+    months = known_lines.groupBy("customer_id", "year_month").agg(
         F.count_distinct("order_id").alias("orders"),
         F.sum("line_gross_amount").alias("gross"),
         F.sum("line_returned_amount").alias("returned"),
@@ -144,11 +151,11 @@ def customer_month_features(paid_lines: DataFrame, split: TimeSplit = PURCHASE_S
     so_far = history.rowsBetween(Window.unboundedPreceding, 0)
     recent = Window.partitionBy("customer_id").orderBy("m").rangeBetween(-2, 0)
     staged = months.withColumn("m", month_index(F.col("year_month")))
-    return staged.select(
+    features = staged.select(
         "customer_id",
         "year_month",
+        "m",
         split.role(F.to_date(F.concat(F.col("year_month"), F.lit("-01")))).alias("role"),
-        (F.lead("m").over(history) == F.col("m") + 1).cast("double").alias("bought_next_month"),
         (F.col("m") - F.min("m").over(history)).cast("double").alias("months_since_first"),
         F.log1p(F.count("*").over(so_far).cast("double")).alias("log_active_months"),
         F.log1p(F.sum("orders").over(so_far).cast("double")).alias("log_orders_so_far"),
@@ -157,7 +164,8 @@ def customer_month_features(paid_lines: DataFrame, split: TimeSplit = PURCHASE_S
         F.log1p(F.col("orders").cast("double")).alias("log_orders"),
         _log1p_pos(F.col("gross")).alias("log_gross"),
         (F.col("returned") / F.greatest(F.col("gross"), F.lit(1).cast(MONEY))).cast("double").alias("return_share"),
-    ).withColumn("bought_next_month", F.coalesce(F.col("bought_next_month"), F.lit(0.0)))
+    )
+    return features.join(next_month, ["customer_id", "m"], "left").drop("m").fillna(0.0, ["bought_next_month"])
 
 
 PURCHASE_FEATURES = [

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import ReportPeriod
-from orderlens.operators import propensity
+from orderlens.operators import history, propensity
 from orderlens.plans.inputs import ReportInputs
 from orderlens.plans.storage import TableStore, new_version
 
@@ -46,8 +46,10 @@ def return_propensity_model(
 def next_month_purchase_features(
     spark: SparkSession, base_dir: str, split: propensity.TimeSplit = propensity.PURCHASE_SPLIT
 ) -> DataFrame:
-    lines = ReportInputs.read(spark, base_dir, ReportPeriod(split.train_start, (split.test_end + dt.timedelta(days=31)).replace(day=1))).lines
-    return _stored(spark, base_dir, "next_month_purchase", propensity.customer_month_features(lines, split))
+    period = ReportPeriod(split.train_start, (split.test_end + dt.timedelta(days=31)).replace(day=1))
+    inputs = ReportInputs.read(spark, base_dir, period)
+    known = history.lines_known_by(inputs.raw, history.month_end_micros, period)
+    return _stored(spark, base_dir, "next_month_purchase", propensity.customer_month_features(known, inputs.lines, split))
 
 
 def next_month_purchase_model(

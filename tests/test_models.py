@@ -6,8 +6,11 @@ import math
 
 from pyspark.sql import functions as F
 
-from orderlens.operators import propensity
+from orderlens.operators import history, propensity
+from orderlens.functions.expressions import ReportPeriod
 from orderlens.plans import model_jobs
+from orderlens.plans.inputs import ReportInputs
+from orderlens.sources.raw import RawTables
 from tests.support import data_dir
 
 
@@ -70,7 +73,7 @@ def test_customer_month_features_match_hand_computation(spark):
     )
     got = {
         (r.customer_id, r.year_month): r
-        for r in propensity.customer_month_features(lines).collect()
+        for r in propensity.customer_month_features(lines, lines).collect()
     }
     assert [got[(1, m)].bought_next_month for m in ("2023-01", "2023-02", "2023-04")] == [1.0, 0.0, 0.0]
     assert got[(2, "2023-03")].bought_next_month == 0.0
@@ -81,3 +84,30 @@ def test_customer_month_features_match_hand_computation(spark):
     assert got[(1, "2023-04")].return_share == 1.0
     assert got[(1, "2023-01")].role == "train"
 
+
+def test_purchase_features_ignore_what_arrives_after_the_month(spark):
+    # Made-up feed: a return of the January sale is recorded in January, a second one in February.
+    # The order of February arrives in March.
+    def at(month, day):
+        return dt.datetime(2023, month, day, tzinfo=dt.timezone.utc)
+
+    money = decimal.Decimal(10)
+    raw = RawTables(
+        shoppers=spark.createDataFrame([(1, dt.date(2023, 1, 1))], "customer_id long, signup_date date"),
+        order_headers=spark.createDataFrame(
+            [(1, 1, dt.date(2023, 1, 10), "paid", at(1, 10)), (2, 1, dt.date(2023, 2, 27), "paid", at(3, 1))],
+            "order_id long, customer_id long, order_date date, status string, loaded_at timestamp",
+        ),
+        order_lines=spark.createDataFrame(
+            [(1, 7, 4, money, at(1, 10)), (2, 7, 1, money, at(3, 1))],
+            "order_id long, product_id long, qty long, unit_price decimal(18,2), loaded_at timestamp",
+        ),
+        return_lines=spark.createDataFrame(
+            [(1, 7, 1, at(1, 31)), (1, 7, 2, at(2, 1))],
+            "order_id long, product_id long, returned_qty long, loaded_at timestamp",
+        ),
+    )
+    period = ReportPeriod(dt.date(2023, 1, 1), dt.date(2024, 1, 1))
+    known = history.lines_known_by(raw, history.month_end_micros, period)
+    row = propensity.customer_month_features(known, ReportInputs(raw, period).lines).collect()
+    assert [(r.year_month, r.return_share, r.bought_next_month) for r in row] == [("2023-01", 0.25, 1.0)]
