@@ -13,7 +13,7 @@ from orderlens.operators import history
 from orderlens.plans.incremental import CustomerMonthRevenue
 from orderlens.plans.inputs import ReportInputs
 from orderlens.plans.storage import TableStore, dataset_namespace, new_version, work_root
-from orderlens.sources.raw import RawTables, read_table
+from orderlens.sources.raw import RawTables, arrived_between, read_table
 
 
 def _arrival_years(order_headers: DataFrame) -> list[int]:
@@ -43,8 +43,8 @@ def orders_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     headers = read_table(spark, base_dir, "order_headers")
     table = CurrentOrders(TableStore.for_dataset(spark, base_dir, f"current_orders/{new_version()}"))
     for year in _arrival_years(headers):
-        table.merge(headers.where(F.year(utc_date(F.col("loaded_at"))) == year))
-    return table.read().orderBy("order_id")
+        table.merge(arrived_between(headers, dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)))
+    return table.read()
 
 
 class OrderHistory:
@@ -83,8 +83,8 @@ def order_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
     headers = read_table(spark, base_dir, "order_headers")
     table = OrderHistory(TableStore.for_dataset(spark, base_dir, f"order_history/{new_version()}"))
     for year in _arrival_years(headers):
-        table.merge(headers.where(F.year(utc_date(F.col("loaded_at"))) == year))
-    return table.read().orderBy("order_id", "valid_from")
+        table.merge(arrived_between(headers, dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)))
+    return table.read()
 
 
 def monthly_revenue_restatement(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:

@@ -35,6 +35,11 @@ def _timestamp(value: dt.datetime | str) -> F.Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def arrived_between(rows: DataFrame, start: dt.datetime | str, end: dt.datetime | str) -> DataFrame:
+    """Rows with ``start <= loaded_at < end`` (UTC); the range reaches the Parquet scan."""
+    return rows.where((F.col("loaded_at") >= _timestamp(start)) & (F.col("loaded_at") < _timestamp(end)))
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The four raw tables the audit, revenue and cohort jobs start from."""
@@ -69,16 +74,11 @@ class RawTables:
 
     def arrived_between(self, start: dt.datetime | str, end: dt.datetime | str) -> "RawTables":
         """Rows with ``start <= loaded_at < end`` (UTC); customers are kept whole."""
-        lo, hi = _timestamp(start), _timestamp(end)
-
-        def cut(df: DataFrame) -> DataFrame:
-            return df.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
-
         return replace(
             self,
-            order_headers=cut(self.order_headers),
-            order_lines=cut(self.order_lines),
-            return_lines=cut(self.return_lines),
+            order_headers=arrived_between(self.order_headers, start, end),
+            order_lines=arrived_between(self.order_lines, start, end),
+            return_lines=arrived_between(self.return_lines, start, end),
         )
 
 
