@@ -1,11 +1,12 @@
 """Text quality rules whose cutoffs are chosen so that good documents are rarely rejected.
 
 Each rule rejects documents in which some share (signs, capitals, repeated words ...) is above a cutoff.
-Labelled documents decide the cutoffs, one set per stratum such as the language. A cutoff counts as safe
-when the exact binomial test rules out, at the stated confidence, that it rejects more than the allowed
-part of good documents. Cutoffs are tested from the laxest to the strictest and testing stops at the
-first that fails, so a ladder of cutoffs needs no correction; the level is shared out over all strata and
-rules (Bonferroni), and the allowed part over the rules. All the promises then hold at once.
+Labelled documents decide the cutoffs, one set per stratum such as the language. Each stratum has one
+ladder of cutoffs of all rules, whose order the low-quality documents fix. Step by step, the exact binomial
+test must rule out, at the stated confidence, that the cutoffs so far together reject more than the
+allowed part of good documents. Testing stops at the first step that fails, so a ladder needs no
+correction; the level is shared out over the strata only (Bonferroni). All the promises then hold at once.
+With four strata and 5 % for both, 86 good documents are enough if no cutoff hits one.
 
 Only Spark's own functions run per document.
 """
@@ -103,28 +104,55 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return min(1.0, sum(map(exp, terms)))
 
 
+def base_failed() -> Column:
+    """Under 10 words, or over a fifth of the words in repeated phrases."""
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
+def _steps(ladder: list[tuple[str, float]]) -> Column:
+    return F.array(*(F.struct(F.lit(RULES.index(rule)).alias("rule"), F.lit(cut).alias("cut")) for rule, cut in ladder))
+
+
+def _first_above(steps: Column) -> Column:
+    """The place, from 1, of the first of ``steps`` whose cutoff the document is above; 0 for none."""
+    above = lambda values: F.array_position(F.transform(steps, lambda step: F.get(values, step["rule"]) > step["cut"]), True)
+    return _let(F.array(*shares().values()), above)
+
+
 def safe_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str, allowed: float, risk: float) -> dict[str, dict[str, float]]:
-    """Per stratum and rule, the safe cutoff that rejects most low-quality documents, the laxest of equals.
+    """Per stratum and rule, the strictest safe cutoff that tells low-quality documents from good ones.
 
-    A rule without a safe cutoff, for want of labels or of a difference, is missing: it rejects nothing.
+    Only documents that pass the base rules count. A ladder holds the cutoffs that catch a low-quality
+    document which no laxer one does. Those that catch many come first, weighted by the cutoff, since the part
+    of good documents above a cutoff is at most their mean share divided by it. A step that hits good documents
+    as often as others is not used. A rule without a cutoff is missing: it rejects nothing.
     """
-    labelled = measured.join(labels.where("quality is not null").select("doc_id", "quality").distinct(), "doc_id")
-    above = [F.sum((share > cut).cast("long")).alias(f"{rule}_{i}") for rule, share in shares().items() for i, cut in enumerate(CUTOFFS)]
-    rows = labelled.groupBy(F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), "quality").agg(F.count("*").alias("n"), *above)
-    counts = {(row["stratum"], row["quality"]): row for row in rows.collect()}  # two rows per stratum
-    strata, chosen = {name for name, _ in counts}, {}
-    for name in strata:
-        good, bad = counts.get((name, 1)), counts.get((name, 0))
-        if good is None or bad is None:
-            continue
-        for rule in RULES:
-            most = 0
-            for i, cut in enumerate(CUTOFFS):
-                if binomial_tail(good[f"{rule}_{i}"], good["n"], allowed / len(RULES)) > risk / (len(strata) * len(RULES)):
-                    break
-                if bad[f"{rule}_{i}"] > most:
-                    most = bad[f"{rule}_{i}"]
-                    chosen.setdefault(name, {})[rule] = cut
+    group = F.coalesce(F.col(stratum).cast("string"), F.lit(""))
+    labelled = measured.where(~base_failed()).join(labels.where("quality is not null").select("doc_id", "quality").distinct(), "doc_id")
+
+    def hits(rows: DataFrame, steps: Column) -> dict[tuple[str, int, int], int]:
+        found = rows.groupBy(group.alias("stratum"), "quality", _first_above(steps).alias("step")).count()
+        return {(row["stratum"], row["quality"], row["step"]): row["count"] for row in found.collect()}  # at most two rows per stratum and step
+
+    laxest_first = [(rule, cut) for cut in CUTOFFS for rule in RULES]
+    gains: dict[str, list[tuple[float, int]]] = {}
+    for (name, _, step), n in hits(labelled.where("quality = 0"), _steps(laxest_first)).items():
+        if step:
+            gains.setdefault(name, []).append((-n * laxest_first[step - 1][1], step - 1))
+    ladders = {name: [laxest_first[step] for _, step in sorted(found)] for name, found in sorted(gains.items())}
+    if not ladders:
+        return {}
+    own = F.create_map(*(x for name, ladder in ladders.items() for x in (F.lit(name), _steps(ladder))))
+    counts = hits(labelled.where(group.isin(*ladders)), F.try_element_at(own, group))
+    chosen: dict[str, dict[str, float]] = {}
+    for name, ladder in ladders.items():
+        bad, good = ([counts.get((name, quality, step), 0) for step in range(len(ladder) + 1)] for quality in (0, 1))
+        for step, (rule, cut) in enumerate(ladder, 1):
+            if binomial_tail(sum(good[1 : step + 1]), sum(good), allowed) > risk / len(ladders):
+                break
+            if bad[step] * sum(good) > good[step] * sum(bad):
+                cuts = chosen.setdefault(name, {})
+                cuts[rule] = min(cut, cuts.get(rule, cut))
     return chosen
 
 
@@ -133,7 +161,8 @@ def with_quality_verdict(docs: DataFrame, labels: DataFrame, stratum: str = "lan
 
     ``base_failed``: under 10 words, or over a fifth of the words in repeated phrases. ``kept`` is false
     for those, and for documents above a cutoff of their stratum. With ``1 - risk`` confidence, the
-    cutoffs reject at most ``allowed`` of the good documents of every stratum. ``labels`` has
+    cutoffs together reject at most ``allowed`` of the good documents of every stratum that pass the base
+    rules. ``labels`` has
     ``doc_id`` and ``quality`` (1 good, 0 not); without labels only the base rules apply. A null stratum
     is one of its own.
     """
@@ -144,8 +173,7 @@ def with_quality_verdict(docs: DataFrame, labels: DataFrame, stratum: str = "lan
         limits = [F.lit(x) for name, cuts in sorted(chosen.items()) if rule in cuts for x in (name, cuts[rule])]
         if limits:
             rejected |= F.coalesce(share > F.try_element_at(F.create_map(*limits), group), F.lit(False))
-    base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return measured.withColumn("base_failed", base).withColumn("kept", ~(base | rejected))
+    return measured.withColumn("base_failed", base_failed()).withColumn("kept", ~(base_failed() | rejected))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

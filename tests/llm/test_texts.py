@@ -49,6 +49,18 @@ def test_cutoffs_keep_their_promise(spark):
     assert safe_cutoffs(text_measures(docs), labels.where("doc_id < 50"), "lang", 0.05, 0.05) == {}
 
 
+def test_a_hundred_good_labels_are_enough_for_a_cutoff(spark):
+    # Made-up texts: those of low quality have a sign after every third word, and no repeated phrase.
+    words = lambda i: [f"word{i}x{j}" for j in range(30)]
+    text = lambda i, good: " ".join(w + ("" if good or j % 3 else " ###") for j, w in enumerate(words(i)))
+    rows = [(i, text(i, i % 5 > 0), lang) for i, lang in enumerate(["de", "en", "es", "fr"] * 125)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(500)], "doc_id long, quality int")
+    judged = with_quality_verdict(docs, labels).collect()
+    assert not any(r.base_failed for r in judged)
+    assert all(r.kept == (r.doc_id % 5 > 0) for r in judged)
+
+
 def test_leaks_and_paraphrases_are_found(spark, documents):
     item = "Which harbour froze first during the northern winter of ninety? The eastern timber harbour froze on Monday."
     paraphrase = "Which harbour froze first in the northern winter? The eastern timber harbour froze on a Monday."
