@@ -74,17 +74,19 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, per_language: int = 3000) -> LanguageModel:
-    """Learns from ``text`` and ``lang``, from about ``per_language`` whole texts of each language.
+    """Learns from ``text`` and ``lang``, from about ``per_language`` different whole texts of each language.
 
-    Texts are chosen by a hash of their content, so the same table gives the same model.
+    Texts are chosen by a hash of their content, so the same table gives the same model. Copies of a text
+    count once, both for the share that is chosen and in what is learnt.
     """
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}  # one row per language
+    different = labelled.select("lang", F.xxhash64("text").alias("key")).distinct()
+    sizes = {row["lang"]: row["count"] for row in different.groupBy("lang").count().collect()}  # one row per language
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0)), np.zeros((len(SCRIPT_BYTES) + 1, 0), bool))
     part = F.create_map(*[F.lit(x) for name in languages for x in (name, per_language / sizes[name])])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * part[F.col("lang")])
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * part[F.col("lang")]).distinct()
 
     def count(batches):
         seen = {}

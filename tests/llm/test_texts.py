@@ -27,6 +27,14 @@ def test_languages_of_unseen_and_mixed_texts(spark, odd_texts):
     assert with_language(odd_texts, learn_languages(docs.where("false"))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_copies_of_one_text_do_not_crowd_out_a_language(spark):
+    docs = read_table(spark, data_dir("sf0.01"), "documents").where("lang in ('de', 'en')").select("doc_id", "lang", "text")
+    seen, unseen = docs.where("doc_id % 4 <> 2"), docs.where("doc_id % 4 = 2 and lang = 'de' and length(text) > 200")
+    copies = spark.range(50_000).selectExpr("id as doc_id", "'de' as lang", "'Ein Satz, der immer wieder kommt.' as text")
+    found = with_language(unseen, learn_languages(seen.union(copies), 50)).collect()
+    assert sum(r.lang_pred == "de" for r in found) >= 0.95 * len(found) > 0
+
+
 def test_text_measures_against_counting_by_hand(odd_texts, documents):
     for docs in (odd_texts, documents):
         texts = {r.doc_id: r.text or "" for r in docs.collect()}
