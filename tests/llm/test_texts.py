@@ -91,6 +91,29 @@ def test_page_text(spark):
     assert {found[1], found[2]} <= {"Apples", "Pears", "Our shop\nApples\nCall us", "Our shop\nPears\nCall us"}
 
 
+@pytest.mark.parametrize("partitions", [1])
+def test_shared_lines_go_beside_copies_and_marked_pages(spark, partitions):
+    shop = lambda *text: "<p>Our shop</p><p>Open daily</p>" + "".join(f"<p>{x}</p>" for x in text) + "<p>Call us</p>"
+    story = [f"Part {i} of the story" for i in range(20)]
+    rows = [(i, f"http://a.example/{i}", shop("Apples")) for i in range(5)]  # copies side by side
+    rows += [(5, "http://a.example/5", shop("Pears", "Plums"))]
+    rows += [(10 + i, f"http://b.example/{i}", shop(*story, f"Visit {i}")) for i in range(4)]  # near copies
+    rows += [(14, "http://b.example/4", shop("Pears"))]
+    rows += [(20 + i, f"http://c.example/{i}", shop(f"<article>Kind {i}</article>") if i != 2 else shop("Figs")) for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r.page_id: r.text for r in extract_text(pages).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [found[i] for i in range(6)] == ["Apples"] * 5 + ["Pears\nPlums"]
+    assert [found[10 + i] for i in range(5)] == ["\n".join([*story, f"Visit {i}"]) for i in range(4)] + ["Pears"]
+    assert [found[20 + i] for i in range(5)] == ["Kind 0", "Kind 1", "Figs", "Kind 3", "Kind 4"]
+
+
 def test_chats_read_back_with_control_strings_and_attachments(spark):
     # Made-up turns that try to pose as control marks.
     say = lambda text: ("text", text, None, None)
