@@ -91,7 +91,7 @@ def test_page_text(spark):
     assert {found[1], found[2]} <= {"Apples", "Pears", "Our shop\nApples\nCall us", "Our shop\nPears\nCall us"}
 
 
-@pytest.mark.parametrize("partitions", [1])
+@pytest.mark.parametrize("partitions", [1, 7])
 def test_shared_lines_go_beside_copies_and_marked_pages(spark, partitions):
     shop = lambda *text: "<p>Our shop</p><p>Open daily</p>" + "".join(f"<p>{x}</p>" for x in text) + "<p>Call us</p>"
     story = [f"Part {i} of the story" for i in range(20)]
