@@ -38,10 +38,10 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.xxhash64(F.col(doc_id), F.col(text))
 
 
-def packed(docs: DataFrame, added: list[str]) -> DataFrame:
-    """``_row``, all columns of ``docs`` but those named in ``added``, and ``_text``."""
+def packed(docs: DataFrame, added: list[str], *more: Column) -> DataFrame:
+    """``_row``, all columns of ``docs`` but those named in ``added``, ``_text``, and ``more``."""
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in added]
-    return docs.select(F.struct(*rest).alias("_row"), F.col("text").alias("_text"))
+    return docs.select(F.struct(*rest).alias("_row"), F.col("text").alias("_text"), *more)
 
 
 def with_columns(df: DataFrame, ddl: str) -> StructType:

@@ -156,7 +156,7 @@ def without_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
     columns of the same name.
     """
     added = ["n_words", "n_removed", "kept_text"]
-    keyed = packed(docs.withColumn("_key", row_key()), added).withColumn("_key", F.col("_row._key"))
+    keyed = packed(docs, added, row_key().alias("_key"))
     spans = repeated_spans(keyed.select(F.col("_key").alias("key"), F.col("_text").alias("text")), width)
     matched = keyed.join(spans.withColumnRenamed("key", "_key"), "_key", "left").select("_row", "_text", "spans")
 
@@ -181,7 +181,7 @@ def without_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
             )
 
     schema = with_columns(matched, "n_words long, n_removed long, kept_text string")
-    return matched.mapInArrow(cut, schema).select("_row.*", *added).drop("_key")
+    return matched.mapInArrow(cut, schema).select("_row.*", *added)
 
 
 def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
