@@ -114,10 +114,9 @@ def _entities(docs: DataFrame) -> DataFrame:
     return found.select("found.entity", F.array_distinct(_matches(F.col("found.near"), WORD)).alias("beside"))
 
 
-def _documents_with(docs: DataFrame, terms: DataFrame, *keys: str) -> DataFrame:
-    """``keys`` and ``term``, once for each document row and each of ``terms`` in its text."""
-    words = docs.select(*keys, F.explode(F.array_distinct(F.split("text", r"\P{L}+"))).alias("term"))
-    return words.join(terms, "term")
+def _terms_in(docs: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and ``term``, once for each document row and each different word of its text."""
+    return docs.select(*keys, F.explode(F.array_distinct(F.split("text", r"\P{L}+"))).alias("term"))
 
 
 def revealing_terms(docs: DataFrame, disclosure: float = 0.9, contexts: int = 3) -> DataFrame:
@@ -131,7 +130,7 @@ def revealing_terms(docs: DataFrame, disclosure: float = 0.9, contexts: int = 3)
     together = seen.select("entity", "n", F.explode("beside").alias("term")).groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
     named = seen.groupBy("entity").agg(F.sum("n").alias("named"))
     pairs = stored(together.where(F.col("contexts") >= contexts).join(named, "entity"), "entity-terms")
-    spread = _documents_with(docs, pairs.select("term").distinct()).groupBy("term").agg(F.count("*").alias("documents"))
+    spread = _terms_in(docs).groupBy("term").agg(F.count("*").alias("documents"))
     information = -F.log(F.col("named") / docs.count())
     told = F.log(F.least(F.lit(1.0), F.col("together") / F.col("documents"))) + information
     judged = pairs.join(spread, "term").where(information > 0).select("term", (told / information).alias("disclosure"))
@@ -153,7 +152,7 @@ def with_personal_data(docs: DataFrame, generalise: float = 0.9, remove: float =
     texts = docs.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     terms = stored(revealing_terms(texts, generalise, contexts), "revealing-terms")
     each = F.collect_set(F.struct("term", (F.col("disclosure") >= remove).alias("removed")))
-    told = stored(_documents_with(texts, terms, "key").groupBy("key").agg(each.alias("told")), "documents-with-terms")
+    told = stored(_terms_in(texts, "key").join(terms, "term").groupBy("key").agg(each.alias("told")), "documents-with-terms")
 
     keyed = packed(docs, added, row_key().alias("key"))
     text = F.coalesce("_text", F.lit(""))
