@@ -114,6 +114,11 @@ def customer_month_totals(lines: DataFrame) -> DataFrame:
     return revenue_totals(lines, "customer_id", "year_month")
 
 
+def months_as_lines(customer_months: DataFrame) -> DataFrame:
+    """Stored customer-month totals in the form of lines, so that the revenue reports can add them up."""
+    return customer_months.withColumnsRenamed({"gross": "line_gross_amount", "returned": "line_returned_amount"}).drop("net")
+
+
 def money_columns(with_rate: bool) -> list[F.Column]:
     cols = [
         as_double(F.col("gross")).alias("gross_revenue"),

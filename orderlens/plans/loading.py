@@ -9,13 +9,15 @@ become current together, through a single commit published after the last report
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.expressions import DEFAULT_PERIOD, ReportPeriod
+from orderlens.functions.expressions import DEFAULT_PERIOD, ReportPeriod, year_month
 from orderlens.operators import cohorts, constraints, quality, revenue
 from orderlens.operators.base_tables import BaseTables
 from orderlens.plans.storage import TableStore, dataset_namespace, new_version, work_root
@@ -168,21 +170,34 @@ def clustered_layout(spark: SparkSession, base_dir: str, buckets: int | None = N
 # ---------------------------------------------------------------- reports
 
 
-def report_frames(base: BaseTables, period: ReportPeriod = DEFAULT_PERIOD) -> dict[str, DataFrame]:
-    """The issue log and the four revenue and cohort reports over the given base tables."""
-    lines = revenue.valued_lines(base.orders, base.items, base.returns, period)
-    customer_months = revenue.customer_month_totals(lines)
+def revenue_reports(customer_months: DataFrame, active_months: DataFrame) -> dict[str, DataFrame]:
+    """The four revenue and cohort reports, all from totals per customer and month."""
+    lines = revenue.months_as_lines(customer_months)
     return {
-        "dq_issues": quality.dq_issues(base.customers, base.orders, base.items, base.returns),
         "revenue_by_customer": revenue.revenue_by_customer(lines),
         "revenue_monthly_by_customer": revenue.revenue_monthly_by_customer(lines),
         "cohort_monthly_revenue": cohorts.cohort_monthly_revenue(customer_months),
-        "cohort_retention_proxy": cohorts.cohort_retention_proxy(
-            cohorts.customer_active_months(revenue.paid_orders(base.orders, period))
-        ),
+        "cohort_retention_proxy": cohorts.cohort_retention_proxy(active_months),
     }
 
 
+def report_frames(
+    base: BaseTables, period: ReportPeriod = DEFAULT_PERIOD, store: TableStore | None = None
+) -> dict[str, DataFrame]:
+    """The issue log and the four revenue and cohort reports over the given base tables.
+
+    With a ``store``, totals per customer and month are stored there first, so that order lines are valued
+    once for all reports.
+    """
+    months = revenue.customer_month_totals(revenue.valued_lines(base.orders, base.items, base.returns, period))
+    if store is not None:
+        store.write("customer_months", months)
+        months = store.read("customer_months")
+    active_months = cohorts.customer_active_months(revenue.paid_orders(base.orders, period))
+    issues = quality.dq_issues(base.customers, base.orders, base.items, base.returns)
+    return {"dq_issues": issues, **revenue_reports(months, active_months)}
+
+
 def write_csv_reports(reports: dict[str, DataFrame], store: TableStore) -> list[tuple[str, int]]:
     """Write each report as CSV with a header line; return data rows read back per report."""
     manifest = []
@@ -196,7 +211,8 @@ def write_csv_reports(reports: dict[str, DataFrame], store: TableStore) -> list[
 def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the issue log and four reports as CSV folders; a new export replaces the last."""
     base = BaseTables.from_raw(RawTables.read(spark, base_dir))
-    manifest = write_csv_reports(report_frames(base), TableStore.for_dataset(spark, base_dir, "exports"))
+    store = TableStore.for_dataset(spark, base_dir, "exports")
+    manifest = write_csv_reports(report_frames(base, store=store), store)
     return spark.createDataFrame(manifest, MANIFEST)
 
 
@@ -293,7 +309,7 @@ def run_reports(
         run.write(f"constraints/{name}", df)
         finding_counts[name] = run.read(f"constraints/{name}").count()
         step()
-    reports = report_frames(stored, period)
+    reports = report_frames(stored, period, run)
     run.write("issue_log", reports["dq_issues"])
     reports["dq_issues"] = run.read("issue_log")
     step()
@@ -351,3 +367,56 @@ def report_run_restart(spark: SparkSession, base_dir: str, stop_after: int = 6)
     except RunInterrupted:
         pass
     return spark.createDataFrame(run_reports(spark, base_dir).manifest, MANIFEST)
+
+
+# ---------------------------------------------------------------- other periods
+
+BACKFILL_PERIODS = (
+    ReportPeriod(dt.date(2023, 1, 1), dt.date(2024, 1, 1)),
+    ReportPeriod(dt.date(2024, 1, 1), dt.date(2025, 1, 1)),
+    ReportPeriod(dt.date(2025, 1, 1), dt.date(2025, 7, 1)),
+)
+PERIOD_REPORTS = "period_start date, period_end date, report_name string, rows_written long, total_net double"
+
+
+def period_store(spark: SparkSession, base_dir: str, period: ReportPeriod) -> TableStore:
+    """Where the reports of one period are kept, apart from those of all others."""
+    return TableStore.for_dataset(spark, base_dir, f"periods/{period.start}_{period.end}")
+
+
+def report_backfill_by_period(
+    spark: SparkSession, base_dir: str, periods: Sequence[ReportPeriod] = BACKFILL_PERIODS
+) -> DataFrame:
+    """Stores the four revenue and cohort reports for each of ``periods`` and sums up what was stored.
+
+    Order lines are valued in one pass for all periods, which may overlap. A period that was stored before is
+    replaced once its new reports are complete; periods that aren't asked for are left alone.
+    """
+    base = BaseTables.from_raw(RawTables.read(spark, base_dir))
+    date = F.col("order_date")
+    numbers = F.array_compact(F.array(*(F.when(period.contains(date), i) for i, period in enumerate(periods))))
+    sold = base.orders.where(F.col("status") == "paid").select("order_id", "customer_id", "order_date", F.explode(numbers).alias("period"))
+    work = TableStore.for_dataset(spark, base_dir, f"period-months/{new_version()}")
+    lines = revenue.value_merged_lines(sold, base.items, base.returns).withColumn("year_month", year_month(date))
+    work.write("customer_months", revenue.revenue_totals(lines, "period", "customer_id", "year_month"), partition_by="period")
+    work.write("active_months", sold.select("period", "customer_id", year_month(date).alias("year_month")).distinct(), partition_by="period")
+
+    summary = []
+    for period in dict.fromkeys(periods):
+        months, active = (work.read(name).where(F.col("period") == periods.index(period)).drop("period") for name in ("customer_months", "active_months"))
+        store, version = period_store(spark, base_dir, period), new_version()
+        reports = TableStore(spark, store.version_path("reports", version))
+        for name, report in revenue_reports(months, active).items():
+            reports.write(name, report)
+            net = next((c for c in ("net_revenue", "cohort_net_revenue") if c in report.columns), None)
+            total = F.coalesce(F.sum(F.col(net).cast("decimal(38,2)")), F.lit(0)).cast("double") if net else F.lit(None).cast("double")
+            rows, total_net = reports.read(name, schema=report.schema).agg(F.count("*"), total).first()
+            summary.append((period.start, period.end, name, rows, total_net))
+        store.publish("reports", version)
+    return spark.createDataFrame(summary, PERIOD_REPORTS)
+
+
+def read_period_report(spark: SparkSession, base_dir: str, period: ReportPeriod, name: str) -> DataFrame:
+    """One stored report of one period, as last completed."""
+    store = period_store(spark, base_dir, period)
+    return TableStore(spark, store.version_path("reports", store.current_version("reports"))).read(name)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import ReportPeriod
-from orderlens.operators import history, propensity
+from orderlens.operators import customer_value, history, propensity
 from orderlens.plans.inputs import ReportInputs
 from orderlens.plans.storage import TableStore, new_version
 
@@ -65,3 +65,32 @@ def next_month_purchase_model(
     return propensity.score(
         model, features.where(F.col("role") == "test"), keep, "bought_next_month", "purchase_probability"
     )
+
+
+def customer_value_features(spark: SparkSession, base_dir: str, start: dt.date) -> DataFrame:
+    """What was known of each customer on ``start``, returns recorded later left out."""
+    months = _customer_months(spark, base_dir, customer_value.months_from(start, -customer_value.HISTORY), start, start)
+    return customer_value.value_features(months, start)
+
+
+def customer_value_outcomes(spark: SparkSession, base_dir: str, start: dt.date, known: dt.date | None = None) -> DataFrame:
+    """``customer_id`` and ``net``, what they brought in the forecast span from ``start``, as known on a day."""
+    months = _customer_months(spark, base_dir, start, customer_value.months_from(start, customer_value.AHEAD), known)
+    return months.groupBy("customer_id").agg(F.sum("net").cast("double").alias("net"))
+
+
+def _customer_months(spark: SparkSession, base_dir: str, start: dt.date, end: dt.date, known: dt.date | None) -> DataFrame:
+    as_of = dt.datetime.combine(known, dt.time()) if known else None
+    return ReportInputs.read(spark, base_dir, ReportPeriod(start, end), as_of).customer_months
+
+
+def customer_value_forecast(spark: SparkSession, base_dir: str, start: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Each recent buyer's expected net revenue in the three months from ``start``, beside their past average.
+
+    The model learns from the three months before ``start``: what was known when they began, and what came.
+    """
+    earlier = customer_value.months_from(start, -customer_value.AHEAD)
+    outcomes = customer_value_outcomes(spark, base_dir, earlier, known=start)
+    examples = customer_value_features(spark, base_dir, earlier).join(outcomes, "customer_id", "left").fillna(0.0, ["net"])
+    model = customer_value.fit(_stored(spark, base_dir, "customer_value", examples))
+    return customer_value.forecast(model, customer_value_features(spark, base_dir, start))

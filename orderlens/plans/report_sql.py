@@ -96,6 +96,12 @@ retention AS (
 
 BASE = _base()
 
+
+def with_report_tables(tables: str, query: str) -> str:
+    """``query`` over the tables of ``BASE`` and further named ``tables``."""
+    return f"{BASE.rstrip()},\n{tables}\n{query}"
+
+
 STORED_CUSTOMERS = BASE + "SELECT customer_id, signup_date FROM st_customers"
 STORED_ORDERS = BASE + "SELECT order_id, customer_id, order_date, status FROM st_orders"
 PAID_ORDERS = BASE + "SELECT order_id, customer_id, order_date FROM paid"

@@ -47,6 +47,26 @@ ORDER_LINE_CSV = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
+CATALOG_ENTRIES = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("list_price", MONEY),
+        T.StructField("unit_cost", MONEY),
+    ]
+)
+RETURN_SLIPS = T.StructType(
+    [
+        T.StructField("slip_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("returned_qty", T.LongType()),
+        T.StructField("return_date", T.DateType()),
+        T.StructField("reason_code", T.StringType()),
+    ]
+)
 
 RAW_SCHEMAS = {
     "shoppers": SHOPPERS,
@@ -54,6 +74,8 @@ RAW_SCHEMAS = {
     "order_lines": ORDER_LINES,
     "return_lines": RETURN_LINES,
     "order_line_csv": ORDER_LINE_CSV,
+    "catalog_entries": CATALOG_ENTRIES,
+    "return_slips": RETURN_SLIPS,
 }
 
 ISSUE_COLUMNS = [

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("shoppers", "order_headers", "order_lines", "return_lines", "order_line_csv")
+RAW_TABLES = ("shoppers", "order_headers", "order_lines", "return_lines", "order_line_csv", "catalog_entries", "return_slips")
 
 
 def data_dir(scale: str) -> str:
