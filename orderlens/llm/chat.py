@@ -42,15 +42,32 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("kind"), text.alias("text"), empty.alias("ref"), empty.alias("tokens"))).cast(f"array<{PART}>")
 
 
+def _is_media(part: Column) -> Column:
+    return F.coalesce(part["kind"].isin(*MEDIA), F.lit(False))
+
+
+def _joined_texts(parts: Column) -> Column:
+    """``parts`` with neighbouring texts as one, so that no control string hides in the seam between two."""
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        whole = F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit("")))
+        joined = F.concat(F.slice(done, F.lit(1), F.size(done) - 1), text_part(whole))
+        return F.when((F.size(done) == 0) | _is_media(last) | _is_media(part), F.concat(done, F.array(part))).otherwise(joined)
+
+    return F.when(F.size(parts) > 1, F.aggregate(parts, F.array().cast(f"array<{PART}>"), add)).otherwise(parts)
+
+
 def _visit(part: Column) -> Column:
-    return F.when(part["kind"].isin(*MEDIA), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(escaped(part["text"]))
+    return F.when(_is_media(part), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(escaped(part["text"]))
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """One row per ``conv_id``: ``formatted``, ``turns`` and ``attachments``.
 
     ``turns`` needs ``conv_id``, ``turn``, ``role`` and ``parts`` (an array of ``PART``); more columns
-    are ignored. Turns are ordered by number, those with equal numbers by role, then content. Null
+    are ignored. Turns are ordered by number; of those with equal numbers the
+    assistant's come last, others by role, then content. Null
     roles, parts and texts count as empty, a part of an unknown kind as text, and rows with a null
     ``conv_id`` form one conversation.
 
@@ -65,10 +82,10 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         "turn",
         (F.coalesce("role", F.lit("")) == "assistant").alias("learnt"),
         F.concat(F.lit(TURN), role, F.lit("\n")).alias("head"),
-        F.array_join(F.transform(parts, _visit), "").alias("body"),
-        F.transform(F.filter(parts, lambda p: F.coalesce(p["kind"].isin(*MEDIA), F.lit(False))), lambda p: F.struct(p["kind"], p["ref"], p["tokens"])).alias("media"),
+        F.array_join(F.transform(_joined_texts(parts), _visit), "").alias("body"),
+        F.transform(F.filter(parts, _is_media), lambda p: F.struct(p["kind"], p["ref"], p["tokens"])).alias("media"),
     ).withColumn("length", F.length("head") + F.length("body") + len(END) + 1)
-    order = Window.partitionBy("conv_id").orderBy("turn", "head", "body", "media")
+    order = Window.partitionBy("conv_id").orderBy("turn", "learnt", "head", "body", "media")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     placed = pieces.select(
         "*",

@@ -38,6 +38,14 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.xxhash64(F.col(doc_id), F.col(text))
 
 
+def unused_name(df: DataFrame) -> str:
+    """A column name that ``df`` doesn't have."""
+    name = "_key"
+    while name in df.columns:
+        name = f"_{name}"
+    return name
+
+
 def packed(docs: DataFrame, added: list[str], *more: Column) -> DataFrame:
     """``_row``, all columns of ``docs`` but those named in ``added``, ``_text``, and ``more``."""
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in added]

@@ -143,7 +143,7 @@ def repeated_spans(docs: DataFrame, width: int = 35) -> DataFrame:
     )
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     partial = windows.where("open").join(twice, "window").select("key", (F.col("start") + F.col("shift")).alias("start"), F.lit(1).cast("long").alias("size"))
-    return whole.union(partial).groupBy("key").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    return whole.union(partial).groupBy("key").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, width: int = 35) -> DataFrame:

@@ -81,9 +81,12 @@ class Segmenter:
 
 
 class Remembered(dict):
-    """Results of ``find`` by argument, found on first use; forgets all when ``LIMIT`` are held."""
+    """Results of ``find`` by argument, found on first use; forgets all when ``LIMIT`` are held.
 
-    LIMIT = 400_000
+    Long arguments, such as a text without spaces, rarely come again and are not kept.
+    """
+
+    LIMIT, LONGEST = 400_000, 64
 
     def find(self, key):
         raise NotImplementedError
@@ -91,5 +94,7 @@ class Remembered(dict):
     def __missing__(self, key):
         if len(self) >= self.LIMIT:
             self.clear()
-        value = self[key] = self.find(key)
+        value = self.find(key)
+        if len(key) <= self.LONGEST:
+            self[key] = value
         return value

@@ -141,6 +141,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     return id_type
 
 
+def file_number(path: str) -> tuple[int, str]:
+    """Orders the files of a folder by their number, which has five digits or more."""
+    number = re.match(r"part-(\d+)", path.rsplit("/", 1)[-1])
+    return int(number[1]) if number else -1, path
+
+
 def read_token_files(spark: SparkSession, folder: str, id_type: str) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` of every document, from the files alone.
 
@@ -161,7 +167,8 @@ def read_token_files(spark: SparkSession, folder: str, id_type: str) -> DataFram
             yield pa.record_batch([batch.column(0), pa.array(total, pa.int64())], names=["path", "size"])
 
     base, before = {}, 0
-    for path, size in sorted(files.mapInArrow(sizes, "path string, size long").collect()):  # one row per file
+    found = files.mapInArrow(sizes, "path string, size long").collect()  # one row per file
+    for path, size in sorted(found, key=lambda row: file_number(row.path)):
         base[path], before = before, before + size
 
     def documents(batches):
