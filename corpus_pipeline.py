@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.corpus import read_table, row_key, stored
+from orderlens.llm.corpus import read_table, row_key, stored, unused_name
 from orderlens.llm.language import learn_languages, with_language
 from orderlens.llm.leaks import find_leaks
 from orderlens.llm.passages import without_repeats
@@ -28,9 +28,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group, once if its row repeats."""
     groups = near_duplicate_groups(docs, shingle_words=4, distance=4)
-    first = groups.where("key = component_key").select("key").distinct()
-    keyed = docs.withColumn("key", row_key())
-    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
+    key = unused_name(docs)
+    first = groups.where("key = component_key").select(F.col("key").alias(key)).distinct()
+    return docs.withColumn(key, row_key()).join(first, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -42,9 +42,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    keyed = docs.withColumn("key", row_key())
-    leaked = find_leaks(keyed, read_table(spark, base_dir, "benchmark"), ["key"]).select("key").distinct()
-    return keyed.join(leaked, "key", "left_anti").select(docs.columns)
+    key = unused_name(docs)
+    keyed = docs.withColumn(key, row_key())
+    leaked = find_leaks(keyed, read_table(spark, base_dir, "benchmark"), [key]).select(key).distinct()
+    return keyed.join(leaked, key, "left_anti").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
