@@ -1,4 +1,4 @@
-"""How many different customers buy, day by day."""
+"""How many customers buy, day by day, and how soon they come back."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import DEFAULT_PERIOD, ReportPeriod
+from orderlens.functions.expressions import DEFAULT_PERIOD, ReportPeriod, year_month
 
 
 def rolling_active_buyers(orders: DataFrame, period: ReportPeriod = DEFAULT_PERIOD, windows: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
@@ -41,3 +41,23 @@ def rolling_active_buyers(orders: DataFrame, period: ReportPeriod = DEFAULT_PERI
     return calendar.join(steps.groupBy("day").agg(*each), "day", "left").select(
         "day", *(F.coalesce(F.sum(f"buyers_{width}d").over(so_far), F.lit(0)).alias(f"buyers_{width}d") for width in windows)
     )
+
+
+def repeat_purchase_curve(paid: DataFrame, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Per cohort, the share of customers who bought a second time within so many days (Kaplan-Meier).
+
+    ``paid`` holds the period's paid orders. Those of one day are one purchase. A customer who hasn't come back
+    is watched until the period ends and then leaves the count, so late joiners don't pass for lost ones.
+    """
+    days = paid.select("customer_id", F.col("order_date").alias("day")).distinct()
+    in_order = Window.partitionBy("customer_id").orderBy("day")
+    firsts = days.select("day", F.lead("day").over(in_order).alias("next"), F.row_number().over(in_order).alias("at")).where("at = 1")
+    watched = F.coalesce("next", F.lit(period.end - dt.timedelta(days=1)))
+    left = firsts.groupBy(year_month(F.col("day")).alias("cohort_month"), F.date_diff(watched, "day").alias("days_since_first")).agg(
+        F.count("*").alias("left"), F.count("next").alias("returned")
+    )
+    cohort = Window.partitionBy("cohort_month")
+    at_risk = F.sum("left").over(cohort.orderBy(F.desc("days_since_first")))
+    returns = left.withColumn("at_risk", at_risk).where("returned > 0")
+    stayed_away = F.product(1 - F.col("returned") / F.col("at_risk")).over(cohort.orderBy("days_since_first"))
+    return returns.select("cohort_month", "days_since_first", "at_risk", "returned", (1 - stayed_away).alias("share_returned"))

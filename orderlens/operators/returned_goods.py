@@ -32,3 +32,27 @@ def returns_by_reason_and_week(slips: DataFrame, items: DataFrame, paid: DataFra
             as_double(F.sum(F.col("returned_qty") * F.coalesce("unit_price", F.lit(0).cast(MONEY)))).alias("returned_amount"),
         )
     )
+
+
+def return_slip_reconciliation(slips: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
+    """Order-product pairs whose recorded returns and return slips don't add up to the same units.
+
+    The difference is valued at the pair's highest price. Slips sent again count once, recorded returns
+    each time. Sales, returns and slips are brought together in one shuffle.
+    """
+    once = slips.select("slip_id", *KEY, "returned_qty").distinct()
+    rows = (
+        items.select(*KEY, "unit_price")
+        .unionByName(returns.select(*KEY, F.col("returned_qty").alias("recorded")), allowMissingColumns=True)
+        .unionByName(once.select(*KEY, F.col("returned_qty").alias("on_slip")), allowMissingColumns=True)
+    )
+    zero = F.lit(0).cast("long")
+    totals = rows.groupBy(*KEY).agg(
+        F.coalesce(F.sum("recorded"), zero).alias("units_recorded"),
+        F.coalesce(F.sum("on_slip"), zero).alias("units_on_slips"),
+        F.coalesce(F.max("unit_price"), F.lit(0).cast(MONEY)).alias("price"),
+    )
+    difference = F.col("units_recorded") - F.col("units_on_slips")
+    return totals.where(difference != 0).select(
+        *KEY, "units_recorded", "units_on_slips", difference.alias("difference"), as_double(difference * F.col("price")).alias("amount")
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.expressions import DEFAULT_PERIOD, ReportPeriod
-from orderlens.operators import activity, affinity, catalogue, returned_goods
+from orderlens.operators import activity, affinity, catalogue, growth, returned_goods
 from orderlens.plans.inputs import ReportInputs
 from orderlens.plans.storage import TableStore, new_version
 from orderlens.sources.raw import read_table
@@ -56,3 +56,16 @@ def revenue_impact_of_line_errors(
 def returns_by_reason_and_week(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     inputs = ReportInputs.read(spark, base_dir, period)
     return returned_goods.returns_by_reason_and_week(read_table(spark, base_dir, "return_slips"), inputs.base.items, inputs.paid)
+
+
+def return_slip_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    base = ReportInputs.read(spark, base_dir).base
+    return returned_goods.return_slip_reconciliation(read_table(spark, base_dir, "return_slips"), base.items, base.returns)
+
+
+def repeat_purchase_curve(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return activity.repeat_purchase_curve(ReportInputs.read(spark, base_dir, period).paid, period)
+
+
+def revenue_change_drivers(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    return growth.revenue_change_drivers(ReportInputs.read(spark, base_dir, period).lines, period)

@@ -86,3 +86,50 @@ RETURNS_BY_REASON_AND_WEEK = with_report_tables(
               CAST(sum(s.returned_qty) AS BIGINT) AS units_returned, sum(s.returned_qty * coalesce(unit_price, 0))::DOUBLE AS returned_amount
        FROM slip s JOIN lines l USING (order_id, product_id) GROUP BY ALL""",
 )
+
+RETURN_SLIP_RECONCILIATION = with_report_tables(
+    """slip AS (
+  SELECT order_id, product_id, CAST(sum(returned_qty) AS BIGINT) AS n
+  FROM (SELECT DISTINCT * FROM return_slips) WHERE returned_qty IS NOT NULL GROUP BY ALL
+),
+side AS (
+  SELECT order_id, product_id, coalesce(r.returned_qty, 0) AS units_recorded, coalesce(s.n, 0) AS units_on_slips
+  FROM returns_agg r FULL JOIN slip s USING (order_id, product_id)
+)""",
+    """SELECT order_id, product_id, units_recorded, units_on_slips, units_recorded - units_on_slips AS difference,
+              ((units_recorded - units_on_slips) * coalesce(unit_price, 0))::DOUBLE AS amount
+       FROM side LEFT JOIN items_agg USING (order_id, product_id) WHERE units_recorded <> units_on_slips""",
+)
+
+REPEAT_PURCHASE_CURVE = with_report_tables(
+    """purchase AS (SELECT DISTINCT customer_id, order_date AS day FROM paid),
+begun AS (SELECT customer_id, min(day) AS day FROM purchase GROUP BY ALL),
+watched AS (
+  SELECT strftime(b.day, '%Y-%m') AS cohort_month, min(p.day) IS NOT NULL AS came, coalesce(min(p.day), DATE '2024-12-31') - b.day AS days
+  FROM begun b LEFT JOIN purchase p ON p.customer_id = b.customer_id AND p.day > b.day GROUP BY b.customer_id, b.day
+),
+step AS (
+  SELECT r.cohort_month, CAST(r.days AS INT) AS days_since_first, r.returned,
+         (SELECT count(*) FROM watched w WHERE w.cohort_month = r.cohort_month AND w.days >= r.days) AS at_risk
+  FROM (SELECT cohort_month, days, count(*) AS returned FROM watched WHERE came GROUP BY ALL) r
+)""",
+    """SELECT cohort_month, days_since_first, at_risk, returned,
+              1 - product(1 - returned / at_risk) OVER (PARTITION BY cohort_month ORDER BY days_since_first) AS share_returned FROM step""",
+)
+
+REVENUE_CHANGE_DRIVERS = with_report_tables(
+    """month AS (SELECT strftime(d, '%Y-%m') AS m, strftime(d - INTERVAL 1 MONTH, '%Y-%m') AS m0
+  FROM generate_series(DATE '2024-02-01', DATE '2024-12-01', INTERVAL 1 MONTH) t(d)),
+pm AS (SELECT product_id, year_month, sum(qty) AS u, sum(line_gross_amount) AS g FROM lines GROUP BY ALL),
+pair AS (
+  SELECT m, coalesce(a.u, 0)::DOUBLE AS u0, coalesce(a.g, 0)::DOUBLE AS g0, coalesce(b.u, 0)::DOUBLE AS u1, coalesce(b.g, 0)::DOUBLE AS g1
+  FROM month CROSS JOIN (SELECT DISTINCT product_id FROM pm) p
+  LEFT JOIN pm a ON a.product_id = p.product_id AND a.year_month = m0
+  LEFT JOIN pm b ON b.product_id = p.product_id AND b.year_month = m
+)""",
+    """SELECT m AS year_month, round(sum(g1 - g0), 2) AS gross_change,
+              coalesce(sum((u1 - u0) * g0 / u0) FILTER (u0 > 0 AND u1 > 0), 0) AS volume_effect,
+              coalesce(sum(g1 - u1 * g0 / u0) FILTER (u0 > 0 AND u1 > 0), 0) AS price_effect,
+              round(coalesce(sum(g1 - g0) FILTER (NOT (u0 > 0 AND u1 > 0)), 0), 2) AS assortment_effect
+       FROM pair GROUP BY m""",
+)

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from orderlens.operators import activity, affinity, catalogue, returned_goods
+from orderlens.operators import activity, affinity, catalogue, growth, returned_goods
 from orderlens.plans import product_reports, product_sql
 from orderlens.schemas import CATALOG_ENTRIES, RETURN_SLIPS
 from tests.support import assert_matches_sql, data_dir, spark_rows
@@ -17,6 +17,9 @@ CASES = {
     "rolling_active_buyers": (product_reports.rolling_active_buyers, product_sql.ROLLING_ACTIVE_BUYERS),
     "revenue_impact_of_line_errors": (product_reports.revenue_impact_of_line_errors, product_sql.REVENUE_IMPACT_OF_LINE_ERRORS),
     "returns_by_reason_and_week": (product_reports.returns_by_reason_and_week, product_sql.RETURNS_BY_REASON_AND_WEEK),
+    "return_slip_reconciliation": (product_reports.return_slip_reconciliation, product_sql.RETURN_SLIP_RECONCILIATION),
+    "repeat_purchase_curve": (product_reports.repeat_purchase_curve, product_sql.REPEAT_PURCHASE_CURVE),
+    "revenue_change_drivers": (product_reports.revenue_change_drivers, product_sql.REVENUE_CHANGE_DRIVERS),
 }
 D = dt.date.fromisoformat
 
@@ -95,3 +98,30 @@ def test_slips_sent_again_count_once(spark):
     paid = spark.createDataFrame([(10, D("2024-01-02"))], "order_id long, order_date date")
     report = returned_goods.returns_by_reason_and_week(spark.createDataFrame(slips, RETURN_SLIPS), items, paid)
     assert set(spark_rows(report)) == {("damaged", 0, 1, 2, 10.0), ("damaged", 1, 1, 3, 15.0), ("unknown", None, 1, 1, 5.0), ("unknown", -1, 1, 0, 0.0)}
+
+
+def test_slips_and_recorded_returns_that_disagree(spark):
+    slips = [(1, 10, 1, 2, None, None), (1, 10, 1, 2, None, None), (2, 10, 2, 1, None, None), (3, 10, 3, None, None, None)]
+    items = spark.createDataFrame([(10, 1, Decimal(4)), (10, 3, None)], "order_id long, product_id long, unit_price decimal(18,2)")
+    returns = spark.createDataFrame([(10, 1, 2), (10, 1, 2), (10, 3, 5), (11, 1, 0)], "order_id long, product_id long, returned_qty long")
+    found = spark_rows(returned_goods.return_slip_reconciliation(spark.createDataFrame(slips, RETURN_SLIPS), items, returns))
+    assert sorted(found) == [(10, 1, 4, 2, 2, 8.0), (10, 2, 0, 1, -1, 0.0), (10, 3, 5, 0, 5, 0.0)]
+
+
+def test_repeat_purchases_by_hand(spark):
+    orders = [(1, "2024-01-01"), (1, "2024-01-01"), (1, "2024-01-11"), (2, "2024-01-05"), (2, "2024-01-25"), (2, "2024-01-26"), (3, "2024-01-31"), (4, "2024-12-31")]
+    paid = spark.createDataFrame([(c, D(day)) for c, day in orders], "customer_id long, order_date date")
+    assert [(*r[:4], round(r[4], 9)) for r in activity.repeat_purchase_curve(paid).collect()] == [
+        ("2024-01", 10, 3, 1, round(1 / 3, 9)),
+        ("2024-01", 20, 2, 1, round(2 / 3, 9)),
+    ]
+
+
+def test_drivers_of_a_change_by_hand(spark):
+    rows = [(1, "2024-01-05", 10, 100), (1, "2024-02-05", 12, 180), (2, "2024-01-09", 1, 7), (3, "2024-02-09", 2, 30)]
+    lines = spark.createDataFrame([(p, D(d), q, Decimal(g)) for p, d, q, g in rows], "product_id long, order_date date, qty long, line_gross_amount decimal(38,2)")
+    report = {r[0]: tuple(r)[1:] for r in growth.revenue_change_drivers(lines).collect()}
+    assert len(report) == 11
+    assert report["2024-02"] == (103.0, 20.0, 60.0, 23.0)
+    assert report["2024-03"] == (-210.0, 0.0, 0.0, -210.0)
+    assert report["2024-12"] == (0.0, 0.0, 0.0, 0.0)
