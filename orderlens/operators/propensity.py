@@ -56,10 +56,13 @@ def _log1p_pos(col: Column) -> Column:
     return F.log1p(F.greatest(F.coalesce(col.cast("double"), F.lit(0.0)), F.lit(0.0)))
 
 
-def return_line_features(orders: DataFrame, items: DataFrame, returns: DataFrame, split: TimeSplit = RETURN_SPLIT) -> DataFrame:
+def return_line_features(
+    orders: DataFrame, items: DataFrame, returns: DataFrame, split: TimeSplit = RETURN_SPLIT, known: DataFrame | None = None
+) -> DataFrame:
     """One row per merged line of a paid order dated in the split, with label ``returned``.
 
-    A line counts as returned when its returned quantity (all return rows of the pair) is above 0.
+    A line counts as returned when its returned quantity (all return rows of the pair) is above 0. For
+    training lines only ``known`` returns count, those recorded by the time of training (by default all).
     """
     paid = orders.where(F.col("status") == "paid").select(
         "order_id", "customer_id", "order_date", split.role(F.col("order_date")).alias("role")
@@ -69,7 +72,9 @@ def return_line_features(orders: DataFrame, items: DataFrame, returns: DataFrame
         F.max("unit_price").alias("unit_price"),
         F.count("*").alias("recorded_rows"),
     )
-    returned = returns.groupBy(*KEY).agg(F.sum("returned_qty").alias("returned_qty"))
+    recorded = returns.unionByName((returns if known is None else known).withColumnRenamed("returned_qty", "known_qty"), allowMissingColumns=True)
+    returned = recorded.groupBy(*KEY).agg(F.sum("returned_qty").alias("returned_qty"), F.sum("known_qty").alias("known_qty"))
+    returned_units = F.when(F.col("role") == "train", F.col("known_qty")).otherwise(F.col("returned_qty"))
     per_order = Window.partitionBy("order_id")
     price = F.coalesce(F.col("unit_price"), F.lit(0).cast(MONEY))
     return (
@@ -81,7 +86,7 @@ def return_line_features(orders: DataFrame, items: DataFrame, returns: DataFrame
             "customer_id",
             "order_date",
             "role",
-            (F.coalesce(F.col("returned_qty"), F.lit(0)) > 0).cast("double").alias("returned"),
+            (F.coalesce(returned_units, F.lit(0)) > 0).cast("double").alias("returned"),
             _log1p_pos(F.col("qty")).alias("log_qty"),
             (F.col("qty") <= 0).cast("double").alias("qty_not_positive"),
             _log1p_pos(price).alias("log_price"),

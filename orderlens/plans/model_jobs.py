@@ -28,7 +28,8 @@ def return_propensity_features(
     spark: SparkSession, base_dir: str, split: propensity.TimeSplit = propensity.RETURN_SPLIT
 ) -> DataFrame:
     base = ReportInputs.read(spark, base_dir).base
-    lines = propensity.return_line_features(base.orders, base.items, base.returns, split)
+    known = ReportInputs.read(spark, base_dir, as_of=dt.datetime.combine(split.test_start, dt.time())).base.returns
+    lines = propensity.return_line_features(base.orders, base.items, base.returns, split, known)
     return _stored(spark, base_dir, "return_propensity", propensity.with_return_encodings(lines))
 
 

@@ -49,6 +49,14 @@ def test_return_model_learns_a_planted_signal(spark):
     assert propensity.evaluate(scored, "returned", "p")["auc"] > 0.95
 
 
+def test_training_knows_no_later_returns(spark):
+    orders = spark.createDataFrame([(1, 1, dt.date(2024, 6, 1), "paid"), (2, 1, dt.date(2024, 8, 1), "paid")], "order_id long, customer_id long, order_date date, status string")
+    items = spark.createDataFrame([(1, 5, 1, None), (1, 6, 1, None), (2, 5, 1, None)], "order_id long, product_id long, qty long, unit_price decimal(18,2)")
+    returns = spark.createDataFrame([(1, 5, 1), (1, 6, 1), (2, 5, 1)], "order_id long, product_id long, returned_qty long")
+    features = propensity.return_line_features(orders, items, returns, known=returns.where("order_id = 1 and product_id = 6"))
+    assert {(r.order_id, r.product_id): r.returned for r in features.collect()} == {(1, 5): 0.0, (1, 6): 1.0, (2, 5): 1.0}
+
+
 def test_next_month_model_beats_chance_on_held_out_months(spark):
     scored = model_jobs.next_month_purchase_model(spark, data_dir("sf0.01"))
     assert scored.groupBy("customer_id", "year_month").count().where("count > 1").count() == 0
