@@ -9,7 +9,7 @@ DOUBLE happens in the final projection only, so results do not depend on partiti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import DEFAULT_PERIOD, ReportPeriod, as_double, ratio_half_away, year_month
@@ -36,18 +36,19 @@ def returns_agg(returns: DataFrame) -> DataFrame:
     return returns.groupBy(*KEY).agg(F.sum("returned_qty").alias("returned_qty"))
 
 
-def value_merged_lines(paid: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
+def value_merged_lines(paid: DataFrame, items: DataFrame, returns: DataFrame, *also: Column) -> DataFrame:
     """Merge the lines and returns of paid orders per order and product and value each pair exactly.
 
     ``paid`` holds one row per order; all its columns are kept, as are the merged quantity, price and
     returned quantity for product reports. Returns of a pair the order never held are ignored; a NULL
-    price values the line at 0.
+    price values the line at 0. ``also`` holds further aggregates over a pair's rows, sold and returned, which
+    may read any column of the three tables.
 
     Lines and returns go through the join with the orders together. The join already places all rows of
     an order side by side, so merging them afterwards needs no further shuffle of the lines.
     """
-    sold = items.select(*KEY, F.coalesce("qty", F.lit(0).cast("long")).alias("qty"), "unit_price")
-    recorded = sold.unionByName(returns.select(*KEY, "returned_qty"), allowMissingColumns=True)
+    sold = items.withColumn("qty", F.coalesce("qty", F.lit(0).cast("long")))
+    recorded = sold.unionByName(returns, allowMissingColumns=True)
     price = F.coalesce(F.col("unit_price"), F.lit(0).cast(MONEY))
     return (
         recorded.join(paid, "order_id")
@@ -56,6 +57,7 @@ def value_merged_lines(paid: DataFrame, items: DataFrame, returns: DataFrame) ->
             F.sum("qty").alias("qty"),
             F.max("unit_price").alias("unit_price"),
             F.coalesce(F.sum("returned_qty"), F.lit(0).cast("long")).alias("returned_qty"),
+            *also,
         )
         .where(F.col("qty").isNotNull())  # only returns have no quantity sold
         .withColumn("line_gross_amount", F.col("qty") * price)

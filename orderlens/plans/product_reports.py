@@ -5,6 +5,8 @@ Jobs that read an intermediate table several times store it first, under the ses
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.expressions import DEFAULT_PERIOD, ReportPeriod
@@ -63,6 +65,12 @@ def return_slip_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return returned_goods.return_slip_reconciliation(read_table(spark, base_dir, "return_slips"), base.items, base.returns)
 
 
+def return_reserve_by_month(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
+    """Counts only what had arrived when the year ended."""
+    inputs = ReportInputs.read(spark, base_dir, as_of=dt.datetime(year + 1, 1, 1))
+    return returned_goods.return_reserve_by_month(inputs.base.orders, inputs.base.items, inputs.raw.return_lines, year)
+
+
 def repeat_purchase_curve(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     return activity.repeat_purchase_curve(ReportInputs.read(spark, base_dir, period).paid, period)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from orderlens.plans.report_sql import with_report_tables
+from orderlens.plans.report_sql import arrived_before, with_report_tables
 
 _PAIRS = """
 basket AS (SELECT DISTINCT p.order_id, p.customer_id, i.product_id FROM paid p JOIN st_items i USING (order_id)),
@@ -101,6 +101,33 @@ side AS (
        FROM side LEFT JOIN items_agg USING (order_id, product_id) WHERE units_recorded <> units_on_slips""",
 )
 
+RETURN_RESERVE_BY_MONTH = arrived_before(
+    with_report_tables(
+        """back AS (
+  SELECT month(l.order_date) AS m,
+         greatest(0, date_diff('month', date_trunc('month', l.order_date), date_trunc('month', (r.loaded_at AT TIME ZONE 'UTC')::DATE))) AS age,
+         coalesce(r.returned_qty, 0) * coalesce(l.unit_price, 0) AS worth
+  FROM lines l JOIN (SELECT * FROM return_lines) r USING (order_id, product_id)
+),
+c AS (
+  SELECT m, k, coalesce((SELECT sum(worth) FROM back b WHERE b.m = t.m AND b.age <= k), 0)::DOUBLE AS c
+  FROM range(1, 13) t(m), range(0, 12) a(k)
+),
+f AS (
+  SELECT a.k, CASE WHEN sum(a.c) > 0 THEN sum(b.c) / sum(a.c) ELSE 1 END AS f
+  FROM c a JOIN c b ON b.m = a.m AND b.k = a.k + 1 WHERE a.m <= 11 - a.k GROUP BY a.k
+),
+known AS (
+  SELECT m, c AS back, coalesce((SELECT product(f) FROM f WHERE f.k >= 12 - m), 1) AS growth,
+         coalesce((SELECT sum(line_gross_amount) FROM lines WHERE month(order_date) = m), 0)::DOUBLE AS gross
+  FROM c WHERE k = 12 - m
+)""",
+        """SELECT printf('2024-%02d', m) AS year_month, gross AS gross_revenue, back AS returned_to_date, back * (growth - 1) AS expected_returns,
+              gross - back * growth AS expected_net FROM known""",
+    ),
+    "2025-01-01 00:00:00",
+)
+
 REPEAT_PURCHASE_CURVE = with_report_tables(
     """purchase AS (SELECT DISTINCT customer_id, order_date AS day FROM paid),
 begun AS (SELECT customer_id, min(day) AS day FROM purchase GROUP BY ALL),

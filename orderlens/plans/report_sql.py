@@ -247,8 +247,12 @@ FROM t"""
 
 def revenue_by_customer_as_of(as_of: str = "2025-01-15 00:00:00") -> str:
     """The per-customer revenue report over rows that arrived before ``as_of`` (UTC)."""
+    return arrived_before(REVENUE_BY_CUSTOMER, as_of)
+
+
+def arrived_before(body: str, as_of: str) -> str:
+    """The query ``body`` over rows that arrived before ``as_of`` (UTC)."""
     cut = f"TIMESTAMPTZ '{as_of}+00'"
-    body = REVENUE_BY_CUSTOMER
     for table in ("order_headers", "order_lines", "return_lines"):
         body = body.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE loaded_at < {cut})")
     return body

@@ -18,6 +18,7 @@ CASES = {
     "revenue_impact_of_line_errors": (product_reports.revenue_impact_of_line_errors, product_sql.REVENUE_IMPACT_OF_LINE_ERRORS),
     "returns_by_reason_and_week": (product_reports.returns_by_reason_and_week, product_sql.RETURNS_BY_REASON_AND_WEEK),
     "return_slip_reconciliation": (product_reports.return_slip_reconciliation, product_sql.RETURN_SLIP_RECONCILIATION),
+    "return_reserve_by_month": (product_reports.return_reserve_by_month, product_sql.RETURN_RESERVE_BY_MONTH),
     "repeat_purchase_curve": (product_reports.repeat_purchase_curve, product_sql.REPEAT_PURCHASE_CURVE),
     "revenue_change_drivers": (product_reports.revenue_change_drivers, product_sql.REVENUE_CHANGE_DRIVERS),
 }
@@ -108,6 +109,19 @@ def test_slips_and_recorded_returns_that_disagree(spark):
     assert sorted(found) == [(10, 1, 4, 2, 2, 8.0), (10, 2, 0, 1, -1, 0.0), (10, 3, 5, 0, 5, 0.0)]
 
 
+def test_returns_still_to_come_by_hand(spark):
+    orders = spark.createDataFrame([(m, 1, D(f"2024-{m:02d}-15"), "paid") for m in (1, 10, 11, 12)], "order_id long, customer_id long, order_date date, status string")
+    items = spark.createDataFrame([(m, 1, 10, Decimal(10)) for m in (1, 10, 11, 12)], "order_id long, product_id long, qty long, unit_price decimal(18,2)")
+    back = [(1, "2024-01-20", 1), (1, "2024-02-20", 1), (10, "2024-10-01", 1), (10, "2024-11-30", 2), (11, "2024-11-20", 2), (12, "2024-12-31", 4), (12, "2024-12-31", None)]
+    returns = spark.createDataFrame([(o, 1, q, dt.datetime.fromisoformat(f"{day}T12:00:00+00:00")) for o, day, q in back], "order_id long, product_id long, returned_qty long, loaded_at timestamp")
+    report = {r[0]: tuple(r)[1:] for r in returned_goods.return_reserve_by_month(orders, items, returns, 2024).collect()}
+    assert len(report) == 12 and report["2024-05"] == (0.0, 0.0, 0.0, 0.0)
+    assert report["2024-01"] == (100.0, 20.0, 0.0, 80.0)
+    # From age 0 to 1, the returns of January, October and November grew from 10 + 10 + 20 to 20 + 30 + 20; later they didn't.
+    assert report["2024-11"] == (100.0, 20.0, 0.0, 80.0)
+    assert report["2024-12"] == (100.0, 40.0, pytest.approx(40 * 0.75), pytest.approx(30.0))
+
+
 def test_repeat_purchases_by_hand(spark):
     orders = [(1, "2024-01-01"), (1, "2024-01-01"), (1, "2024-01-11"), (2, "2024-01-05"), (2, "2024-01-25"), (2, "2024-01-26"), (3, "2024-01-31"), (4, "2024-12-31")]
     paid = spark.createDataFrame([(c, D(day)) for c, day in orders], "customer_id long, order_date date")
