@@ -7,14 +7,27 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions.expressions import DEFAULT_PERIOD, ReportPeriod, utc_date
 from orderlens.operators import history
 from orderlens.plans.incremental import CustomerMonthRevenue
 from orderlens.plans.inputs import ReportInputs
+from orderlens.plans.parts import ORDERS_PER_RANGE, PartedTables, order_range
 from orderlens.plans.storage import TableStore, dataset_namespace, new_version, work_root
+from orderlens.schemas import ORDER_HEADERS
 from orderlens.sources.raw import RawTables, arrived_between, read_table
 
+CURRENT_ORDERS = T.StructType([*ORDER_HEADERS[:4], T.StructField("updated_at", T.TimestampType())])
+ORDER_VERSIONS = T.StructType(
+    [
+        *ORDER_HEADERS[:4],
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+        T.StructField("is_current", T.BooleanType()),
+    ]
+)
+
 
 def _arrival_years(order_headers: DataFrame) -> list[int]:
     """Distinct arrival years (one row per year, so the list is small)."""
@@ -23,19 +36,22 @@ def _arrival_years(order_headers: DataFrame) -> list[int]:
 
 
 class CurrentOrders:
-    """Stored current-orders table: the latest valid arrival per order id wins."""
+    """Stored current-orders table: the latest valid arrival per order id wins.
 
-    NAME = "orders_current"
+    A batch reads and rewrites only the ranges of order ids that it touches.
+    """
 
-    def __init__(self, store: TableStore):
-        self.store = store
+    def __init__(self, store: TableStore, orders_per_range: int = ORDERS_PER_RANGE):
+        self.tables = PartedTables(store, {"orders": (CURRENT_ORDERS, order_range(orders_per_range))})
 
     def merge(self, arriving: DataFrame) -> None:
-        current = self.store.read(self.NAME) if self.store.exists(self.NAME) else None
-        self.store.write(self.NAME, history.merge_latest_orders(current, arriving))
+        versions, ranges = self.tables.versions(), self.tables.parts_of("orders", arriving)
+        merged = history.merge_latest_orders(self.tables.read("orders", versions, ranges), arriving)
+        self.tables.rewrite("orders", versions, merged, ranges)
+        self.tables.publish(versions)
 
     def read(self) -> DataFrame:
-        return self.store.read(self.NAME)
+        return self.tables.read("orders", self.tables.versions())
 
 
 def orders_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,32 +66,24 @@ def orders_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 class OrderHistory:
     """Stored order events and version history, merged batch by batch.
 
-    Events (one per order id and arrival time) are merged idempotently; the versions of the orders
-    a batch touches are rebuilt from their events, the others are carried over.
+    Events (one per order id and arrival time) are merged idempotently, and the versions of the orders they
+    belong to are rebuilt from them. A batch reads and rewrites only the ranges of order ids that it touches.
+    Events and versions change together.
     """
 
-    def __init__(self, store: TableStore):
-        self.store = store
+    def __init__(self, store: TableStore, orders_per_range: int = ORDERS_PER_RANGE):
+        part = order_range(orders_per_range)
+        self.tables = PartedTables(store, {"events": (ORDER_HEADERS, part), "history": (ORDER_VERSIONS, part)})
 
     def merge(self, arriving: DataFrame) -> None:
-        fresh = history.order_events(arriving)
-        touched = fresh.select("order_id").distinct()
-        if self.store.exists("events"):
-            old_events = self.store.read("events")
-            events = history.order_events(old_events.unionByName(fresh))
-            old_history = self.store.read("history").join(touched, "order_id", "left_anti")
-        else:
-            events, old_history = fresh, None
-        version = self.store.stage("events", events)
-        events = self.store.read_version("events", version)
-        rebuilt = history.order_versions(events.join(touched, "order_id", "left_semi"))
-        merged = rebuilt if old_history is None else old_history.unionByName(rebuilt)
-        history_version = self.store.stage("history", merged)
-        self.store.publish("events", version)
-        self.store.publish("history", history_version)
+        versions, ranges = self.tables.versions(), self.tables.parts_of("events", arriving)
+        stored = self.tables.read("events", versions, ranges)
+        self.tables.rewrite("events", versions, history.order_events(stored.unionByName(arriving.select(*stored.columns))), ranges)
+        self.tables.rewrite("history", versions, history.order_versions(self.tables.read("events", versions, ranges)), ranges)
+        self.tables.publish(versions)
 
     def read(self) -> DataFrame:
-        return self.store.read("history")
+        return self.tables.read("history", self.tables.versions())
 
 
 def order_status_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,21 +3,15 @@
 Instead of recomputing the report from all rows, each batch of arriving rows (order headers, order
 lines, returns) updates it:
 
-1. the batch's rows are appended to the stored arrived-row tables (one folder per batch);
-2. the orders the batch touches are found, and only their per-order contributions (gross and
-   returned per paid in-period order, keyed by customer and month) are recomputed from their
-   arrived rows;
-3. only the customer-months those orders belonged to before or after the batch are re-summed
-   from the contribution table; every other report row is carried over untouched.
-
-Both stored tables are partitioned by order month, and each month partition is versioned on its
-own: a batch rewrites only the months of the orders it touches (mostly the latest few, plus the
-months of late returns), so its cost follows the batch, not the whole history.
-
-The whole state (applied batch ids, arrived-row folders, contribution and report versions) is one
-commit record published after all writes of a batch, so a batch is applied entirely or not at
-all, and a batch whose id was already applied is ignored. Late rows are never dropped: a return
-arriving months after the sale simply touches its order again.
+1. the batch's rows join the stored rows of their orders, which lie in ranges of order ids; only the
+   ranges of the touched orders are read and rewritten;
+2. the touched orders are valued as they were before the batch and as they are after it;
+3. the difference is added to the customer-months it belongs to. Sums are exact, so adding differences never
+   drifts. Only months with a difference are rewritten.
+
+All stored parts change together, when the batch's record is published. A batch whose id was already
+applied is ignored. Late rows are never dropped: a return arriving months after the sale simply touches
+its order again.
 """
 
 from __future__ import annotations
@@ -29,156 +23,93 @@ from pyspark.sql import types as T
 from orderlens.functions.expressions import DEFAULT_PERIOD, ReportPeriod, year_month
 from orderlens.operators.base_tables import first_valid_orders, order_items, stored_returns
 from orderlens.operators.revenue import money_columns, paid_orders, value_merged_lines
-from orderlens.plans.storage import TableStore, new_version
+from orderlens.plans.parts import ORDERS_PER_RANGE, PartedTables, order_range
+from orderlens.plans.storage import TableStore
 from orderlens.schemas import ORDER_HEADERS, ORDER_LINES, RETURN_LINES
 
 ARRIVED = {"order_headers": ORDER_HEADERS, "order_lines": ORDER_LINES, "return_lines": RETURN_LINES}
-CONTRIBUTIONS = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("year_month", T.StringType()),
-        T.StructField("gross", T.DecimalType(38, 2)),
-        T.StructField("returned", T.DecimalType(38, 2)),
-    ]
-)
 REPORT = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
         T.StructField("year_month", T.StringType()),
+        T.StructField("orders", T.LongType()),
         T.StructField("gross", T.DecimalType(38, 2)),
         T.StructField("returned", T.DecimalType(38, 2)),
     ]
 )
+AMOUNTS = ["orders", "gross", "returned"]
 
 
 def order_contributions(
     headers: DataFrame, lines: DataFrame, returns: DataFrame, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Exact gross and returned amount of each paid in-period order, with its customer and month."""
+    """What each paid in-period order adds to its customer-month, in the columns of ``REPORT``."""
     paid = paid_orders(first_valid_orders(headers).drop("loaded_at"), period)
     valued = value_merged_lines(paid, order_items(lines), stored_returns(returns))
     return valued.groupBy("order_id", "customer_id", year_month(F.col("order_date")).alias("year_month")).agg(
+        F.lit(1).cast("long").alias("orders"),
         F.sum("line_gross_amount").cast("decimal(38,2)").alias("gross"),
         F.sum("line_returned_amount").cast("decimal(38,2)").alias("returned"),
-    )
+    ).drop("order_id")
 
 
 def sum_contributions(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy("customer_id", "year_month").agg(
-        F.sum("gross").cast("decimal(38,2)").alias("gross"),
-        F.sum("returned").cast("decimal(38,2)").alias("returned"),
-    )
-
-
-MONTH_PARTITION = "order_month"
+    sums = [F.sum(c).cast(REPORT[c].dataType).alias(c) for c in AMOUNTS]
+    return contributions.groupBy("customer_id", "year_month").agg(*sums)
 
 
 class CustomerMonthRevenue:
     """The stored customer-month revenue report under ``root``, updated batch by batch."""
 
-    STATE = "state"
-
-    def __init__(self, spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD):
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, orders_per_range: int = ORDERS_PER_RANGE
+    ):
         self.store = TableStore(spark, root)
         self.period = period
+        arrived = {name: (schema, order_range(orders_per_range)) for name, schema in ARRIVED.items()}
+        self.tables = PartedTables(self.store, {**arrived, "report": (REPORT, F.col("year_month"))})
 
-    def state(self) -> dict:
-        latest = self.store.latest_commit(self.STATE)
-        if latest is not None:
-            return latest
-        return {"batches": [], "arrived": {name: [] for name in ARRIVED}, "contributions": {}, "report": {}}
+    def state(self) -> dict[str, dict[str, str]]:
+        """Which version holds each range of orders and each month of the report."""
+        return self.tables.versions()
 
     def applied(self, batch_id: str) -> bool:
-        return batch_id in self.state()["batches"]
-
-    def _arrived(self, state: dict, name: str) -> DataFrame:
-        paths = [self.store.version_path(name, v) for v in state["arrived"][name]]
-        if not paths:
-            return self.spark.createDataFrame([], ARRIVED[name])
-        return self.spark.read.schema(ARRIVED[name]).parquet(*paths)
-
-    def _months(self, name: str, versions: dict[str, str], schema: T.StructType, months=None) -> DataFrame:
-        """The stored month partitions of ``name`` (all, or those in ``months``)."""
-        paths = [
-            f"{self.store.version_path(name, v)}/{MONTH_PARTITION}={m}"
-            for m, v in sorted(versions.items())
-            if months is None or m in months
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _stage_months(self, name: str, df: DataFrame, versions: dict[str, str], months: list[str]) -> dict[str, str]:
-        """Write new versions of the ``months`` partitions of ``name`` from ``df`` (which holds all
-        their rows); returns the month-to-version map after the write. A month left without rows
-        is dropped from the map."""
-        if not months:
-            return versions
-        monthly = df.withColumn(MONTH_PARTITION, F.col("year_month"))
-        version = self.store.stage(name, monthly, partition_by=MONTH_PARTITION)
-        stored = self.store.read_version(name, version, monthly.schema)
-        written = {r[0] for r in stored.select(MONTH_PARTITION).distinct().collect()}
-        updated = {m: v for m, v in versions.items() if m not in months}
-        updated.update({m: version for m in months if m in written})
-        return updated
+        return self.tables.applied(batch_id)
 
     def apply(self, batch_id: str, headers: DataFrame, lines: DataFrame, returns: DataFrame) -> bool:
         """Apply one batch of arriving rows; returns False when ``batch_id`` was already applied."""
-        state = self.state()
-        if batch_id in state["batches"]:
+        if self.applied(batch_id):
             return False
         batch = {"order_headers": headers, "order_lines": lines, "return_lines": returns}
-        arrived = {name: list(versions) for name, versions in state["arrived"].items()}
-        for name, df in batch.items():
-            arrived[name].append(self.store.stage(name, df.select(*ARRIVED[name].fieldNames())))
-        new_state = {"batches": state["batches"] + [batch_id], "arrived": arrived}
-        staged = {name: self.store.read_version(name, arrived[name][-1], ARRIVED[name]) for name in ARRIVED}
-        touched = (
-            staged["order_headers"].select("order_id")
-            .unionByName(staged["order_lines"].select("order_id"))
-            .unionByName(staged["return_lines"].select("order_id"))
-            .distinct()
-        )
-
-        def touched_rows(name: str) -> DataFrame:
-            # With no earlier arrivals, every arrived row is this batch's and its order is touched.
-            if not state["arrived"][name]:
-                return staged[name]
-            return self._arrived(new_state, name).join(touched, "order_id", "left_semi")
-
-        old_contrib = self._months("contributions", state["contributions"], CONTRIBUTIONS)
-        fresh = order_contributions(
-            touched_rows("order_headers"), touched_rows("order_lines"), touched_rows("return_lines"), self.period
-        )
-        fresh_version = self.store.stage("fresh_contributions", fresh)
-        fresh = self.store.read_version("fresh_contributions", fresh_version, CONTRIBUTIONS)
-        keys = ["customer_id", "year_month"]
-        affected = (
-            old_contrib.join(touched, "order_id", "left_semi").select(*keys)
-            .unionByName(fresh.select(*keys))
-            .distinct()
-        )
-        # The months a batch touches: a handful of rows, bounded by the calendar.
-        months = sorted(r[0] for r in affected.select("year_month").distinct().collect())
-
-        old_month_contrib = self._months("contributions", state["contributions"], CONTRIBUTIONS, months)
-        contributions = old_month_contrib.join(touched, "order_id", "left_anti").unionByName(fresh)
-        new_state["contributions"] = self._stage_months("contributions", contributions, state["contributions"], months)
-        contributions = self._months("contributions", new_state["contributions"], CONTRIBUTIONS, months)
-
-        old_report = self._months("report", state["report"], REPORT, months)
-        report = old_report.join(affected, keys, "left_anti").unionByName(
-            sum_contributions(contributions.join(affected, keys, "left_semi"))
-        )
-        new_state["report"] = self._stage_months("report", report, state["report"], months)
-        self.store.publish(self.STATE, new_version(), new_state)
+        ids = headers.select("order_id").unionByName(lines.select("order_id")).unionByName(returns.select("order_id"))
+        touched = self.store.read_version("touched", self.store.stage("touched", ids.distinct()), ids.schema)
+        ranges = self.tables.parts_of("order_headers", touched)
+        before = self.state()
+        after = {name: dict(parts) for name, parts in before.items()}
+        for name, rows in batch.items():
+            columns = ARRIVED[name].fieldNames()
+            own = self.tables.parts_of(name, rows)
+            self.tables.rewrite(name, after, self.tables.read(name, before, own).unionByName(rows.select(*columns)), own)
+
+        def contributions(versions: dict[str, dict[str, str]]) -> DataFrame:
+            rows = [self.tables.read(name, versions, ranges).join(touched, "order_id", "left_semi") for name in ARRIVED]
+            return order_contributions(*rows, self.period)
+
+        changes = contributions(after)
+        if before["order_headers"]:
+            taken_back = contributions(before).select("customer_id", "year_month", *((-F.col(c)).alias(c) for c in AMOUNTS))
+            changes = changes.unionByName(taken_back)
+        changes = sum_contributions(changes).where(" or ".join(f"{c} <> 0" for c in AMOUNTS))
+        changes = self.store.read_version("changes", self.store.stage("changes", changes), REPORT)
+        months = self.tables.parts_of("report", changes)
+        report = sum_contributions(self.tables.read("report", before, months).unionByName(changes)).where("orders > 0")
+        self.tables.rewrite("report", after, report, months)
+        self.tables.publish(after, batch_id)
         return True
 
     def report(self) -> DataFrame:
         """The current report with the columns of the customer-month revenue report."""
-        stored = self._months("report", self.state()["report"], REPORT)
+        stored = self.tables.read("report", self.state())
         return (
             stored.withColumn("net", F.col("gross") - F.col("returned"))
             .orderBy("customer_id", "year_month")

@@ -105,3 +105,38 @@ def test_incremental_refresh_ignores_replayed_batch_and_keeps_other_rows(spark):
         }
     assert changed, "the month of arrivals should change some customer-months"
     assert changed <= touched_months, "only customer-months of touched orders may change"
+
+
+def _versions_changed(before, after):
+    return {(name, part) for name in after for part in before[name].keys() | after[name].keys() if before[name].get(part) != after[name].get(part)}
+
+
+def test_a_batch_of_one_order_rewrites_only_its_range(spark):
+    raw = RawTables.read(spark, data_dir("sf0.001"))
+    ids = [r.order_id for r in raw.order_headers.where("status = 'paid' and year(order_date) = 2024").select("order_id").distinct().orderBy("order_id").collect()]
+    order, part = ids[len(ids) // 2], str(ids[len(ids) // 2] // 100)
+    root = f"{work_root(spark)}/test-ranges/{new_version()}"
+    one = F.col("order_id") == order
+
+    for table, name in ((CurrentOrders(TableStore(spark, f"{root}/current"), 100), "orders"), (OrderHistory(TableStore(spark, f"{root}/history"), 100), "history")):
+        table.merge(raw.order_headers)
+        rows, before = spark_rows(table.read()), table.tables.versions()
+        assert len(before[name]) > 10
+        table.merge(raw.order_headers.where(one))
+        assert {p for _, p in _versions_changed(before, table.tables.versions())} == {part}
+        assert_rows_equal(spark_rows(table.read()), rows, name)
+
+    report = CustomerMonthRevenue(spark, f"{root}/report", orders_per_range=100)
+    report.apply("all", raw.order_headers, raw.order_lines, raw.return_lines)
+    before = report.state()
+    total = report.report().agg(F.sum("gross_revenue")).first()[0]
+    sold = raw.order_lines.limit(1).select(F.lit(order).alias("order_id"), F.lit(-1).cast("long").alias("product_id"), F.lit(2).cast("long").alias("qty"), F.lit(5).cast("decimal(18,2)").alias("unit_price"), "loaded_at")
+    none = raw.order_headers.where("false"), raw.return_lines.where("false")
+    for batch in range(3):
+        report.apply(f"line {batch}", none[0], sold, none[1])
+    after = report.state()
+    changed = _versions_changed(before, after)
+    assert {p for name, p in changed if name == "order_lines"} == {part}
+    assert len(changed) == 2  # that range, and one month of the report
+    assert {name: len(parts) for name, parts in before.items()} == {name: len(parts) for name, parts in after.items()}
+    assert abs(report.report().agg(F.sum("gross_revenue")).first()[0] - total - 30) < 0.01

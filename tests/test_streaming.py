@@ -100,12 +100,12 @@ def test_revenue_stream_survives_stops_in_any_batch(spark):
     assert not job.run(sources, max_files=1, stop_after=2)
     assert not job.run(sources, max_files=1, stop_after=1, stop_before_merge=True)
     assert job.run(sources, max_files=1)
-    applied = job.report.state()["batches"]
+    applied = job.report.state()
     assert len(applied) == len(set(applied)) >= 4, applied
     assert_matches_sql(job.read(), base, monitor_sql.STREAMING_REVENUE_MONTHLY, "stopped and resumed")
     # A further run finds no new files and changes nothing.
     assert job.run(sources, max_files=1)
-    assert job.report.state()["batches"] == applied
+    assert job.report.state() == applied
 
 
 def test_csv_ingest_takes_each_line_once_across_replays_and_restarts(spark):
