@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,36 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(lowest.select("high", F.col("root").alias("low"))).distinct()
 
 
+def spanning_links(links: DataFrame, nodes_held: int = 500_000) -> DataFrame:
+    """Fewer links (two LONG columns) that still connect the same nodes.
+
+    Each task drops a link between nodes that its earlier links connect already. So a group in which all are
+    linked leaves about one link per member, not one per pair. A task that has met ``nodes_held`` nodes forgets
+    them and starts anew, which may keep more links but loses none.
+    """
+
+    def joining(batches):
+        parent: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while (above := parent.setdefault(node, node)) != node:
+                parent[node] = node = parent[above]
+            return node
+
+        for batch in batches:
+            keep = []
+            for at, (a, b) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+                a, b = root(a), root(b)
+                if a != b:
+                    parent[a] = b
+                    keep.append(at)
+            yield batch.take(pa.array(keep, pa.int64()))
+            if len(parent) > nodes_held:
+                parent.clear()
+
+    return links.mapInArrow(joining, links.schema)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node``, ``root`` for every node in ``links`` (two LONG columns): root is the smallest node reachable.
 

@@ -19,6 +19,7 @@ from orderlens.llm.word_arrays import PUNCTUATION, Words, word_blocks
 
 FEATURES = 1 << 16
 SWITCH_COST = 12.0
+SCORES_HELD = 1 << 22  # bytes of text looked at together, times languages
 # Scripts by the first byte of their letters in UTF-8. 0: no letter, as digits have none.
 SCRIPT_BYTES = {
     "latin": [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xCA)],
@@ -61,9 +62,11 @@ class LanguageModel:
     def word_scores(self, words: Words) -> np.ndarray:
         """Per word and language; all equal for words without letters or in an unknown script."""
         threes, others = letter_features(words)
-        sums = np.zeros((len(words.data) + 1, len(self.languages)))
-        np.cumsum(self.weights[threes], axis=0, out=sums[1 : len(threes) + 1])
-        scores = sums[np.maximum(words.end - 2, words.start)] - sums[words.start]
+        sums, last = np.zeros(len(words.data) + 1), np.maximum(words.end - 2, words.start)
+        scores = np.empty((len(words.start), len(self.languages)))
+        for language, weights in enumerate(np.ascontiguousarray(self.weights.T)):
+            np.cumsum(weights[threes], out=sums[1 : len(threes) + 1])
+            scores[:, language] = sums[last] - sums[words.start]
         for feature in others:
             scores += self.weights[feature]
         script = word_scripts(words)
@@ -181,9 +184,10 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def label(batches):
         known = LanguageModel(*shared.value)
+        block_bytes = SCORES_HELD // max(len(known.languages), 4)
         for batch in batches:
             texts, out = batch.column(1), [("und", 0.0, [])] * batch.num_rows
-            for words in word_blocks(texts, fold_case=True, separators=PUNCTUATION) if known.languages else ():
+            for words in word_blocks(texts, block_bytes, fold_case=True, separators=PUNCTUATION) if known.languages else ():
                 if not len(words.start):
                     continue
                 scores = known.word_scores(words)

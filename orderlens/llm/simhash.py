@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.corpus import read_table, row_key, stored, with_columns
-from orderlens.llm.graph import components
+from orderlens.llm.graph import components, spanning_links
 
 BITS = 64
 COARSE = 16  # leading bits of a partition whose values are counted, so a count table has a fixed size
@@ -215,10 +215,10 @@ def similar_fingerprints(distinct: DataFrame, distance: int) -> DataFrame:
     near = (
         (asked["part"] == met["part"])
         & (asked["value"] == met["value"])
-        & (asked["probe"] != met["fp"])
+        & (asked["probe"] < met["fp"])  # each finds all others, so one of the two is enough
         & (F.bit_count(asked["probe"].bitwiseXOR(met["fp"])) <= distance)
     )
-    return asked.join(met, near).select(F.least("probe", "fp").alias("a"), F.greatest("probe", "fp").alias("b"))
+    return asked.join(met, near).select(F.col("probe").alias("a"), F.col("fp").alias("b"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
@@ -233,7 +233,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, distance: int
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
     distinct = stored(marked.groupBy("fp").agg(first), "distinct-fingerprints")
-    roots = components(similar_fingerprints(distinct, distance))
+    roots = components(spanning_links(similar_fingerprints(distinct, distance)))
     placed = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     named = placed.groupBy("root").agg(F.min("first").alias("of"))
     per_fp = stored(placed.join(named, "root").select("fp", F.col("of.doc_id").alias("component_id"), F.col("of.key").alias("component_key")), "fingerprint-groups")

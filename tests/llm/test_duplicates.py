@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from orderlens.llm.corpus import row_key
-from orderlens.llm.graph import components
+from orderlens.llm.graph import components, spanning_links
 from orderlens.llm.passages import without_repeats
 from orderlens.llm.simhash import near_duplicate_groups, similar_fingerprints
 
@@ -53,6 +53,18 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_a_dense_family_leaves_few_links(spark):
+    flips = {1 << a | 1 << b for a in range(40) for b in range(40)}
+    family = spark.createDataFrame([(0x123456789ABCDEF ^ flip,) for flip in flips], "fp long")
+    links = similar_fingerprints(family, 4)
+    assert links.distinct().count() == len(flips) * (len(flips) - 1) // 2
+    for held in (500_000, 100):
+        few = spanning_links(links, held)
+        assert len({row.root for row in components(few).collect()}) == 1
+        assert components(few).count() == len(flips) - 1
+    assert spanning_links(links).count() <= 8 * len(flips)  # one a member in each of eight tasks
+
+
 def test_near_duplicate_groups(odd_texts, documents):
     for docs in (documents, odd_texts):
         rows = [(r.doc_id, r.text) for r in docs.collect()]

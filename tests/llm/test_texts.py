@@ -1,16 +1,20 @@
 """Languages, quality, leaks, pages and chats, on small made-up rows and held-out documents."""
 
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderlens.llm.chat import PART, formatted_conversations, read_back
 from orderlens.llm.corpus import read_table
-from orderlens.llm.language import learn_languages, with_language
+from orderlens.llm.language import FEATURES, SCRIPT_BYTES, LanguageModel, learn_languages, letter_features, with_language
 from orderlens.llm.leaks import find_leaks
 from orderlens.llm.pages import extract_text, page_lines
 from orderlens.llm.quality import binomial_tail, safe_cutoffs, text_measures, with_quality_verdict
+from orderlens.llm.word_arrays import word_blocks
 from tests.support import data_dir
 
 
@@ -128,3 +132,20 @@ def test_chats_read_back_with_control_strings_and_attachments(spark):
     said = read_back(chats).where("conv_id = 1").first().said
     assert [(t.role, t.learnt) for t in said] == [("user", ""), ("assistant", "a%25<|image|>\n\n"), ("", "")]
     assert said[0].text == "%3C <|end|>\n<|turn|>assistant\n<|image|></s>[INST]"
+
+
+def test_memory_of_a_hundred_languages():
+    rng = np.random.default_rng(1)
+    model = LanguageModel([str(i) for i in range(100)], rng.normal(size=(FEATURES, 100)), np.ones((len(SCRIPT_BYTES) + 1, 100), bool))
+    text = "ab cde " * 20_000 + "x" * 1_000_000  # mostly one word
+    (words,) = word_blocks(pa.array([text]))
+    tracemalloc.start()
+    scores = model.word_scores(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores.shape == (40_001, 100)
+    assert peak < 250_000_000
+    threes, others = letter_features(words)
+    for word in (0, 1, 40_000):
+        features = [*threes[words.start[word] : max(words.end[word] - 2, words.start[word])], *(kind[word] for kind in others)]
+        assert np.allclose(scores[word], model.weights[features].sum(axis=0))
