@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.expressions import DEFAULT_PERIOD, ReportPeriod, year_month
-from orderlens.operators import cohorts, constraints, quality, revenue
+from orderlens.operators import cohorts, constraints, posting, quality, revenue
 from orderlens.operators.base_tables import BaseTables
 from orderlens.plans.storage import TableStore, dataset_namespace, new_version, work_root
 from orderlens.sources.csv_files import read_csv_folder
@@ -58,6 +58,28 @@ def order_line_csv_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_order_line_csv(spark, base_dir).read("order_line_csv_quarantine")
 
 
+def csv_drop_posting_run(spark: SparkSession, base_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Posts dropped CSV lines to the order lines and shows how each month's revenue changes.
+
+    Stores the combined ``order_lines``, where posted lines name their source, the ``quarantine`` of unreadable
+    lines, and the ``issue_log`` over the combined lines. A line that an earlier run posted isn't posted again.
+    """
+    store = posting_store(spark, base_dir)
+    inputs = BaseTables.from_raw(RawTables.read(spark, base_dir))
+    classified = classify_csv_lines(read_table(spark, base_dir, "order_line_csv"))
+    store.write("quarantine", rejected_order_lines(classified))
+    earlier = store.read("order_lines").where("source_file is not null") if store.exists("order_lines") else None
+    posted = posting.posted_lines(good_order_lines(classified), earlier)
+    store.write("order_lines", inputs.items.unionByName(posted, allowMissingColumns=True))
+    lines = store.read("order_lines")
+    store.write("issue_log", quality.dq_issues(inputs.customers, inputs.orders, lines.drop(*posting.SOURCE), inputs.returns))
+    return posting.posting_effect(revenue.paid_orders(inputs.orders, period), lines, inputs.returns)
+
+
+def posting_store(spark: SparkSession, base_dir: str) -> TableStore:
+    return TableStore.for_dataset(spark, base_dir, "posting")
+
+
 # ---------------------------------------------------------------- base tables
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from orderlens.plans.report_sql import MONTHLY_REVENUE_TOTALS, PAID_ORDERS
+
 _CLASSIFIED = r"""
 WITH t AS (
   SELECT source_file, line_no, line,
@@ -44,3 +46,16 @@ FROM c WHERE NOT skip AND reason IS NULL"""
 
 ORDER_LINE_CSV_REJECTS = _CLASSIFIED + """
 SELECT source_file, line_no, reason, line FROM c WHERE NOT skip AND reason IS NOT NULL"""
+
+_POSTED = f"(SELECT DISTINCT ON (source_file, line_no) * FROM ({ORDER_LINE_CSV_LOAD}))"
+_COMBINED = f"""(SELECT order_id, product_id, qty, unit_price FROM order_lines
+  UNION ALL SELECT order_id, product_id, qty, unit_price FROM {_POSTED})"""
+
+CSV_DROP_POSTING_RUN = f"""
+SELECT year_month, coalesce(n, 0) AS lines_posted, coalesce(b.gross_revenue, 0) AS gross_before, a.gross_revenue AS gross_after,
+       coalesce(b.net_revenue, 0) AS net_before, a.net_revenue AS net_after
+FROM ({MONTHLY_REVENUE_TOTALS.replace("FROM order_lines", f"FROM {_COMBINED}")}) a
+LEFT JOIN ({MONTHLY_REVENUE_TOTALS}) b USING (year_month)
+LEFT JOIN (
+  SELECT strftime(order_date, '%Y-%m') AS year_month, count(*) AS n FROM {_POSTED} JOIN ({PAID_ORDERS}) USING (order_id) GROUP BY ALL
+) USING (year_month)"""

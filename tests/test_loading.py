@@ -1,11 +1,15 @@
 """Stored tables, clustered layout, CSV export, views and the whole report run."""
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
-from orderlens.plans import loading, revenue_reports
+from orderlens.operators import posting
+from orderlens.plans import loading, loading_sql, revenue_reports
 from orderlens.plans.storage import TableStore
 from orderlens.schemas import ISSUES
-from tests.support import assert_rows_equal, data_dir, spark_rows
+from tests.support import assert_matches_sql, assert_rows_equal, data_dir, spark_rows
 
 
 def test_base_table_load_replaces_on_rerun(spark):
@@ -104,3 +108,29 @@ def test_two_datasets_have_their_own_clustered_tables_with_one_file_per_bucket(s
         rows = {r.table_name: r.rows_stored for r in loading.clustered_layout(spark, base, buckets=4).collect()}
         assert rows["orders"] == revenue_reports.stored_orders(spark, base).count()
         assert len(spark.table(loading.clustered_table(base, "order_items")).inputFiles()) <= 4
+
+
+def test_posting_csv_drops_matches_sql_and_posts_each_line_once(spark):
+    for scale in ("sf0.001", "odd"):
+        base = data_dir(scale)
+        store = loading.posting_store(spark, base)
+        for run in range(2):
+            assert assert_matches_sql(loading.csv_drop_posting_run(spark, base), base, loading_sql.CSV_DROP_POSTING_RUN, f"{scale} {run}") > 0
+        lines = store.read("order_lines")
+        assert lines.where("source_file is null").count() == revenue_reports.ReportInputs.read(spark, base).base.items.count()
+        assert lines.where("source_file is not null").count() == loading.order_line_csv_load(spark, base).select("source_file", "line_no").distinct().count()
+        assert store.read("quarantine").count() == loading.order_line_csv_rejects(spark, base).count()
+        assert store.read("issue_log").where("issue_type = 'EXACT_DUPLICATE_ORDER_ITEM_ROW'").count() > 0
+
+
+def test_effect_of_posted_lines_by_hand(spark):
+    row = "order_id long, product_id long, qty long, unit_price decimal(18,2), source_file string, line_no long"
+    good = spark.createDataFrame([(1, 1, 1, Decimal(9), "a", 1), (1, 1, 1, Decimal(9), "a", 1), (1, 2, 4, Decimal(2), "a", 2), (8, 1, 1, None, "b", 1)], row)
+    posted = posting.posted_lines(good.where("source_file = 'b'"))
+    posted = posting.posted_lines(good, posted)
+    assert posted.count() == 3
+    lines = posted.unionByName(spark.createDataFrame([(1, 1, 2, Decimal(5), None, None)], row))
+    paid = spark.createDataFrame([(1, 7, dt.date(2024, 3, 1)), (2, 7, dt.date(2024, 4, 1))], "order_id long, customer_id long, order_date date")
+    returns = spark.createDataFrame([(1, 1, 1), (1, 2, 1)], "order_id long, product_id long, returned_qty long")
+    # Product 1: 2 at 5 become 3 at 9, and the one returned is worth 9. Product 2 had no sale before.
+    assert spark_rows(posting.posting_effect(paid, lines, returns)) == [("2024-03", 2, 10.0, 35.0, 5.0, 24.0)]
