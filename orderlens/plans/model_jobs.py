@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import ReportPeriod
-from orderlens.operators import customer_value, history, propensity
+from orderlens.operators import customer_value, demand, history, propensity
 from orderlens.plans.inputs import ReportInputs
 from orderlens.plans.storage import TableStore, new_version
 
@@ -95,3 +95,26 @@ def customer_value_forecast(spark: SparkSession, base_dir: str, start: dt.date =
     examples = customer_value_features(spark, base_dir, earlier).join(outcomes, "customer_id", "left").fillna(0.0, ["net"])
     model = customer_value.fit(_stored(spark, base_dir, "customer_value", examples))
     return customer_value.forecast(model, customer_value_features(spark, base_dir, start))
+
+
+def ordered_units(spark: SparkSession, base_dir: str, start: dt.date, end: dt.date, known: dt.date | None = None) -> DataFrame:
+    """The lines ordered from ``start`` until before ``end``, as known on a day."""
+    as_of = dt.datetime.combine(known, dt.time()) if known else None
+    base = ReportInputs.read(spark, base_dir, as_of=as_of).base
+    return demand.ordered_units(base.orders, base.items, start, end)
+
+
+def product_demand_forecast(spark: SparkSession, base_dir: str, start: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """The units of each product sold in the past year that will be ordered in each of the four weeks from ``start``.
+
+    The model learns from the four weeks before ``start``: what was known when they began, and what was ordered.
+    """
+    year, ahead = dt.timedelta(weeks=demand.SPANS[-1]), dt.timedelta(weeks=demand.AHEAD)
+    earlier = start - ahead
+    before = ordered_units(spark, base_dir, earlier - year, earlier, known=earlier)
+    lines = _stored(spark, base_dir, "ordered_units", ordered_units(spark, base_dir, start - year, start, known=start))
+    most = demand.highest_usual_units(lines)
+    since = lines.where(F.col("order_date") >= F.lit(earlier)).groupBy("product_id").agg(F.sum(F.least("units", F.lit(most))).alias("units"))
+    examples = demand.product_averages(before, earlier, most).join(since, "product_id", "left").fillna(0.0, ["units"])
+    model = demand.fit(_stored(spark, base_dir, "product_demand", examples))
+    return demand.forecast(model, demand.product_averages(lines, start, most), demand.week_shares(lines, start), start)
