@@ -34,7 +34,7 @@ from orderlens.llm.word_arrays import PUNCTUATION, Words, word_blocks
 PASSAGE, STRIDE = 32, 16
 RANK, SHARDS = 128, 16
 NEAR, SURE, LIKELY = 0.4, 0.75, 0.5
-RARE, ENOUGH = 1e-4, 8
+RARE, ENOUGH = 1e-4, 16
 
 
 @dataclass
@@ -49,7 +49,7 @@ class Items:
     @classmethod
     def read(cls, rows: list[tuple[int, str]]) -> Items:
         hashes, answers = [], []
-        for words in word_blocks(pa.array([text for _, text in rows], pa.string()), fold_case=True, separators=PUNCTUATION):
+        for words in word_blocks(pa.array([text for _, text in rows], pa.string()), separators=PUNCTUATION):
             for i in range(words.rows):
                 mine = np.flatnonzero(words.row == i)
                 hashes.append(words.hash[mine])
@@ -67,7 +67,7 @@ class Items:
 
 
 def item_blocks(benchmark: DataFrame, size: int) -> Iterator[Items]:
-    rows = benchmark.where("text is not null").select("item_id", "text").toLocalIterator()
+    rows = benchmark.where("text is not null").select("item_id", F.lower("text")).toLocalIterator()
     while block := list(islice(rows, size)):
         items = Items.read([tuple(row) for row in block])
         if len(items.terms):
@@ -126,7 +126,7 @@ def term_weights(docs: DataFrame, items: Items) -> np.ndarray:
     def count(batches):
         seen = np.zeros(len(known.terms) + 2)  # then the words not in terms, and all words
         for batch in batches:
-            for words in word_blocks(batch.column(0), fold_case=True, separators=PUNCTUATION):
+            for words in word_blocks(batch.column(0), separators=PUNCTUATION):
                 seen[:-1] += np.bincount(known.places(words.hash) % (len(seen) - 1), minlength=len(seen) - 1)
                 seen[-1] += len(words.start)
         yield _sharded(seen)
@@ -202,7 +202,7 @@ def _leaks_of_block(docs: DataFrame, items: Items, rank: int) -> DataFrame:
 
     def located(batches):
         for batch in batches:
-            for words in word_blocks(batch.column(1), fold_case=True, separators=PUNCTUATION):
+            for words in word_blocks(batch.column(1), separators=PUNCTUATION):
                 places = known.places(words.hash)
                 found = np.flatnonzero((places >= 0) & telling[places])
                 row = words.row[found]
@@ -292,7 +292,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], rank: int
     punctuation do not matter. Null and empty texts and items match nothing; repeated rows and repeated
     items give a row each.
     """
-    packed = docs.select(F.struct(*keep).alias("_row"), "text")
+    packed = docs.select(F.struct(*keep).alias("_row"), F.lower("text").alias("text"))
     found = [_leaks_of_block(packed, items, rank) for items in item_blocks(benchmark, block_items)]
     if not found:
         none = packed.where("false").select("_row", F.lit(0).cast("long").alias("item_id"))

@@ -3,6 +3,7 @@
 import re
 import tracemalloc
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 
 from orderlens.llm.chat import PART, formatted_conversations, read_back
 from orderlens.llm.corpus import read_table
-from orderlens.llm.language import FEATURES, SCRIPT_BYTES, LanguageModel, learn_languages, letter_features, with_language
+from orderlens.llm.language import FEATURES, SCRIPT_BYTES, LanguageModel, best_path, learn_languages, letter_features, with_language
 from orderlens.llm.leaks import find_leaks
 from orderlens.llm.pages import extract_text, page_lines
 from orderlens.llm.quality import binomial_tail, safe_cutoffs, text_measures, with_quality_verdict
@@ -39,6 +40,21 @@ def test_copies_of_one_text_do_not_crowd_out_a_language(spark):
     assert sum(r.lang_pred == "de" for r in found) >= 0.95 * len(found) > 0
 
 
+def test_spans_are_the_best_labelling():
+    rng = np.random.default_rng(3)
+    for _ in range(60):
+        scores = rng.normal(size=(7, 3)).round(2)
+        top = scores.argmax(axis=1)
+
+        def value(labels):
+            return sum(scores[i, x] for i, x in enumerate(labels)) - 1.5 * sum(a != b for a, b in pairwise(labels))
+
+        allowed = (x for x in product(range(3), repeat=7) if all(x[i] == x[i - 1] or top[i] != top[i - 1] for i in range(1, 7)))
+        spans = best_path(scores, 1.5)
+        found = np.repeat([language for _, language in spans], np.diff([start for start, _ in spans] + [7]))
+        assert value(found) == pytest.approx(max(map(value, allowed)))
+
+
 def test_text_measures_against_counting_by_hand(odd_texts, documents):
     for docs in (odd_texts, documents):
         texts = {r.doc_id: r.text or "" for r in docs.collect()}
@@ -48,6 +64,19 @@ def test_text_measures_against_counting_by_hand(odd_texts, documents):
             seen = Counter(phrases)
             repeated = {j for i, p in enumerate(phrases) if seen[p] > 1 for j in range(i, i + 5)}
             assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
+            lines = [x for x in texts[r.doc_id].split("\n") if x.strip(" \t\n\v\f\r")]
+            assert r.n_dup_lines == sum(x in lines[:i] for i, x in enumerate(lines))
+            assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", texts[r.doc_id]))
+
+
+def test_base_rules_at_their_limits(spark):
+    phrase, other = "a b c d e", " ".join(f"w{i}" for i in range(40))
+    texts = {1: "one two three four five six seven eight nine", 2: "1 2 3 4 5 6 7 8 9 10", 3: f"{phrase} {other} {phrase}", 4: f"{phrase} {other[:-4]} {phrase}", 5: "#\n#\n\n \n<b>", 6: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").selectExpr("*", "'en' as lang")
+    judged = {r.doc_id: r for r in with_quality_verdict(docs, spark.createDataFrame([], "doc_id long, quality int")).collect()}
+    assert [judged[i].base_failed for i in texts] == [True, False, False, True, True, True]  # the third has 10 of 50 words in a repeated phrase
+    assert all(r.kept != r.base_failed for r in judged.values())
+    assert (judged[5].n_symbols, judged[5].n_dup_lines) == (4, 1)
 
 
 def test_cutoffs_keep_their_promise(spark):
@@ -84,6 +113,42 @@ def test_leaks_and_paraphrases_are_found(spark, documents):
     assert find_leaks(docs, benchmark.where("false"), ["doc_id"]).count() == find_leaks(docs.where("false"), benchmark, ["doc_id"]).count() == 0
 
 
+def _shared_in_order(item, text):
+    """The longest common subsequence of ``item`` and any stretch of ``text`` of twice its length, as a share of ``item``."""
+    best = 0
+    for start in range(0, max(len(text) - len(item), 1), len(item) // 2):
+        row = [0] * (len(item) + 1)
+        for word in text[start : start + 2 * len(item)]:
+            row = [0, *_next_row(row, item, word)]
+        best = max(best, row[-1])
+    return best / len(item)
+
+
+def _next_row(above, item, word):
+    left = 0
+    for i, own in enumerate(item):
+        left = above[i] + 1 if own == word else max(left, above[i + 1])
+        yield left
+
+
+def test_leaks_against_every_stretch_of_every_text(spark):
+    rng = np.random.default_rng(5)
+    some = lambda n: [f"w{i}" for i in (4000 * rng.random(n) ** 3).astype(int)]  # few frequent words, many rare ones
+    items = {i: some(40) for i in range(12)}
+    texts = {i: some(300) for i in range(60)}
+    for doc in range(0, 60, 2):  # every other text holds an item, with up to three words changed, left out or added
+        said, at = list(items[doc // 2 % 12]), int(rng.integers(0, 300))
+        for change in range(doc // 2 % 4):
+            place = int(rng.integers(0, len(said)))
+            said[place : place + (change < 2)] = some(int(change != 1))
+        texts[doc][at:at] = said
+    shares = {(d, i): _shared_in_order(item, text) for d, text in texts.items() for i, item in items.items()}
+    assert not any(0.45 < share < 0.75 for share in shares.values())  # no case is in doubt
+    table = lambda rows, schema: spark.createDataFrame([(i, " ".join(words)) for i, words in rows.items()], schema)
+    found = find_leaks(table(texts, "doc_id long, text string"), table(items, "item_id long, text string"), ["doc_id"])
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == sorted(pair for pair, share in shares.items() if share > 0.6)
+
+
 def test_page_text(spark):
     page = """<html><head><title>t</title></head><body><nav><a>Menu</a></nav><article><header><h1>Head &amp; more</h1></header>
       <p>One <b>bold</b>\n word<p>Two</p><div class="comments"><p>Me too</p></div><script>var a="</p>";</script></article><footer>End</footer>"""
