@@ -34,7 +34,7 @@ from orderlens.llm.word_arrays import PUNCTUATION, Words, word_blocks
 PASSAGE, STRIDE = 32, 16
 RANK, SHARDS = 128, 16
 NEAR, SURE, LIKELY = 0.4, 0.75, 0.5
-RARE, ENOUGH = 1e-4, 16
+RARE, ENOUGH = 1e-4, 8
 
 
 @dataclass
@@ -288,8 +288,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], rank: int
     """A row per document row and benchmark item that it holds: the columns ``keep``, ``item_id``, ``matched``,
     ``answer_matched`` and ``cosine``.
 
-    ``matched`` is the part of the item, by weight of its words, that the document repeats in order. Case and
-    punctuation do not matter. Null and empty texts and items match nothing; repeated rows and repeated
+    ``matched`` is the part of the item, by weight of its telling words, that the document repeats in order. An item
+    of frequent words alone is judged by its ``ENOUGH`` rarest. Case and punctuation do not matter. Null and empty texts and items match nothing; repeated rows and repeated
     items give a row each.
     """
     packed = docs.select(F.struct(*keep).alias("_row"), F.lower("text").alias("text"))

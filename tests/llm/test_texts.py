@@ -118,7 +118,7 @@ def _shared_in_order(item, text):
     best = 0
     for start in range(0, max(len(text) - len(item), 1), len(item) // 2):
         row = [0] * (len(item) + 1)
-        for word in text[start : start + 2 * len(item)]:
+        for word in filter(set(item).__contains__, text[start : start + 2 * len(item)]):
             row = [0, *_next_row(row, item, word)]
         best = max(best, row[-1])
     return best / len(item)
@@ -133,11 +133,11 @@ def _next_row(above, item, word):
 
 def test_leaks_against_every_stretch_of_every_text(spark):
     rng = np.random.default_rng(5)
-    some = lambda n: [f"w{i}" for i in (4000 * rng.random(n) ** 3).astype(int)]  # few frequent words, many rare ones
+    some = lambda n: [f"w{x % 200}" if x % 2 else f"rare{x}" for x in rng.integers(0, 1 << 40, n).tolist()]
     items = {i: some(40) for i in range(12)}
-    texts = {i: some(300) for i in range(60)}
+    texts = {i: some(1000) for i in range(60)}
     for doc in range(0, 60, 2):  # every other text holds an item, with up to three words changed, left out or added
-        said, at = list(items[doc // 2 % 12]), int(rng.integers(0, 300))
+        said, at = list(items[doc // 2 % 12]), int(rng.integers(0, 1000))
         for change in range(doc // 2 % 4):
             place = int(rng.integers(0, len(said)))
             said[place : place + (change < 2)] = some(int(change != 1))
