@@ -45,7 +45,7 @@ class FeedSource:
 
 
 def snapshot_sources(base_dir: str, names=RAW_SCHEMAS.keys()) -> dict[str, FeedSource]:
-    """The tables of one folder (``<name>.parquet`` side by side) as feeds."""
+    """The tables of one folder (``<name>.parquet``, files or folders, side by side) as feeds."""
     return {name: FeedSource(base_dir, f"{name}.parquet") for name in names}
 
 
@@ -149,7 +149,7 @@ def _file_sink_job(spark: SparkSession, base_dir: str, job: str, stream: DataFra
     out = f"{root}/output"
     run_to_end(stream.writeStream.format("parquet").option("path", out).outputMode("append"), f"{root}/_checkpoint")
     # Reading the sink folder goes through its commit log, so only committed micro-batches count.
-    return spark.read.parquet(out)
+    return spark.read.schema(stream.schema).parquet(out)
 
 
 def late_order_arrivals(

@@ -39,6 +39,28 @@ def test_stream_result_matches_sql(spark, job, sql):
         assert n > 0, f"{job.__name__} {scale} is empty"
 
 
+@pytest.fixture(scope="module")
+def table_folders(spark):
+    """A snapshot whose tables are folders of several files, and one whose tables have no rows."""
+    roots = [tempfile.mkdtemp(prefix="orderlens-folders-") for _ in range(2)]
+    for name in ("order_headers", "order_lines", "return_lines", "order_line_csv"):
+        rows = read_table(spark, data_dir("sf0.001"), name)
+        for root, part in zip(roots, (rows, rows.limit(0))):
+            part.repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return roots
+
+
+@pytest.mark.parametrize("job,sql", [CASES[3]], ids=["stateless"])
+def test_tables_stored_as_folders_are_read_whole(spark, table_folders, job, sql):
+    assert assert_matches_sql(job(spark, table_folders[0]), data_dir("sf0.001"), sql, job.__name__) > 0
+
+
+@pytest.mark.parametrize("job", [jobs.late_order_arrivals])
+def test_empty_feeds_give_an_empty_result(spark, tmp_path, table_folders, job):
+    assert job(spark, table_folders[1]).count() == 0
+    assert job(spark, str(tmp_path)).count() == 0  # no tables yet
+
+
 def _drop_folders(spark, base: str, files: int) -> str:
     """Each raw table written as ``files`` Parquet drops in arrival order, one write per drop, so
     the file source meets them oldest first."""
