@@ -309,11 +309,11 @@ def streaming_restart_from_checkpoint(spark: SparkSession, base_dir: str) -> Dat
 
     The first run stops before merging its first micro-batch, the second right after merging it
     (before Spark records the batch as done); the third run finishes. The report must equal an
-    uninterrupted run.
+    uninterrupted run. Empty feeds give no micro-batch to stop at, and an empty report.
     """
     job = StreamingRevenue(spark, _run_root(spark, base_dir, "revenue_restart"))
     sources = snapshot_sources(base_dir, monitors.FEEDS)
-    stops = [job.run(sources, stop_after=1, stop_before_merge=True), job.run(sources, stop_after=1)]
-    if any(stops) or not job.run(sources):
+    stopped = not job.run(sources, stop_after=1, stop_before_merge=True)
+    if stopped and (job.run(sources, stop_after=1) or not job.run(sources)):
         raise RuntimeError("the streaming revenue job did not stop and resume as planned")
     return job.read()

@@ -50,12 +50,12 @@ def table_folders(spark):
     return roots
 
 
-@pytest.mark.parametrize("job,sql", [CASES[3]], ids=["stateless"])
+@pytest.mark.parametrize("job,sql", [CASES[3], CASES[-1]], ids=["stateless", "stateful"])
 def test_tables_stored_as_folders_are_read_whole(spark, table_folders, job, sql):
     assert assert_matches_sql(job(spark, table_folders[0]), data_dir("sf0.001"), sql, job.__name__) > 0
 
 
-@pytest.mark.parametrize("job", [jobs.late_order_arrivals])
+@pytest.mark.parametrize("job", [jobs.late_order_arrivals, jobs.streaming_restart_from_checkpoint])
 def test_empty_feeds_give_an_empty_result(spark, tmp_path, table_folders, job):
     assert job(spark, table_folders[1]).count() == 0
     assert job(spark, str(tmp_path)).count() == 0  # no tables yet
