@@ -63,14 +63,17 @@ def check_allowed_values(order_headers: DataFrame) -> DataFrame:
 def missing_parents(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, child_table: str) -> DataFrame:
     """Child key values with no parent row, and how many child rows carry each.
 
-    The child side is counted per key before the anti-join (a partial aggregation that also
-    absorbs hot keys), and the parent side is reduced to distinct keys.
+    Child and parent keys are counted together in one aggregation, so that a task holds each of its keys
+    once, and neither side is sorted.
     """
-    per_key = child.where(F.col(child_key).isNotNull()).groupBy(child_key).agg(F.count("*").alias("child_rows"))
-    parents = parent.select(F.col(parent_key).alias(child_key)).distinct()
-    return per_key.join(parents, child_key, "left_anti").select(
-        F.lit(child_table).alias("child_table"), F.col(child_key).alias("key_value"), "child_rows"
+    is_child = F.lit(1).cast("long").alias("is_child")
+    keys = child.select(F.col(child_key).alias("key_value"), is_child).union(
+        parent.select(parent_key, F.lit(0).cast("long"))
     )
+    counted = keys.where(F.col("key_value").isNotNull()).groupBy("key_value").agg(
+        F.sum("is_child").alias("child_rows"), F.min("is_child").alias("is_orphan")
+    )
+    return counted.where("is_orphan = 1").select(F.lit(child_table).alias("child_table"), "key_value", "child_rows")
 
 
 def check_foreign_key(raw: RawTables) -> DataFrame:

@@ -59,6 +59,11 @@ def test_paid_orders_push_the_period_into_the_scan(spark):
     assert "PushedFilters" in scan and "order_date" in scan.split("PushedFilters:")[1]
 
 
+def test_missing_parents_are_found_without_sorting_or_joining(spark):
+    plan = _plan(audit.check_foreign_key(spark, data_dir("sf0.001")))
+    assert "Join" not in plan and "Sort " not in plan
+
+
 def test_valuing_lines_shuffles_them_once(spark):
     setting = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(setting)
