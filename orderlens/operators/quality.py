@@ -4,13 +4,13 @@ Every check returns rows of the issue-log schema (``orderlens.schemas.ISSUES``).
 filters the data it reports on and never fixes it; one defect can raise several issues, and
 identical issue rows are all kept.
 
-Each check can run alone. The issue log does not repeat them: it looks up the order of every line and
-return with one shuffle by order id, and judges the rows where they then lie. Only the search for paid
-orders without lines reads the order lines again, and of those only the order ids.
+Each check can run alone. The issue log does not repeat them: it brings orders, lines and returns together
+with one shuffle by order id, and judges the rows where they then lie.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from orderlens.functions.expressions import float_text
 from orderlens.schemas import ISSUE_COLUMNS, KEY
 
+# Order items that one task of the issue log judges, so that its memory doesn't grow with the tables.
+ITEMS_PER_TASK = 500_000
+
 
 def _no_id() -> Column:
     return F.lit(None).cast("long")
@@ -190,20 +193,28 @@ def dq_customer_without_orders(customers: DataFrame, orders: DataFrame) -> DataF
     return _issues(idle, "CUSTOMER_WITHOUT_ORDERS", "customer_id")
 
 
-def line_and_return_issues(orders: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
-    """The issues of all ten checks on order items and returns, from one shuffle by order id.
+def issues_by_order(orders: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
+    """The issues of all eleven checks on orders, order items and returns, from one shuffle by order id.
 
-    Equal rows are counted together after the shuffle. Windows over an order's product add up its rows;
-    the product's first row reports what concerns the product as a whole.
+    Orders are the rows without ``is_item``. Equal rows are counted together after the
+    shuffle. Windows over an order's product add up its rows; the product's first row reports what concerns
+    the product as a whole.
     """
-    rows = items.select(*KEY, "qty", "unit_price", F.lit(None).cast("long").alias("back"), F.lit(True).alias("is_item"))
-    rows = rows.unionByName(
-        returns.select(*KEY, F.col("returned_qty").alias("back"), F.lit(False).alias("is_item")), allowMissingColumns=True
+    rows = reduce(
+        lambda some, more: some.unionByName(more, allowMissingColumns=True),
+        [
+            items.select(*KEY, "qty", "unit_price", F.lit(None).cast("long").alias("back"), F.lit(True).alias("is_item")),
+            returns.select(*KEY, F.col("returned_qty").alias("back"), F.lit(False).alias("is_item")),
+            orders.select("order_id", "customer_id", (F.col("status") == "paid").alias("is_paid")),
+        ],
+    )
+    tasks = max(items.sparkSession.sparkContext.defaultParallelism, math.ceil(items.count() / ITEMS_PER_TASK))
+    by_order = rows.repartition(tasks, "order_id")
+    values = by_order.groupBy(*KEY, "is_item", "qty", "unit_price", "customer_id", "is_paid").agg(
+        F.count("*").alias("n"), F.sum("back").alias("back")
     )
-    placed = rows.join(orders.select("order_id", F.lit(True).alias("placed")), "order_id", "left")
-    values = placed.groupBy(*KEY, "is_item", "qty", "unit_price", "placed").agg(F.count("*").alias("n"), F.sum("back").alias("back"))
-    product = Window.partitionBy(*KEY)
-    in_order = product.orderBy("is_item", "unit_price", "qty")
+    order, product = Window.partitionBy("order_id"), Window.partitionBy(*KEY)
+    in_order = product.orderBy(F.asc_nulls_last("is_item"), "unit_price", "qty")
     price = F.col("unit_price")
     totals = values.select(
         "*",
@@ -215,10 +226,14 @@ def line_and_return_issues(orders: DataFrame, items: DataFrame, returns: DataFra
         F.sum(F.coalesce(F.col("qty"), F.lit(0)) * F.col("n")).over(product).alias("sold_qty"),
         F.sum("back").over(product).alias("returned_qty"),
         F.sum("new_price").over(product).alias("distinct_prices"),
+        F.bool_or(F.col("is_item").isNull()).over(order).alias("placed"),
+        F.coalesce(F.bool_or("is_item").over(order), F.lit(False)).alias("has_items"),
     )
-    orphan = F.col("placed").isNull()
+    no_order = F.col("order_id").isNull()  # rows without an order id don't belong together
+    orphan = no_order | ~F.col("placed")
     each_row = {name: F.col("is_item") & check for name, check in _row_checks().items()}
     each_order_row = {"ORPHAN_ORDER_ITEMS_ORDER": F.col("is_item") & orphan, "ORPHAN_RETURNS_ORDER": ~F.col("is_item") & orphan}
+    each_order_row["PAID_ORDER_WITHOUT_ITEMS"] = F.col("is_item").isNull() & F.col("is_paid") & (no_order | ~F.col("has_items"))
     once = {
         "EXACT_DUPLICATE_ORDER_ITEM_ROW": F.col("is_item") & (F.col("n") > 1),
         "DUPLICATE_ORDER_ITEM_KEY": F.col("is_first") & (F.col("item_rows") > 1),
@@ -230,17 +245,16 @@ def line_and_return_issues(orders: DataFrame, items: DataFrame, returns: DataFra
     checks = each_row | each_order_row | once
     # Few rows have an issue, so texts are only put together for those.
     bad = totals.where(reduce(Column.__or__, [F.coalesce(check, F.lit(False)) for check in checks.values()]))
-    found = bad.select("order_id", _findings(checks, copies=copies, product_id=product_id).alias("f"))
+    found = bad.select("order_id", "customer_id", _findings(checks, copies=copies, product_id=product_id).alias("f"))
     return found.select(
-        "order_id", _no_id().alias("customer_id"), "f.*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("f.copies")))
+        "order_id", "customer_id", "f.*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("f.copies")))
     ).select(*ISSUE_COLUMNS)
 
 
 def dq_issues(customers: DataFrame, orders: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
     """The whole issue log: the bag union of all twelve checks."""
     parts = [
-        line_and_return_issues(orders, items, returns),
-        dq_paid_order_without_items(orders, items),
+        issues_by_order(orders, items, returns),
         dq_customer_without_orders(customers, orders),
     ]
     return reduce(DataFrame.unionByName, parts).select(*ISSUE_COLUMNS)

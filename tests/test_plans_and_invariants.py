@@ -1,12 +1,13 @@
 """Physical plans stay JVM-side and pushed down; results keep their invariants."""
 
 import math
+import re
 from bisect import bisect_left
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import cohorts, revenue
+from orderlens.operators import cohorts, quality, revenue
 from orderlens.plans import audit, profiles, revenue_reports
 from orderlens.plans.inputs import ReportInputs
 from orderlens.sources.raw import RawTables
@@ -59,6 +60,14 @@ def test_paid_orders_push_the_period_into_the_scan(spark):
     assert "PushedFilters" in scan and "order_date" in scan.split("PushedFilters:")[1]
 
 
+def test_the_issue_log_takes_more_tasks_for_more_items(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ITEMS_PER_TASK", 20)
+    base = ReportInputs.read(spark, data_dir("sf0.001")).base
+    tasks = math.ceil(base.items.count() / 20)
+    assert tasks > 8
+    assert f"hashpartitioning(order_id, {tasks})" in re.sub(r"#\d+L?", "", _plan(audit.issue_log(spark, data_dir("sf0.001"))))
+
+
 def test_missing_parents_are_found_without_sorting_or_joining(spark):
     plan = _plan(audit.check_foreign_key(spark, data_dir("sf0.001")))
     assert "Join" not in plan and "Sort " not in plan
