@@ -1,10 +1,13 @@
 """The main text of web pages.
 
-A page is read into lines, one per block of text. Markup says where many lines belong: those inside
-navigation, forms, adverts, notices or comments are left out, and where a page marks its article, the
-lines in it are the text. For a page that marks none, the nearest different pages on the same host tell:
-the pages' lines are aligned by longest common subsequence, and lines that both have, such as a menu or an
-imprint, are deleted. Copies and near copies of a page tell nothing about it and are passed over.
+A page is read into lines, one per block of text; those inside navigation, forms, adverts, notices or
+comments are left out. Every page is then compared with the nearest different pages on the same host: their
+lines are aligned by longest common subsequence, and lines that both have, such as a menu or an imprint, are
+deleted. Copies and near copies of a page tell nothing about it and are passed over.
+
+Different articles may share a paragraph or a title. So where a page marks its article, that markup checks
+what the comparison found: shared prose in the article stays, shared lines of nothing but links go, and so
+does all that is outside.
 """
 
 from __future__ import annotations
@@ -12,12 +15,14 @@ from __future__ import annotations
 import re
 from html import unescape
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from orderlens.llm.corpus import read_table, stored
 from orderlens.llm.lcs import common_positions
@@ -43,6 +48,7 @@ INLINE = {
     "rp", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 MAIN = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Pages that share this part of their lines are copies with small changes.
 ALIKE = 0.9
 
@@ -58,7 +64,7 @@ def _is_aside(name: str, attributes: str, in_main: bool) -> bool:
 
 def page_lines(html: str) -> tuple[list[str], bool]:
     """The lines of text outside menus and the like, and whether they are those of a marked article."""
-    lines, in_article = _lines_and_places(html)
+    lines, in_article, _ = _lines_and_places(html)
     return ([line for line, inside in zip(lines, in_article) if inside], True) if any(in_article) else (lines, False)
 
 
@@ -89,28 +95,37 @@ def _ends(tags: list[tuple[int, int, str, bool, str]]) -> dict[int, int]:
     return ends
 
 
-def _lines_and_places(html: str) -> tuple[list[str], list[bool]]:
-    """The lines of text outside menus and the like, and whether each is in a marked article.
+def _lines_and_places(html: str) -> tuple[list[str], list[bool], list[bool]]:
+    """The lines of text outside menus and the like, whether each is in a marked article, and whether it is only links.
 
     Character references are decoded, and white space within a line becomes single spaces. An element
-    that is never closed hides nothing, nor does a wrapper with an article in it, whatever its name.
+    that is never closed hides nothing, nor does a wrapper with an article in it, whatever its name. Marks
+    between links, such as bars, don't count as text beside them; a heading that is a link counts as a heading.
     """
     tags = _tags(html)
     ends = _ends(tags)
     articles = np.cumsum([0] + [name in MAIN and not closes and "comment" not in attributes for _, _, name, closes, attributes in tags])
-    lines, in_article, current = [], [], []
+    lines, in_article, only_links, current, linked = [], [], [], [], []
+
+    def add(text: str) -> None:
+        current.append(text)
+        if place <= link_end:
+            linked.append(len(current) - 1)
 
     def end_line() -> None:
         line = " ".join(unescape("".join(current)).split())
-        current.clear()
         if line:
             lines.append(line)
             in_article.append(depth > 0)
+            beside = set(range(len(current))).difference(linked) if linked and place > heading_end + 1 else None
+            only_links.append(beside is not None and not any(c.isalnum() for i in beside for c in unescape(current[i])))
+        current.clear()
+        linked.clear()
 
-    at, depth, place = 0, 0, 0
+    at, depth, place, link_end, heading_end = 0, 0, 0, -1, -1
     while place < len(tags):
         start, end, name, closes, attributes = tags[place]
-        current.append(html[at:start])
+        add(html[at:start])
         at, place = end, place + 1
         if not name:
             continue
@@ -124,9 +139,13 @@ def _lines_and_places(html: str) -> tuple[list[str], list[bool]]:
                 at, place = tags[last][1], last + 1
             elif name in MAIN:
                 depth += 1
-    current.append(html[at:])
+            elif last is not None and name == "a" and "href" in attributes.lower():
+                link_end = max(link_end, last)
+            elif last is not None and name in HEADINGS:
+                heading_end = max(heading_end, last)
+    add(html[at:])
     end_line()
-    return lines, in_article
+    return lines, in_article, only_links
 
 
 Page = tuple[str, list[int]]  # host, and a hash of each line
@@ -180,8 +199,8 @@ def _beside(edges: list, last: bool, parts: list[int]) -> dict[int, list[Page]]:
     return out
 
 
-def _without_shared_lines(ordered: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``lines`` of the unmarked pages, less the lines shared with the different pages nearest to them.
+def _shared_lines(ordered: DataFrame) -> DataFrame:
+    """``ordered`` with ``shared``: the places of the lines that a page has in common with the different pages nearest to it.
 
     ``part`` numbers consecutive ranges of the pages in order. Two pages at each end of a range are handed
     to the ranges beside it, so the ranges do not show in the result.
@@ -191,7 +210,7 @@ def _without_shared_lines(ordered: DataFrame) -> DataFrame:
     parts = sorted({row["part"] for row in edges})
 
     def walk(pages: DataFrame, near_at: dict[int, list[Page]]) -> DataFrame:
-        fields = _arrow_schema(pages)
+        fields = to_arrow_schema(pages.schema)
 
         def run(batches):
             out = []
@@ -199,8 +218,7 @@ def _without_shared_lines(ordered: DataFrame) -> DataFrame:
                 near = near_at[part]
                 for row in rows:
                     page = (row["host"], row["keys"])
-                    if row["lines"] is not None:
-                        row["shared"] = sorted(_shared(near, page).union(row["shared"]))
+                    row["shared"] = sorted(_shared(near, page).union(row["shared"]))
                     near = _passed(near, page)
                     out.append(row)
                     if len(out) == 500:
@@ -213,55 +231,66 @@ def _without_shared_lines(ordered: DataFrame) -> DataFrame:
 
     pages = ordered.withColumn("shared", F.array().cast("array<int>")).repartitionByRange("part")
     down = walk(pages.sortWithinPartitions(*order), _beside(edges, True, parts))
-    up = walk(down.sortWithinPartitions(*(F.desc(c) for c in order)), _beside(edges, False, parts[::-1]))
-    return up.where("lines is not null").select("page_id", "url", F.filter("lines", lambda _, i: ~F.array_contains("shared", i)).alias("lines"))
+    return walk(down.sortWithinPartitions(*(F.desc(c) for c in order)), _beside(edges, False, parts[::-1]))
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``text`` of every row: the page's lines, joined by line feeds.
+def _compared_lines(batches):
+    """Of each page with text, a hash of every line, and the places of the lines that go if another page shares them."""
+    for row in _rows(batches):
+        lines, in_article, only_links = _lines_and_places(row.pop("html") or "")
+        if lines:
+            marked = any(in_article)
+            doubtful = [i for i, (inside, links) in enumerate(zip(in_article, only_links)) if not marked or inside and links]
+            yield row | {"lines": lines, "doubtful": doubtful}
 
-    A null or empty ``html`` gives the empty text. Pages without a marked article are compared with the
-    nearest different pages before and after them in the order of host and path, marked or not; a page
-    without a different one on its host keeps all its lines, and pages with a null ``url`` count as one
-    host's. Repeated rows give repeated results.
-    """
-    kind = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("page_id", "url"))
-    rows = pages.select("page_id", "url", "html")
 
-    def read(finished: bool):
-        """Pages whose lines are their text, or else all pages with text, as they are compared."""
+def _texts(batches):
+    for row in _rows(batches):
+        lines, in_article, _ = _lines_and_places(row.pop("html") or "")
+        left_out = set(row.pop("left_out") or [])
+        marked = any(in_article)
+        yield row | {"text": "\n".join(line for i, line in enumerate(lines) if i not in left_out and (in_article[i] or not marked))}
 
-        def run(batches):
-            for batch in batches:
-                for first in range(0, batch.num_rows, 500):
-                    part = batch.slice(first, 500)
-                    found = [_lines_and_places(html or "") for html in part.column(2).to_pylist()]
-                    marked = [any(inside) for _, inside in found]
-                    keep = pa.array([(article or not lines) if finished else bool(lines) for article, (lines, _) in zip(marked, found)], pa.bool_())
-                    lines = [[line for line, x in zip(lines, inside) if x] if finished else lines for lines, inside in found]
-                    columns = [part.column(0), part.column(1), pa.array(lines, pa.list_(pa.string())), pa.array(marked, pa.bool_())]
-                    yield pa.record_batch(columns, names=["page_id", "url", "lines", "marked"]).filter(keep)
-
-        return rows.mapInArrow(run, f"{kind}, lines array<string>, marked boolean")
 
+def _map_rows(df: DataFrame, function, ddl: str, *kept: str) -> DataFrame:
+    """The rows that ``function`` makes of those of ``df``: the columns ``kept``, then those of ``ddl``."""
+    schema = StructType([*(df.schema[c] for c in kept), *StructType.fromDDL(ddl).fields])
+    fields = to_arrow_schema(schema)
+
+    def run(batches):
+        rows = function(batches)
+        while some := list(islice(rows, 500)):
+            yield pa.RecordBatch.from_pylist(some, schema=fields)
+
+    return df.mapInArrow(run, schema)
+
+
+def extract_text(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and ``text`` of every row: the page's lines, joined by line feeds.
+
+    A null or empty ``html`` gives the empty text. All pages are compared with the nearest different pages
+    before and after them in the order of host and path; a page without a different one on its host shares
+    no lines, and pages with a null ``url`` count as one host's. Repeated rows give repeated results.
+
+    Only hashes of lines are sorted and compared. What is to be left out then meets the pages again by a hash
+    of the whole row, so the pages themselves stay where they are while few of them lose a line.
+    """
+    row = ["page_id", "url", "html"]
+    rows = pages.select(*row, F.xxhash64(*row).alias("row"), F.hash(*row).alias("row_check"))
     address = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)([^?#]*)", 0)
-    compared = read(False).select(
+    compared = _map_rows(rows, _compared_lines, "lines array<string>, doubtful array<int>", "page_id", "url", "row", "row_check").select(
         "page_id",
-        "url",
+        "row",
+        "row_check",
         F.regexp_extract(address, r"//([^/]*)", 1).alias("host"),
         F.regexp_extract(address, r"//[^/]*(.*)", 1).alias("path"),
         F.transform("lines", lambda line: F.xxhash64(line)).alias("keys"),
-        F.when(~F.col("marked"), F.col("lines")).alias("lines"),
+        "doubtful",
     )
     ordered = stored(compared.repartitionByRange("host", "path", "page_id", "keys").withColumn("part", F.spark_partition_id()), "pages-in-order")
-    texts = read(True).select("page_id", "url", "lines").union(_without_shared_lines(ordered))
-    return texts.select("page_id", "url", F.array_join("lines", "\n").alias("text"))
-
-
-def _arrow_schema(df: DataFrame) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    return to_arrow_schema(df.schema)
+    left_out = _shared_lines(ordered).select("row", "row_check", F.array_intersect("shared", "doubtful").alias("left_out")).where(F.size("left_out") > 0)
+    found = stored(left_out.groupBy("row", "row_check").agg(F.first("left_out").alias("left_out")), "shared-lines")
+    return _map_rows(rows.join(found, ["row", "row_check"], "left"), _texts, "text string", "page_id", "url")
 
 
 def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -183,6 +183,16 @@ def test_shared_lines_go_beside_copies_and_marked_pages(spark, partitions):
     assert [found[20 + i] for i in range(5)] == ["Kind 0", "Kind 1", "Figs", "Kind 3", "Kind 4"]
 
 
+def test_marked_articles_lose_the_links_they_share_but_no_prose(spark):
+    page = """<p>Our shop</p><article><h1><a href="/all">Travel notes</a></h1><p><a href="/">Home</a> | <a href="/all">All notes</a></p>
+      <p>{}</p><p>As told by <a href="/ann">Ann</a></p><p><a href="/more">{}</a></p></article>"""
+    rows = [(i, f"http://a.example/{i}", page.format(f"Day {i}", f"Map {i}")) for i in range(3)]
+    rows += [(3, "http://b.example/", page.format("Day 3", "Map 3"))]  # alone on its host
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(3)] == [f"Travel notes\nDay {i}\nAs told by Ann\nMap {i}" for i in range(3)]
+    assert found[3] == "Travel notes\nHome | All notes\nDay 3\nAs told by Ann\nMap 3"
+
+
 def test_chats_read_back_with_control_strings_and_attachments(spark):
     # Made-up turns that try to pose as control marks.
     say = lambda text: ("text", text, None, None)
