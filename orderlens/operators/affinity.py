@@ -17,6 +17,8 @@ from orderlens.schemas import KEY
 
 # Products of one basket that are paired in one group; the pairs of larger baskets spread over several.
 GROUP_PRODUCTS = 64
+# Products offered to customers that one task adds up, so that its memory doesn't grow with the tables.
+OFFERS_PER_TASK = 2_000_000
 
 
 def baskets(orders: DataFrame, items: DataFrame, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -65,20 +67,24 @@ def product_affinity_pairs(bought: DataFrame, min_support: float = 0.0001) -> Da
 def cross_sell_recommendations(bought: DataFrame, pairs: DataFrame, count: int = 5) -> DataFrame:
     """Per customer, the ``count`` products they lack that are most often bought with those they have.
 
-    What a customer has travels with the candidates as rows without a score, so one aggregation both adds
-    up the scores and rules those products out. Each task then keeps ``count`` rows per customer before
-    they are brought together, which bounds a shared account that bought nearly everything.
+    Customers are dealt to the tasks with what they have, and meet the few linked products there. So each
+    task adds up and ranks all scores of its customers, and no score is shuffled. Every product is also linked
+    to itself, without a score, which rules out what a customer has. A shared account that bought nearly
+    everything is no larger than the list of linked products.
     """
-    have = bought.select("customer_id", "product_id").distinct()
     linked = pairs.select(F.col("product_a").alias("product_id"), F.col("product_b").alias("candidate"), "orders_together").union(
         pairs.select("product_b", "product_a", "orders_together")
     )
-    offered = have.join(linked, "product_id").select("customer_id", F.col("candidate").alias("product_id"), "orders_together")
+    itself = linked.select("product_id", F.col("product_id").alias("candidate"), F.lit(None).cast("long").alias("orders_together")).distinct()
+    links = linked.groupBy("product_id").agg(F.count("*").alias("links"))
+    offers = bought.join(links, "product_id").agg(F.sum("links")).first()[0] or 0
+    tasks = max(bought.sparkSession.sparkContext.defaultParallelism, math.ceil(offers / OFFERS_PER_TASK))
+    have = bought.select("customer_id", "product_id").distinct().repartition(tasks, "customer_id")
     scored = (
-        offered.union(have.select("*", F.lit(None).cast("long")))
-        .groupBy("customer_id", "product_id")
+        have.join(linked.union(itself), "product_id")
+        .groupBy("customer_id", F.col("candidate").alias("product_id"))
         .agg(F.sum("orders_together").alias("score"), F.count_if(F.col("orders_together").isNull()).alias("had"))
-        .where((F.col("had") == 0))
+        .where(F.col("had") == 0)
     )
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     return scored.select("customer_id", rank.alias("rank"), "product_id", "score").where(F.col("rank") <= count)

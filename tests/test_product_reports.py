@@ -58,6 +58,12 @@ def test_recommendations_by_hand(spark):
     assert sorted(spark_rows(affinity.cross_sell_recommendations(table, pairs, 2))) == [(1, 1, 2, 5), (1, 2, 3, 4), (2, 1, 3, 7), (2, 2, 4, 4)]
 
 
+def test_recommendation_scores_are_not_shuffled(spark):
+    found = product_reports.cross_sell_recommendations(spark, data_dir("sf0.01"))
+    ranking, join, _ = found._jdf.queryExecution().executedPlan().toString().partition("BroadcastHashJoin")
+    assert join and "Window" in ranking and "Exchange" not in ranking
+
+
 def test_catalogue_entry_in_force(spark):
     days = spark.createDataFrame([(1, D("2024-01-01")), (1, D("2024-02-01")), (1, D("2024-02-02")), (2, D("2024-02-01"))], "product_id long, order_date date")
     entries = [(1, 1, D("2024-01-15"), "a", None, None), (3, 1, D("2024-02-01"), None, None, None), (2, 1, D("2024-02-01"), "b", None, None)]
