@@ -63,38 +63,44 @@ def return_line_features(
 
     A line counts as returned when its returned quantity (all return rows of the pair) is above 0. For
     training lines only ``known`` returns count, those recorded by the time of training (by default all).
+
+    Lines and returns are placed by order once; merging them and counting an order's lines happen there.
     """
     paid = orders.where(F.col("status") == "paid").select(
         "order_id", "customer_id", "order_date", split.role(F.col("order_date")).alias("role")
     ).where(F.col("role").isNotNull())
-    merged = items.groupBy(*KEY).agg(
-        F.sum(F.coalesce(F.col("qty"), F.lit(0).cast("long"))).alias("qty"),
-        F.max("unit_price").alias("unit_price"),
-        F.count("*").alias("recorded_rows"),
+    known = (returns if known is None else known).select(*KEY, F.col("returned_qty").alias("known_qty"))
+    sold = items.select(*KEY, F.coalesce("qty", F.lit(0).cast("long")).alias("qty"), "unit_price")
+    recorded = sold.unionByName(returns.select(*KEY, "returned_qty"), allowMissingColumns=True).unionByName(known, allowMissingColumns=True)
+    merged = (
+        recorded.join(paid, "order_id")
+        .groupBy(*paid.columns, "product_id")
+        .agg(
+            F.sum("qty").alias("qty"),
+            F.max("unit_price").alias("unit_price"),
+            F.count("qty").alias("recorded_rows"),
+            F.sum("returned_qty").alias("returned_qty"),
+            F.sum("known_qty").alias("known_qty"),
+        )
+        .where(F.col("recorded_rows") > 0)  # returns of what the order never held
     )
-    recorded = returns.unionByName((returns if known is None else known).withColumnRenamed("returned_qty", "known_qty"), allowMissingColumns=True)
-    returned = recorded.groupBy(*KEY).agg(F.sum("returned_qty").alias("returned_qty"), F.sum("known_qty").alias("known_qty"))
     returned_units = F.when(F.col("role") == "train", F.col("known_qty")).otherwise(F.col("returned_qty"))
     per_order = Window.partitionBy("order_id")
     price = F.coalesce(F.col("unit_price"), F.lit(0).cast(MONEY))
-    return (
-        paid.join(merged, "order_id")
-        .join(returned, KEY, "left")
-        .select(
-            "order_id",
-            "product_id",
-            "customer_id",
-            "order_date",
-            "role",
-            (F.coalesce(returned_units, F.lit(0)) > 0).cast("double").alias("returned"),
-            _log1p_pos(F.col("qty")).alias("log_qty"),
-            (F.col("qty") <= 0).cast("double").alias("qty_not_positive"),
-            _log1p_pos(price).alias("log_price"),
-            (price <= 0).cast("double").alias("price_not_positive"),
-            _log1p_pos(F.col("qty") * price).alias("log_gross"),
-            (F.col("recorded_rows") - 1).cast("double").alias("extra_rows"),
-            F.log1p(F.count("*").over(per_order).cast("double")).alias("log_order_lines"),
-        )
+    return merged.select(
+        "order_id",
+        "product_id",
+        "customer_id",
+        "order_date",
+        "role",
+        (F.coalesce(returned_units, F.lit(0)) > 0).cast("double").alias("returned"),
+        _log1p_pos(F.col("qty")).alias("log_qty"),
+        (F.col("qty") <= 0).cast("double").alias("qty_not_positive"),
+        _log1p_pos(price).alias("log_price"),
+        (price <= 0).cast("double").alias("price_not_positive"),
+        _log1p_pos(F.col("qty") * price).alias("log_gross"),
+        (F.col("recorded_rows") - 1).cast("double").alias("extra_rows"),
+        F.log1p(F.count("*").over(per_order).cast("double")).alias("log_order_lines"),
     )
 
 

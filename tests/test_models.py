@@ -119,3 +119,14 @@ def test_purchase_features_ignore_what_arrives_after_the_month(spark):
     known = history.lines_known_by(raw, history.month_end_micros, period)
     row = propensity.customer_month_features(known, ReportInputs(raw, period).lines).collect()
     assert [(r.year_month, r.return_share, r.bought_next_month) for r in row] == [("2023-01", 0.25, 1.0)]
+
+
+def test_order_lines_are_placed_once_for_the_return_features(spark):
+    base = ReportInputs.read(spark, data_dir("sf0.001")).base
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = propensity.return_line_features(base.orders, base.items, base.returns)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2  # the orders, and their lines with the returns
