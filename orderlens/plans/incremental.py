@@ -87,9 +87,7 @@ class CustomerMonthRevenue:
         before = self.state()
         after = {name: dict(parts) for name, parts in before.items()}
         for name, rows in batch.items():
-            columns = ARRIVED[name].fieldNames()
-            own = self.tables.parts_of(name, rows)
-            self.tables.rewrite(name, after, self.tables.read(name, before, own).unionByName(rows.select(*columns)), own)
+            self.tables.add(name, after, rows)
 
         def contributions(versions: dict[str, dict[str, str]]) -> DataFrame:
             rows = [self.tables.read(name, versions, ranges).join(touched, "order_id", "left_semi") for name in ARRIVED]

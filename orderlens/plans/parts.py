@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from orderlens.plans.storage import TableStore, new_version
 
 ORDERS_PER_RANGE = 10_000_000  # some hundred megabytes of order lines
+FILES_PER_PART = 16  # with more on average, additions bring the files of their parts together again
 
 
 def order_range(orders_per_range: int = ORDERS_PER_RANGE) -> Column:
@@ -58,15 +59,31 @@ class PartedTables:
             return self.store.spark.createDataFrame([], self.tables[name][0])
         return reader.parquet(*(f"{self.store.version_path(name, held[part])}/part={part}" for part in wanted))
 
+    def add(self, name: str, versions: dict[str, dict[str, str]], rows: DataFrame) -> None:
+        """Writes the parts that ``rows`` belong to anew, with ``rows`` added, and notes the new version in ``versions``.
+
+        Stored rows lie together by part already, so only the added ones are shuffled, until parts have many files.
+        """
+        schema, part = self.tables[name]
+        parts = self.parts_of(name, rows)
+        stored, added = self.read(name, versions, parts), rows.select(*schema.fieldNames())
+        if len(stored.inputFiles()) > FILES_PER_PART * len(parts):
+            return self.rewrite(name, versions, stored.unionByName(added), parts)
+        named = [df.withColumn("part", part.cast("string")) for df in (stored, added)]
+        self._replace(name, versions, named[0].unionByName(named[1].hint("rebalance", F.col("part"))), parts)
+
     def rewrite(self, name: str, versions: dict[str, dict[str, str]], rows: DataFrame, parts: Iterable[str]) -> None:
         """Writes ``rows``, all that ``parts`` of the table now hold, and notes the new version in ``versions``."""
-        parts = set(parts)
-        if not parts:
-            return
         schema, part = self.tables[name]
         named = rows.select(*schema.fieldNames(), part.cast("string").alias("part"))
         # Rebalancing keeps files few and even, whether a part is large or small.
-        version = self.store.stage(name, named.hint("rebalance", F.col("part")), partition_by="part")
+        self._replace(name, versions, named.hint("rebalance", F.col("part")), set(parts))
+
+    def _replace(self, name: str, versions: dict[str, dict[str, str]], named: DataFrame, parts: set[str]) -> None:
+        if not parts:
+            return
+        schema, _ = self.tables[name]
+        version = self.store.stage(name, named, partition_by="part")
         written = self.store.read_version(name, version, T.StructType([*schema, T.StructField("part", T.StringType())]))
         filled = {row[0] for row in written.select("part").distinct().collect()}
         kept = {p: v for p, v in versions[name].items() if p not in parts}

@@ -3,9 +3,10 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.operators import history
-from orderlens.plans import history_jobs, history_sql
+from orderlens.plans import history_jobs, history_sql, parts
 from orderlens.plans.history_jobs import CurrentOrders, OrderHistory
 from orderlens.plans.incremental import CustomerMonthRevenue
 from orderlens.plans.storage import TableStore, new_version, work_root
@@ -140,3 +141,18 @@ def test_a_batch_of_one_order_rewrites_only_its_range(spark):
     assert len(changed) == 2  # that range, and one month of the report
     assert {name: len(parts) for name, parts in before.items()} == {name: len(parts) for name, parts in after.items()}
     assert abs(report.report().agg(F.sum("gross_revenue")).first()[0] - total - 30) < 0.01
+
+
+def test_added_rows_leave_stored_ones_unshuffled_and_files_few(spark, tmp_path, monkeypatch):
+    schema = T.StructType([T.StructField("order_id", T.LongType())])
+    tables = parts.PartedTables(TableStore(spark, str(tmp_path)), {"lines": (schema, parts.order_range(10))})
+    monkeypatch.setattr(parts, "FILES_PER_PART", 3)
+    written, replace = [], tables._replace
+    monkeypatch.setattr(tables, "_replace", lambda name, versions, rows, own: (written.append(rows), replace(name, versions, rows, own)))
+    versions = {"lines": {}}
+    for batch in range(8):
+        tables.add("lines", versions, spark.createDataFrame([(batch,), (10 + batch,)], schema))
+        assert len(tables.read("lines", versions).inputFiles()) <= 2 * (3 + 1)
+    assert sorted(row[0] for row in tables.read("lines", versions).collect()) == [*range(8), *range(10, 18)]
+    plan = written[1]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Union") < plan.index("RebalancePartitions")
