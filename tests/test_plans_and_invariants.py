@@ -7,7 +7,7 @@ from bisect import bisect_left
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import cohorts, quality, revenue
+from orderlens.operators import cohorts, constraints, quality, revenue
 from orderlens.plans import audit, profiles, revenue_reports
 from orderlens.plans.inputs import ReportInputs
 from orderlens.sources.raw import RawTables
@@ -73,6 +73,16 @@ def test_missing_parents_are_found_without_sorting_or_joining(spark):
     assert "Join" not in plan and "Sort " not in plan
 
 
+def test_the_reference_check_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(constraints, "KEYS_PER_TASK", 20)
+    raw = ReportInputs.read(spark, data_dir("sf0.001")).raw
+    plan = re.sub(r"#\d+L?", "", _plan(constraints.check_foreign_key(raw)))
+    for child, parent in ((raw.order_headers, raw.shoppers), (raw.order_lines, raw.order_headers), (raw.return_lines, raw.order_headers)):
+        tasks = math.ceil((child.count() + parent.count()) / 20)
+        assert tasks > 8
+        assert f"hashpartitioning(key_value, {tasks})" in plan
+
+
 def test_valuing_lines_shuffles_them_once(spark):
     setting = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(setting)
