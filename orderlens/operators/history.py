@@ -120,6 +120,7 @@ def lines_known_by(raw: RawTables, cut: Callable[[Column], Column], period: Repo
         paid.drop("_close"),
         order_items(before_close(raw.order_lines)),
         stored_returns(before_close(raw.return_lines)),
+        placed=True,
     ).withColumn("year_month", year_month(F.col("order_date")))
 
 

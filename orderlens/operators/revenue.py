@@ -9,12 +9,17 @@ DOUBLE happens in the final projection only, so results do not depend on partiti
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import DEFAULT_PERIOD, ReportPeriod, as_double, ratio_half_away, year_month
 from orderlens.schemas import KEY, MONEY
 
+# Order lines that one task merges and values, so that its memory doesn't grow with the tables.
+LINES_PER_TASK = 500_000
+
 
 def paid_orders(orders: DataFrame, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Paid orders dated inside the period: the base of every revenue and cohort report."""
@@ -36,7 +41,7 @@ def returns_agg(returns: DataFrame) -> DataFrame:
     return returns.groupBy(*KEY).agg(F.sum("returned_qty").alias("returned_qty"))
 
 
-def value_merged_lines(paid: DataFrame, items: DataFrame, returns: DataFrame, *also: Column) -> DataFrame:
+def value_merged_lines(paid: DataFrame, items: DataFrame, returns: DataFrame, *also: Column, placed: bool = False) -> DataFrame:
     """Merge the lines and returns of paid orders per order and product and value each pair exactly.
 
     ``paid`` holds one row per order; all its columns are kept, as are the merged quantity, price and
@@ -45,10 +50,15 @@ def value_merged_lines(paid: DataFrame, items: DataFrame, returns: DataFrame, *a
     may read any column of the three tables.
 
     Lines and returns go through the join with the orders together. The join already places all rows of
-    an order side by side, so merging them afterwards needs no further shuffle of the lines.
+    an order side by side, so merging them afterwards needs no further shuffle of the lines. For large tables
+    the number of tasks follows the number of lines. ``placed`` leaves the tasks to Spark, for lines that are costly to
+    count or that an earlier join has placed by order.
     """
     sold = items.withColumn("qty", F.coalesce("qty", F.lit(0).cast("long")))
     recorded = sold.unionByName(returns, allowMissingColumns=True)
+    tasks = 0 if placed else math.ceil(items.count() / LINES_PER_TASK)
+    if tasks > items.sparkSession.sparkContext.defaultParallelism:
+        recorded, paid = recorded.repartition(tasks, "order_id"), paid.repartition(tasks, "order_id")
     price = F.coalesce(F.col("unit_price"), F.lit(0).cast(MONEY))
     return (
         recorded.join(paid, "order_id")

@@ -45,7 +45,7 @@ def order_contributions(
 ) -> DataFrame:
     """What each paid in-period order adds to its customer-month, in the columns of ``REPORT``."""
     paid = paid_orders(first_valid_orders(headers).drop("loaded_at"), period)
-    valued = value_merged_lines(paid, order_items(lines), stored_returns(returns))
+    valued = value_merged_lines(paid, order_items(lines), stored_returns(returns), placed=True)
     return valued.groupBy("order_id", "customer_id", year_month(F.col("order_date")).alias("year_month")).agg(
         F.lit(1).cast("long").alias("orders"),
         F.sum("line_gross_amount").cast("decimal(38,2)").alias("gross"),

@@ -95,6 +95,21 @@ def test_valuing_lines_shuffles_them_once(spark):
     assert plan.count("Exchange hashpartitioning") == 2, plan
 
 
+def test_valuing_lines_takes_more_tasks_for_more_lines(spark, monkeypatch):
+    orders = spark.range(60).selectExpr("id as order_id", "id % 7 as customer_id", "date'2024-03-01' as order_date", "'paid' as status")
+    items = spark.range(240).selectExpr(
+        "if(id = 0, null, id % 80) as order_id", "id % 3 as product_id", "nullif(id % 5, 4) as qty", "cast(id as decimal(18,2)) as unit_price"
+    )
+    returns = spark.range(30).selectExpr("id * 2 as order_id", "id * 2 % 3 as product_id", "1L as returned_qty")
+    expected = spark_rows(revenue.valued_lines(orders, items, returns))
+    assert expected
+    monkeypatch.setattr(revenue, "LINES_PER_TASK", 20)
+    lines = revenue.valued_lines(orders, items, returns)
+    plan = re.sub(r"#\d+L?", "", _plan(lines))
+    assert plan.count("hashpartitioning(order_id, 12)") == plan.count("Exchange hashpartitioning") == 2, plan
+    assert_rows_equal(spark_rows(lines), expected, "valued lines")
+
+
 @pytest.mark.parametrize("reuse", ["true", "false"])
 def test_customer_scores_equal_direct_counts(spark, reuse):
     setting = "spark.sql.exchange.reuse"
